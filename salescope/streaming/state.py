@@ -1,0 +1,90 @@
+"""Per-customer reward state for the streaming reward job.
+
+The state of a customer is ``(total in cents, kept email, rewarded)``.  It
+lives in Spark's state store (RocksDB), keyed by customer, and never
+expires: the rewarded flag must outlive any silence, or a second coupon would
+be issued.  Amounts arrive as exact integer cents computed on the JVM side,
+so Python only adds integers.
+
+Within a micro-batch a customer's rows arrive in unordered chunks; they are
+concatenated and ordered by ``seq`` and processed with vectorised pandas
+operations (running sum, forward-filled email, first crossing).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+
+# The processor runs in Python workers on the executors.  Ship this module's
+# code with the plan, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = StructType(
+    [
+        StructField("total_cents", LongType(), True),
+        StructField("email", StringType(), True),
+        StructField("rewarded", BooleanType(), True),
+    ]
+)
+
+# One row per reward (``reward`` true) and one state snapshot per customer
+# and micro-batch (``reward`` false).
+OUTPUT_SCHEMA = StructType(
+    [
+        StructField("customer_id", StringType(), True),
+        StructField("seq", LongType(), True),
+        StructField("total_cents", LongType(), True),
+        StructField("email", StringType(), True),
+        StructField("rewarded", BooleanType(), True),
+        StructField("reward", BooleanType(), True),
+    ]
+)
+
+INPUT_COLUMNS = ["seq", "customer_id", "amount_cents", "email"]
+
+
+class RewardProcessor(StatefulProcessor):
+    """Issues one reward per customer, ever, at the first crossing."""
+
+    def __init__(self, threshold_cents: int):
+        self.threshold_cents = int(threshold_cents)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("spend", STATE_SCHEMA)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[0]
+        self.state.update(
+            (int(row["total_cents"]), str(row["email"]), bool(row["rewarded"]))
+        )
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        if self.state.exists():
+            total, email, rewarded = self.state.get()
+        else:
+            total, email, rewarded = 0, "", False
+        totals = total + batch["amount_cents"].astype("int64").cumsum().to_numpy()
+        emails = batch["email"].where(batch["email"].notna()).ffill().fillna(email).to_numpy(dtype=object)
+        seqs = batch["seq"].to_numpy()
+        out = []
+        if not rewarded:
+            hits = np.flatnonzero(totals >= self.threshold_cents)
+            if hits.size:
+                i = int(hits[0])
+                rewarded = True
+                out.append((key[0], int(seqs[i]), int(totals[i]), emails[i], True, True))
+        total, email = int(totals[-1]), emails[-1]
+        self.state.update((total, email, rewarded))
+        out.append((key[0], int(seqs[-1]), total, email, rewarded, False))
+        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+
+    def close(self) -> None:
+        pass
