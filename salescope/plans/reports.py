@@ -125,6 +125,28 @@ def rewards(
     return rw.rewards(updates, threshold, discount, coupon, _now(now))
 
 
+def resumed_rewards(
+    spark: SparkSession,
+    folder: str,
+    threshold: float = rw.THRESHOLD,
+    discount: float = rw.DISCOUNT,
+    coupon: str = rw.COUPON,
+    now=None,
+    span: int = running.DEFAULT_SPAN,
+) -> DataFrame:
+    """Batch form of the reward job: rewards of a run resumed from saved state.
+
+    Spend starts from the saved totals and emails; customers already
+    rewarded get nothing, whatever their total.
+    """
+    state = read_table(spark, folder, "spend_state")
+    updates = running.customer_spend_updates(_spend_messages(spark, folder), span, initial=state)
+    return rw.rewards(
+        updates, threshold, discount, coupon, _now(now),
+        already_rewarded=state.where(F.col("rewarded")).select("customer_id"),
+    )
+
+
 def reward_outbox(spark: SparkSession, folder: str, now=None, **message) -> DataFrame:
     return rw.reward_outbox(rewards(spark, folder, now=now), **message)
 

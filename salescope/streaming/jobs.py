@@ -100,7 +100,7 @@ def wait(queries: list[StreamingQuery]) -> None:
 
 def sales_ingest(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Valid sale rows to ``<target>/sales``; rejects to ``<target>/rejects``.
 
@@ -108,7 +108,7 @@ def sales_ingest(
     unchanged; a reject keeps ``seq``, the first failing rule and the masked
     card only.
     """
-    msgs = sales_stream(spark, source, file_pattern).withColumn("_reason", reject_reason())
+    msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger).withColumn("_reason", reject_reason())
     valid = observe_stream(msgs.where(F.col("_reason").isNull()).drop("_reason"), "valid_sales")
     rejects = observe_stream(
         msgs.where(F.col("_reason").isNotNull()).select(
@@ -124,14 +124,14 @@ def sales_ingest(
 
 def transaction_index_load(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Append one flattened transaction document per non-null message.
 
     Document id is ``seq``; repeated order ids and producer retries all
     survive.  Nested fields are lifted to ``parent.child`` columns.
     """
-    msgs = sales_stream(spark, source, file_pattern).where(~fn.is_tombstone())
+    msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(~fn.is_tombstone())
     docs = projections.flatten_structs(projections.transaction_documents(msgs))
     docs = observe_stream(docs, "transaction_documents", located=F.col("`location.lat`").isNotNull())
     return [_file_sink(docs, f"{target}/documents", f"{checkpoint}/documents", trigger)]
@@ -150,10 +150,10 @@ def read_transaction_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def location_index_load(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Geo documents to ``<target>/locations``; the rest to ``<target>/rejects``."""
-    msgs = sales_stream(spark, source, file_pattern).withColumn("_reason", point_reject_reason())
+    msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger).withColumn("_reason", point_reject_reason())
     docs = projections.locations(msgs.where(F.col("_reason").isNull()))
     rejects = msgs.where(F.col("_reason").isNotNull()).select("seq", F.col("_reason").alias("reason"))
     return [
@@ -168,7 +168,7 @@ def location_index_load(
 
 def customer_table_load(
     spark: SparkSession, source: str, table: str, checkpoint: str, existing: DataFrame,
-    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Upsert customer profiles into the customers table at ``table``.
 
@@ -177,7 +177,7 @@ def customer_table_load(
     customer is appended as a change; the highest ``seq`` wins on read.
     """
     sinks.create_keyed_table(existing, table)
-    profiles = projections.customer_profiles(sales_stream(spark, source, file_pattern))
+    profiles = projections.customer_profiles(sales_stream(spark, source, file_pattern, max_files_per_trigger))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         sinks.append_changes(latest_per_key(batch, "customer_id"), table)
@@ -188,6 +188,7 @@ def customer_table_load(
 def transaction_table_load(
     spark: SparkSession, source: str, table: str, checkpoint: str, existing: DataFrame,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, now: Column | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Upsert masked transactions keyed by order id; rejects to ``<table>_rejects``.
 
@@ -195,7 +196,7 @@ def transaction_table_load(
     column holds a raw card number.
     """
     sinks.create_keyed_table(existing, table)
-    msgs = sales_stream(spark, source, file_pattern)
+    msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger)
     tx = projections.transactions(msgs, now)
     rejects = msgs.where(~projections.has_transaction_fields()).select(
         "seq", reject_reason().alias("reason"), fn.mask_card("card_number").alias("card_masked")
@@ -212,7 +213,7 @@ def transaction_table_load(
 
 def country_count_load(
     spark: SparkSession, source: str, table: str, checkpoint: str, existing: DataFrame,
-    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Resume running counts per country and upsert them into ``table``.
 
@@ -223,7 +224,7 @@ def country_count_load(
     """
     sinks.create_keyed_table(existing.select("country", "count"), table)
     counts = (
-        sales_stream(spark, source, file_pattern)
+        sales_stream(spark, source, file_pattern, max_files_per_trigger)
         .where(F.col("country").isNotNull())
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("running"))
@@ -254,7 +255,8 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def reward_job(
     spark: SparkSession, source: str, target: str, checkpoint: str, state: DataFrame | None = None,
     threshold: float = THRESHOLD, discount: float = DISCOUNT, coupon: str = COUPON,
-    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, **message: str,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    **message: str,
 ) -> list[StreamingQuery]:
     """Resume customer spend and issue one coupon per customer, ever.
 
@@ -277,7 +279,7 @@ def reward_job(
     sinks.create_keyed_table(reward_outbox(empty_rewards, **message), f"{target}/outbox")
 
     cents = (fn.line_amount("price", "quantity") * F.lit(100)).cast("long")
-    msgs = sales_stream(spark, source, file_pattern).where(spendable())
+    msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(spendable())
     msgs = msgs.select("seq", "customer_id", cents.alias("amount_cents"), "email")
     initial = state.select(
         "customer_id",
@@ -332,13 +334,13 @@ def read_spend_state(spark: SparkSession, target: str) -> DataFrame:
 
 def batch_metrics(
     spark: SparkSession, source: str, table: str, checkpoint: str,
-    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Per delivered batch: rows read, messages, and rows each branch passes.
 
     Counts only; no raw field is written or logged.
     """
-    rows = read_sales(spark, source, True, file_pattern)
+    rows = read_sales(spark, source, True, file_pattern, max_files_per_trigger)
     empty = spark.createDataFrame(
         [], "batch_id long, epoch long, rows_read long, messages long, with_country long, with_location long"
     )
@@ -375,14 +377,18 @@ def read_batch_metrics(spark: SparkSession, table: str) -> DataFrame:
 def sales_processor(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     customers: DataFrame, transactions: DataFrame, country_counts: DataFrame, spend_state: DataFrame | None,
-    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """The whole sales topology: customer, transaction, country-count and
     reward branches over one feed, each with its own sink and checkpoint."""
     return (
-        customer_table_load(spark, source, f"{target}/customers", f"{checkpoint}/customers", customers, file_pattern, trigger)
-        + transaction_table_load(spark, source, f"{target}/transactions", f"{checkpoint}/transactions", transactions, file_pattern, trigger)
-        + country_count_load(spark, source, f"{target}/country_counts", f"{checkpoint}/country_counts", country_counts, file_pattern, trigger)
-        + reward_job(spark, source, f"{target}/rewards", f"{checkpoint}/rewards", spend_state, file_pattern=file_pattern, trigger=trigger)
+        customer_table_load(spark, source, f"{target}/customers", f"{checkpoint}/customers", customers,
+                              file_pattern, trigger, max_files_per_trigger)
+        + transaction_table_load(spark, source, f"{target}/transactions", f"{checkpoint}/transactions", transactions,
+                                 file_pattern, trigger, max_files_per_trigger=max_files_per_trigger)
+        + country_count_load(spark, source, f"{target}/country_counts", f"{checkpoint}/country_counts", country_counts,
+                             file_pattern, trigger, max_files_per_trigger)
+        + reward_job(spark, source, f"{target}/rewards", f"{checkpoint}/rewards", spend_state,
+                     file_pattern=file_pattern, trigger=trigger, max_files_per_trigger=max_files_per_trigger)
     )
 
