@@ -17,10 +17,15 @@ from salescope.functions import is_tombstone
 def messages(rows: DataFrame) -> DataFrame:
     """One row per distinct ``seq``.
 
-    A hash aggregate on ``seq``: map-side partial de-duplication, then one
-    shuffle on a key that is unique per message and therefore never skewed.
+    Copies are identical in every column, so de-duplicating whole rows is
+    the same as de-duplicating by ``seq`` -- and plans as a hash aggregate
+    with the columns as keys (map-side partial de-duplication, then one
+    shuffle spread by ``seq``, which is never skewed).  Keying by ``seq``
+    alone would carry string columns in aggregation buffers and force a
+    sort-based aggregate.  Project to the needed columns first: only those
+    are read and shuffled.
     """
-    return rows.dropDuplicates(["seq"])
+    return rows.distinct()
 
 
 def not_tombstone() -> Column:
@@ -28,10 +33,18 @@ def not_tombstone() -> Column:
     return ~is_tombstone()
 
 
-def documents(rows: DataFrame, where: Column | None = None) -> DataFrame:
-    """Distinct non-tombstone messages, optionally filtered first."""
-    cond = not_tombstone() if where is None else (not_tombstone() & where)
-    return messages(rows.where(cond))
+def documents(rows: DataFrame, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Distinct non-tombstone messages, optionally filtered and projected.
+
+    A ``where`` that needs a non-null payload field (every search predicate
+    does) already excludes tombstones, so the all-columns tombstone test is
+    only applied without one; ``columns`` (``seq`` is always kept) are then
+    the only columns read.
+    """
+    picked = rows.where(not_tombstone() if where is None else where)
+    if columns is not None:
+        picked = picked.select(*dict.fromkeys(["seq", *columns]))
+    return messages(picked)
 
 
 def drop_null_records(rows: DataFrame) -> DataFrame:

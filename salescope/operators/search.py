@@ -53,8 +53,13 @@ def match_text(field: Column | str, text: Column | str | None) -> Column:
 
 
 def term(field: Column | str, value: Column | str | None) -> Column:
-    """Exact, case-sensitive equality; null never matches."""
-    return F.coalesce(_col(field) == _text(value), F.lit(False))
+    """Exact, case-sensitive equality; null never matches.
+
+    Left as a plain comparison (null, not false, on a null field) so that
+    Parquet can skip data with it; filters and ``count_if`` treat null as no
+    match.
+    """
+    return _col(field) == _text(value)
 
 
 def numeric_range(field: Column | str, gte: float | Column | None = None, lte: float | Column | None = None) -> Column:
@@ -67,14 +72,21 @@ def numeric_range(field: Column | str, gte: float | Column | None = None, lte: f
     lo = gte if isinstance(gte, Column) else F.lit(gte).cast("double")
     hi = lte if isinstance(lte, Column) else F.lit(lte).cast("double")
     cond = x.isNotNull() & ~F.isnan(x)
-    cond = cond & (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
-    return F.coalesce(cond, F.lit(False))
+    if not isinstance(gte, Column):
+        cond = cond if gte is None else cond & (x >= lo)
+    else:
+        cond = cond & (lo.isNull() | (x >= lo))
+    if not isinstance(lte, Column):
+        cond = cond if lte is None else cond & (x <= hi)
+    else:
+        cond = cond & (hi.isNull() | (x <= hi))
+    return cond
 
 
 def time_range(field: Column | str, days_back: int | Column, now: Column) -> Column:
     """From midnight UTC ``days_back`` days before ``now`` until ``now``."""
     x = _col(field)
-    return F.coalesce(x.between(days_ago(now, days_back), now), F.lit(False))
+    return (x >= days_ago(now, days_back)) & (x <= now)
 
 
 def point_of(lat: str = "latitude", lon: str = "longitude") -> Column:
@@ -96,7 +108,7 @@ def geo_distance(
     """
     la = _col(lat)
     d = distance_km(la, lon, centre_lat, centre_lon)
-    cond = F.coalesce(d <= (km if isinstance(km, Column) else F.lit(float(km))), F.lit(False))
+    cond = d <= (km if isinstance(km, Column) else F.lit(float(km)))
     if not any(isinstance(v, Column) for v in (centre_lat, km)):
         band = math.degrees(float(km) / EARTH_RADIUS_KM) + 1e-9
         cond = la.between(float(centre_lat) - band, float(centre_lat) + band) & cond

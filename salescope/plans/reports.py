@@ -10,7 +10,7 @@ from salescope.operators import aggregates, projections, rewards as rw, running,
 from salescope.operators.messages import drop_null_records as _drop_null_records
 from salescope.operators.messages import messages
 from salescope.operators.quality import split_rejects as _split_rejects
-from salescope.schemas import SALES_MESSAGE
+from salescope.schemas import CUSTOMER_COLUMNS, SALES_MESSAGE
 from salescope.sources import read_sales, read_table
 
 
@@ -31,11 +31,14 @@ def read_sales_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return projections.customer_profiles(messages(sales_rows(spark, folder)))
+    rows = sales_rows(spark, folder).where(F.col("customer_id").isNotNull())
+    return projections.customer_profiles(messages(rows.select("seq", *CUSTOMER_COLUMNS)))
 
 
 def masked_transactions(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    return projections.transactions(messages(sales_rows(spark, folder)), _now(now))
+    rows = sales_rows(spark, folder).where(projections.has_transaction_fields())
+    cols = ["seq", "order_id", "customer_id", "product_id", "product_name", "quantity", "price", "timestamp", "card_number"]
+    return projections.transactions(messages(rows.select(*cols)), _now(now))
 
 
 def mask_card(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +47,9 @@ def mask_card(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locations(spark: SparkSession, folder: str) -> DataFrame:
-    return projections.locations(messages(sales_rows(spark, folder)))
+    rows = sales_rows(spark, folder).where(fn.usable_point("latitude", "longitude"))
+    cols = ["seq", "customer_id", "latitude", "longitude", "timestamp"]
+    return projections.locations(messages(rows.select(*cols)))
 
 
 def geo_point(spark: SparkSession, folder: str) -> DataFrame:

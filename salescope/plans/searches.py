@@ -33,48 +33,42 @@ def _ts(now) -> Column:
 
 
 def document_count(spark: SparkSession, folder: str) -> DataFrame:
-    return _document_count(documents(sales_rows(spark, folder)).select("seq"))
+    return _document_count(documents(sales_rows(spark, folder), columns=[]))
 
 
 def match_all(spark: SparkSession, folder: str) -> DataFrame:
-    return documents(sales_rows(spark, folder)).select("seq")
+    return documents(sales_rows(spark, folder), columns=[])
 
 
 def match_text(spark: SparkSession, folder: str, text: str = "widget", field: str = "product_name") -> DataFrame:
-    rows = sales_rows(spark, folder).where(search.match_text(field, text))
-    return documents(rows).select("seq")
+    return documents(sales_rows(spark, folder), search.match_text(field, text), [])
 
 
 def term_match(spark: SparkSession, folder: str, field: str = "country", value: str = "Kenya") -> DataFrame:
     if field not in TERM_FIELDS:
         raise ValueError(f"{field} is not a keyword field")
-    rows = sales_rows(spark, folder).where(search.term(field, value))
-    return documents(rows).select("seq")
+    return documents(sales_rows(spark, folder), search.term(field, value), [])
 
 
 def numeric_range(spark: SparkSession, folder: str, gte: float | None = PRICE_RANGE[0], lte: float | None = PRICE_RANGE[1]) -> DataFrame:
-    rows = sales_rows(spark, folder).where(search.numeric_range("price", gte, lte))
-    return documents(rows).select("seq")
+    return documents(sales_rows(spark, folder), search.numeric_range("price", gte, lte), [])
 
 
 def time_range(spark: SparkSession, folder: str, days: int = 7, now=PINNED_NOW) -> DataFrame:
-    rows = sales_rows(spark, folder).where(search.time_range("timestamp", days, _ts(now)))
-    return documents(rows).select("seq")
+    return documents(sales_rows(spark, folder), search.time_range("timestamp", days, _ts(now)), [])
 
 
 def phrase_prefix(spark: SparkSession, folder: str, text: str = "wid", field: str = "product_name") -> DataFrame:
-    rows = sales_rows(spark, folder).where(search.phrase_prefix(field, text))
-    return documents(rows).select("seq")
+    return documents(sales_rows(spark, folder), search.phrase_prefix(field, text), [])
 
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
-    rows = sales_rows(spark, folder).where(F.col("product_name").isNotNull())
-    return documents(rows).select("seq", fn.tokens("product_name").alias("tokens"))
+    docs = documents(sales_rows(spark, folder), F.col("product_name").isNotNull(), ["product_name"])
+    return docs.select("seq", fn.tokens("product_name").alias("tokens"))
 
 
 def distance_km(spark: SparkSession, folder: str, centre: tuple[float, float] = GEO_CENTRE) -> DataFrame:
-    rows = sales_rows(spark, folder).where(search.point_of())
-    locs = documents(rows, where=None).select("seq", "latitude", "longitude")
+    locs = documents(sales_rows(spark, folder), search.point_of(), ["latitude", "longitude"])
     return locs.select(
         "seq", fn.distance_km("latitude", "longitude", centre[0], centre[1]).alias("distance_km")
     )
@@ -89,14 +83,15 @@ def geo_distance(
     tombstones aside (a tombstone has no point).
     """
     cond = search.point_of() & search.geo_distance("latitude", "longitude", centre[0], centre[1], km)
-    rows = sales_rows(spark, folder).where(cond)
-    return documents(rows).select(
+    docs = documents(sales_rows(spark, folder), cond, ["latitude", "longitude"])
+    return docs.select(
         "seq", fn.distance_km("latitude", "longitude", centre[0], centre[1]).alias("distance_km")
     )
 
 
 def _scoring_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return documents(sales_rows(spark, folder)).select("seq", "product_name", "country")
+    # Scores and their corpus statistics only involve documents with a name.
+    return documents(sales_rows(spark, folder), F.col("product_name").isNotNull(), ["product_name", "country"])
 
 
 def relevance_rank(spark: SparkSession, folder: str, text: str = "phone") -> DataFrame:
@@ -117,28 +112,24 @@ def bool_query(spark: SparkSession, folder: str, text: str = "phone", country: s
 
 
 def terms_count(spark: SparkSession, folder: str, field: str = "country", size: int = 10) -> DataFrame:
-    rows = sales_rows(spark, folder).where(F.col(field).isNotNull())
-    docs = documents(rows).select("seq", field)
+    docs = documents(sales_rows(spark, folder), F.col(field).isNotNull(), [field])
     return search.top_buckets(search.terms_count(docs, field), size)
 
 
 def terms_sum(spark: SparkSession, folder: str, field: str = "product_name", size: int = 10) -> DataFrame:
-    rows = sales_rows(spark, folder).where(F.col(field).isNotNull())
-    docs = documents(rows).select("seq", field, "price")
+    docs = documents(sales_rows(spark, folder), F.col(field).isNotNull(), [field, "price"])
     return search.top_buckets(search.terms_sum(docs, field, search.price_metric()), size)
 
 
 def revenue_per_product_with_quantity(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
-    rows = sales_rows(spark, folder).where(F.col("product_name").isNotNull())
-    docs = documents(rows).select("seq", "product_name", "price", "quantity")
+    docs = documents(sales_rows(spark, folder), F.col("product_name").isNotNull(), ["product_name", "price", "quantity"])
     return search.top_buckets(
         search.terms_sum(docs, "product_name", search.line_amount_metric()), size
     )
 
 
 def top_buckets(spark: SparkSession, folder: str, field: str = "city", size: int = 5) -> DataFrame:
-    rows = sales_rows(spark, folder).where(F.col(field).isNotNull())
-    docs = documents(rows).select("seq", field)
+    docs = documents(sales_rows(spark, folder), F.col(field).isNotNull(), [field])
     return search.top_buckets(search.terms_count(docs, field), size, with_rank=True)
 
 
@@ -151,7 +142,7 @@ def sales_per_country_last_7_days(
     spark: SparkSession, folder: str, days: int = 7, now=PINNED_NOW, size: int = 10
 ) -> DataFrame:
     cond = search.time_range("timestamp", days, _ts(now)) & F.col("country").isNotNull()
-    docs = documents(sales_rows(spark, folder).where(cond)).select("seq", "country")
+    docs = documents(sales_rows(spark, folder), cond, ["country"])
     return search.top_buckets(search.terms_count(docs, "country"), size)
 
 
@@ -159,7 +150,7 @@ def geo_radius_sales_by_country(
     spark: SparkSession, folder: str, centre: tuple[float, float] = GEO_CENTRE, km: float = GEO_RADIUS_KM
 ) -> DataFrame:
     cond = search.point_of() & search.geo_distance("latitude", "longitude", centre[0], centre[1], km)
-    docs = documents(sales_rows(spark, folder).where(cond)).select("seq", "country", "price", "quantity")
+    docs = documents(sales_rows(spark, folder), cond, ["country", "price", "quantity"])
     return docs.groupBy("country").agg(
         F.count(F.lit(1)).alias("doc_count"),
         F.coalesce(F.sum(search.line_amount_metric()), F.lit(0)).cast("double").alias("total"),
@@ -167,8 +158,7 @@ def geo_radius_sales_by_country(
 
 
 def autocomplete_suggestions(spark: SparkSession, folder: str, text: str = "wid", size: int = 10) -> DataFrame:
-    rows = sales_rows(spark, folder).where(search.phrase_prefix("product_name", text))
-    docs = documents(rows).select("seq", "product_name")
+    docs = documents(sales_rows(spark, folder), search.phrase_prefix("product_name", text), ["product_name"])
     buckets = search.top_buckets(search.terms_count(docs, "product_name"), size)
     return buckets.select(F.col("key").alias("suggestion"), "doc_count")
 
@@ -222,7 +212,7 @@ def _requests(spark: SparkSession, folder: str, kinds) -> list:
 def _search_docs(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["seq", "order_id", "customer_id", "product_id", "product_name", "category",
             "quantity", "price", "timestamp", "country", "city", "latitude", "longitude"]
-    return documents(sales_rows(spark, folder)).select(*cols)
+    return documents(sales_rows(spark, folder), columns=cols)
 
 
 def saved_request_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
