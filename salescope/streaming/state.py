@@ -7,8 +7,9 @@ be issued.  Amounts arrive as exact integer cents computed on the JVM side,
 so Python only adds integers.
 
 Within a micro-batch a customer's rows arrive in unordered chunks; they are
-concatenated and ordered by ``seq`` and processed with vectorised pandas
-operations (running sum, forward-filled email, first crossing).
+concatenated and ordered by ``seq``; numpy gives the running sums and the
+first crossing.  Spark calls the processor once per customer and
+micro-batch, so the per-call work is kept to a few array operations.
 """
 
 from __future__ import annotations
@@ -66,25 +67,35 @@ class RewardProcessor(StatefulProcessor):
         )
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        if self.state.exists():
-            total, email, rewarded = self.state.get()
-        else:
-            total, email, rewarded = 0, "", False
-        totals = total + batch["amount_cents"].astype("int64").cumsum().to_numpy()
-        emails = batch["email"].where(batch["email"].notna()).ffill().fillna(email).to_numpy(dtype=object)
+        chunks = list(rows)
+        batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        current = self.state.get()
+        total, email, rewarded = current if current is not None else (0, "", False)
         seqs = batch["seq"].to_numpy()
-        out = []
+        order = np.argsort(seqs, kind="stable")
+        totals = total + np.cumsum(batch["amount_cents"].to_numpy(dtype=np.int64)[order])
+        emails = batch["email"].to_numpy(dtype=object)[order]
+        # Kept email after each message: the latest non-null one so far.
+        kept = np.empty(len(order), dtype=object)
+        for i, e in enumerate(emails):
+            if e is not None:
+                email = e
+            kept[i] = email
+        cols = {"customer_id": [], "seq": [], "total_cents": [], "email": [], "rewarded": [], "reward": []}
+
+        def emit(i: int, is_reward: bool) -> None:
+            for name, value in zip(cols, (key[0], int(seqs[order[i]]), int(totals[i]), kept[i], True if is_reward else rewarded, is_reward)):
+                cols[name].append(value)
+
         if not rewarded:
             hits = np.flatnonzero(totals >= self.threshold_cents)
             if hits.size:
-                i = int(hits[0])
                 rewarded = True
-                out.append((key[0], int(seqs[i]), int(totals[i]), emails[i], True, True))
-        total, email = int(totals[-1]), emails[-1]
-        self.state.update((total, email, rewarded))
-        out.append((key[0], int(seqs[-1]), total, email, rewarded, False))
-        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+                emit(int(hits[0]), True)
+        last = len(order) - 1
+        self.state.update((int(totals[last]), kept[last], rewarded))
+        emit(last, False)
+        yield pd.DataFrame(cols)
 
     def close(self) -> None:
         pass
