@@ -19,6 +19,8 @@ subqueries so nothing is broadcast or collected by hand.
 from __future__ import annotations
 
 import math
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,13 +45,40 @@ def match_all() -> Column:
     return F.lit(True)
 
 
-def match_text(field: Column | str, text: Column | str | None) -> Column:
+def _ascii_tokens(text: str | None) -> list[str] | None:
+    """Query tokens when the text is plain ASCII, else None.
+
+    For ASCII text the tokens are easy to state exactly in Python: runs of
+    ASCII letters and digits, lower-cased.  Any other character may be a
+    letter or digit to the tokenizer, so no shortcut is taken then.
+    """
+    if text is None or not text.isascii():
+        return None
+    return [t.lower() for t in re.findall(r"[A-Za-z0-9]+", text)]
+
+
+def _contains_any(field: Column, words: list[str]) -> Column:
+    """Cheap necessary condition: the lower-cased text contains a word."""
+    low = F.lower(field)
+    return reduce(lambda a, b: a | b, [low.contains(w) for w in words])
+
+
+def match_text(field: Column | str, text: Column | str | None, field_tokens: Column | None = None) -> Column:
     """Documents whose field shares a whole token with ``text``.
 
     Case-insensitive; a null field never matches and a text without tokens
-    matches nothing.
+    matches nothing.  For literal ASCII text a substring test runs first, so
+    the tokenizer only sees candidate rows.
     """
-    return F.coalesce(F.arrays_overlap(tokens(_col(field)), tokens(_text(text))), F.lit(False))
+    f = _col(field)
+    toks = tokens(f) if field_tokens is None else field_tokens
+    exact = F.coalesce(F.arrays_overlap(toks, tokens(_text(text))), F.lit(False))
+    words = _ascii_tokens(text) if isinstance(text, str) else None
+    if words == []:
+        return F.lit(False)
+    if words and field_tokens is None:
+        return F.coalesce(_contains_any(f, words), F.lit(False)) & exact
+    return exact
 
 
 def term(field: Column | str, value: Column | str | None) -> Column:
@@ -115,17 +144,26 @@ def geo_distance(
     return cond
 
 
-def phrase_prefix(field: Column | str, text: Column | str | None) -> Column:
+def phrase_prefix(field: Column | str, text: Column | str | None, field_tokens: Column | None = None) -> Column:
     """Autocomplete: the query tokens occur consecutively, the last as a prefix.
 
     Both token lists are joined with single spaces behind a leading space;
     tokens never contain spaces, so the query string can only match at token
     boundaries, whole for all but the last query token.
     """
+    f = _col(field)
     q = tokens(_text(text))
-    doc = F.concat(F.lit(" "), F.array_join(tokens(_col(field)), " "))
+    doc = F.concat(F.lit(" "), F.array_join(tokens(f) if field_tokens is None else field_tokens, " "))
     needle = F.concat(F.lit(" "), F.array_join(q, " "))
-    return F.coalesce((F.size(q) > 0) & doc.contains(needle), F.lit(False))
+    exact = F.coalesce((F.size(q) > 0) & doc.contains(needle), F.lit(False))
+    words = _ascii_tokens(text) if isinstance(text, str) else None
+    if words == []:
+        return F.lit(False)
+    if words and field_tokens is None:
+        low = F.lower(f)
+        every = reduce(lambda a, b: a & b, [low.contains(w) for w in words])
+        return F.coalesce(every, F.lit(False)) & exact
+    return exact
 
 
 # ---------------------------------------------------------------------------
@@ -145,25 +183,29 @@ def _term_frequency(toks: Column, t: str) -> Column:
     return F.size(F.filter(toks, lambda x: x == F.lit(t)))
 
 
-def bm25_score(docs: DataFrame, field: str, terms: list[str]) -> Column:
+def bm25_score(docs: DataFrame, field: str, terms: list[str], field_tokens: Column | None = None) -> Column:
     """BM25 score of ``field`` for the given query tokens.
 
     Corpus statistics are global and exact: N and the mean length are taken
     over documents with a non-null field, document frequencies over the same
-    documents.  They are scalar subqueries of ``docs``.
+    documents.  They come from one aggregate over ``docs``, evaluated once
+    as a scalar subquery.
     """
-    toks = tokens(F.col(field))
-    stats_cols = [
-        F.count(F.col(field)).alias("n"),
-        F.avg(F.size(toks)).alias("avgdl"),
-    ] + [F.count_if(F.array_contains(toks, t)).alias(f"df{i}") for i, t in enumerate(terms)]
-    stats = docs.where(F.col(field).isNotNull()).agg(*stats_cols)
-    n = stats.select("n").scalar()
-    avgdl = stats.select("avgdl").scalar()
+    toks = tokens(F.col(field)) if field_tokens is None else field_tokens
+    doc_toks = tokens(F.col(field))
+    stats = docs.where(F.col(field).isNotNull()).agg(
+        F.struct(
+            F.count(F.col(field)).cast("double").alias("n"),
+            F.avg(F.size(doc_toks)).alias("avgdl"),
+            *[F.count_if(F.array_contains(doc_toks, t)).cast("double").alias(f"df{i}") for i, t in enumerate(terms)],
+        ).alias("s")
+    )
+    s = stats.select("s").scalar()
+    n, avgdl = s.getField("n"), s.getField("avgdl")
     dl = F.size(toks)
     score = F.lit(0.0)
     for i, t in enumerate(terms):
-        df_t = stats.select(f"df{i}").scalar()
+        df_t = s.getField(f"df{i}")
         idf = F.log(F.lit(1.0) + (n - df_t + F.lit(0.5)) / (df_t + F.lit(0.5)))
         tf = _term_frequency(toks, t)
         norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * dl / avgdl)

@@ -173,18 +173,27 @@ DEFAULT_BUCKETS = 10
 REQUESTS_PER_PASS = 200
 
 
-def request_predicate(req) -> Column:
-    """The document predicate of one saved request (a Row)."""
+def request_predicate(req, name_tokens: Column | None = None) -> Column:
+    """The document predicate of one saved request (a Row).
+
+    ``name_tokens`` is an already computed token column of ``product_name``,
+    so that many requests share one tokenization per document.
+    """
     kind = req["kind"]
     field = req["field"]
+
+    def toks(f):
+        return name_tokens if (name_tokens is not None and f == "product_name") else None
+
     if kind in ("match_all", "count", "terms", "terms_sum"):
         return F.lit(True)
     if kind == "match":
-        return search.match_text(field, req["text"])
+        return search.match_text(field, req["text"], toks(field))
     if kind == "term":
         return search.term(field, req["term_value"])
     if kind == "bool":
-        return search.match_text(field or "product_name", req["text"]) & search.term("country", req["term_value"])
+        f = field or "product_name"
+        return search.match_text(f, req["text"], toks(f)) & search.term("country", req["term_value"])
     if kind == "range":
         return search.numeric_range(field or "price", req["gte"], req["lte"])
     if kind == "time_range":
@@ -194,7 +203,7 @@ def request_predicate(req) -> Column:
             "latitude", "longitude", req["lat"], req["lon"], req["distance_km"]
         )
     if kind == "phrase_prefix":
-        return search.phrase_prefix(field, req["text"])
+        return search.phrase_prefix(field, req["text"], toks(field))
     raise ValueError(f"unknown request kind {kind!r}")
 
 
@@ -218,11 +227,12 @@ def _search_docs(spark: SparkSession, folder: str) -> DataFrame:
 def saved_request_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Matching documents per saved search request, from one scan per pass."""
     reqs = _requests(spark, folder, HIT_KINDS)
-    docs = _search_docs(spark, folder)
+    docs = _search_docs(spark, folder).withColumn("_name_tokens", fn.tokens("product_name"))
+    name_tokens = F.col("_name_tokens")
     parts = []
     for start in range(0, len(reqs), REQUESTS_PER_PASS):
         chunk = reqs[start : start + REQUESTS_PER_PASS]
-        counts = docs.agg(*[F.count_if(request_predicate(r)).alias(f"r{i}") for i, r in enumerate(chunk)])
+        counts = docs.agg(*[F.count_if(request_predicate(r, name_tokens)).alias(f"r{i}") for i, r in enumerate(chunk)])
         pairs = ", ".join(f"{int(r['request_id'])}L, r{i}" for i, r in enumerate(chunk))
         parts.append(counts.selectExpr(f"stack({len(chunk)}, {pairs}) AS (request_id, hits)"))
     if not parts:
