@@ -172,13 +172,24 @@ def phrase_prefix(field: Column | str, text: Column | str | None, field_tokens:
 
 def query_tokens(spark, text: str | None) -> list[str]:
     """Distinct tokens of a query text, tokenized by the same expression."""
-    if text is None:
-        return []
-    row = spark.range(1).select(F.array_distinct(tokens(F.lit(text))).alias("t")).first()
-    return list(row["t"] or [])
+    return many_query_tokens(spark, [text])[text] if text is not None else []
 
 
-def _term_frequency(toks: Column, t: str) -> Column:
+def many_query_tokens(spark, texts: list[str | None]) -> dict:
+    """Distinct tokens of several query texts, from one small job.
+
+    Query texts are request parameters, not data: a handful of strings.
+    """
+    wanted = sorted({t for t in texts if t is not None})
+    if not wanted:
+        return {}
+    rows = spark.createDataFrame([(t,) for t in wanted], "text string").select(
+        "text", F.array_distinct(tokens("text")).alias("t")
+    ).collect()
+    return {r["text"]: list(r["t"] or []) for r in rows}
+
+
+def term_frequency(toks: Column, t: str) -> Column:
     """Occurrences of token ``t`` in a token array."""
     return F.size(F.filter(toks, lambda x: x == F.lit(t)))
 
@@ -207,7 +218,7 @@ def bm25_score(docs: DataFrame, field: str, terms: list[str], field_tokens: Colu
     for i, t in enumerate(terms):
         df_t = s.getField(f"df{i}")
         idf = F.log(F.lit(1.0) + (n - df_t + F.lit(0.5)) / (df_t + F.lit(0.5)))
-        tf = _term_frequency(toks, t)
+        tf = term_frequency(toks, t)
         norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * dl / avgdl)
         part = idf * F.lit(BM25_K1 + 1) * tf / (tf + norm)
         score = score + F.when(tf > 0, part).otherwise(F.lit(0.0))

@@ -203,15 +203,11 @@ def distinct_customers_by_country_approx(spark: SparkSession, folder: str) -> Da
     """Estimated distinct buyers per country.
 
     Copies of a message share their customer, so the sketch needs no
-    message de-duplication.  Every country with a message appears, even when
-    none of its messages names a customer.
+    message de-duplication.  The sketch skips null customer ids, so a
+    country whose messages name no customer still appears, with 0.
     """
     rows = sales_rows(spark, folder).where(F.col("country").isNotNull())
-    est = aggregates.distinct_customers_by_country(rows.select("seq", "country", "customer_id"))
-    every = rows.select("country").distinct()
-    return every.join(est, "country", "left").select(
-        "country", F.coalesce("customers", F.lit(0)).cast("long").alias("customers")
-    )
+    return aggregates.distinct_customers_by_country(rows.select("country", "customer_id"))
 
 
 def top_customers_by_spend(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ the columns it needs so the Parquet scan reads no others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope import functions as fn
@@ -247,6 +247,74 @@ RESULT_SCHEMA = (
     "request_id long, kind string, total long, rank long, seq long, score double, "
     "key string, doc_count long, total_revenue double"
 )
+# Salt buckets of the two-level top-k: a request matching every document is
+# ranked in this many tasks first, then merged from their best rows only.
+TOP_K_SALT = 64
+
+
+def _result_columns(df: DataFrame, rid, kind) -> DataFrame:
+    """Shape partial results to the common result schema."""
+    have = set(df.columns)
+    cols = []
+    for spec in RESULT_SCHEMA.split(", "):
+        name, dtype = spec.split()
+        if name == "request_id" and rid is not None:
+            cols.append(F.lit(rid).cast(dtype).alias(name))
+        elif name == "kind" and kind is not None:
+            cols.append(F.lit(kind).alias(name))
+        elif name in have:
+            cols.append(F.col(name).cast(dtype).alias(name))
+        else:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+    return df.select(*cols)
+
+
+def _bm25_parts(spark: SparkSession, docs: DataFrame, name_tokens: Column, texts: list[str]):
+    """Score builders for many text queries from one statistics aggregate."""
+    per_text = search.many_query_tokens(spark, texts)
+    terms = sorted({w for ws in per_text.values() for w in ws})
+    doc_toks = F.col("_name_tokens")
+    named = docs.where(F.col("product_name").isNotNull())
+    stats = named.agg(
+        F.struct(
+            F.count(F.lit(1)).cast("double").alias("n"),
+            F.avg(F.size(doc_toks)).alias("avgdl"),
+            *[F.count_if(F.array_contains(doc_toks, w)).cast("double").alias(f"df{i}") for i, w in enumerate(terms)],
+        ).alias("s")
+    ).select("s").scalar()
+    index = {w: i for i, w in enumerate(terms)}
+    dl = F.size(name_tokens)
+
+    def score(text: str) -> Column:
+        total = F.lit(0.0)
+        for w in per_text[text]:
+            df_t = stats.getField(f"df{index[w]}")
+            n = stats.getField("n")
+            idf = F.log(F.lit(1.0) + (n - df_t + F.lit(0.5)) / (df_t + F.lit(0.5)))
+            tf = search.term_frequency(name_tokens, w)
+            norm = F.lit(search.BM25_K1) * (F.lit(1 - search.BM25_B) + F.lit(search.BM25_B) * dl / stats.getField("avgdl"))
+            total = total + F.when(tf > 0, idf * F.lit(search.BM25_K1 + 1) * tf / (tf + norm)).otherwise(F.lit(0.0))
+        return total
+
+    return score
+
+
+def _top_per_request(pairs: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The ``size`` best ``(request_id, seq, score)`` pairs of each request.
+
+    Two levels: first per (request, salt bucket), then per request over at
+    most ``size`` rows of each bucket, so no task ranks a whole request.
+    """
+    size_of = F.create_map(*[x for rid, n in sizes.items() for x in (F.lit(rid), F.lit(n))])
+    order = [F.desc("score"), F.asc("seq")]
+    salted = pairs.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(TOP_K_SALT)))
+    first = salted.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("request_id", "_salt").orderBy(*order))
+    ).where(F.col("_r") <= size_of[F.col("request_id")])
+    ranked = first.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)).cast("long")
+    )
+    return ranked.where(F.col("rank") <= size_of[F.col("request_id")]).select("request_id", "rank", "seq", "score")
 
 
 def saved_request_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,62 +326,66 @@ def saved_request_results(spark: SparkSession, folder: str) -> DataFrame:
     for ``terms_sum`` ``total_revenue``) for aggregations.  Text requests are
     scored by BM25, all others score 1.0; hits tie by ``seq``.  A ``terms``
     request of size 0 returns the default ten buckets.
+
+    The documents are materialised once; all searches then share one scan
+    that tags each document with the requests it matches, and each bucket
+    field is aggregated once.
     """
     from salescope.session import cut_lineage
 
     reqs = _requests(spark, folder, HIT_KINDS + BUCKET_KINDS)
-    docs = cut_lineage(_search_docs(spark, folder))
-    totals = saved_request_hit_counts(spark, folder)
-    pieces = []
-    empty = {c.split()[0]: c.split()[1] for c in RESULT_SCHEMA.split(", ")}
-
-    def shape(df: DataFrame, rid: int, kind: str) -> DataFrame:
-        have = set(df.columns)
-        return df.select(
-            *[
-                (F.col(c) if c in have else F.lit(None)).cast(t).alias(c)
-                for c, t in empty.items()
-                if c not in ("request_id", "kind", "total")
-            ]
-        ).select(F.lit(rid).cast("long").alias("request_id"), F.lit(kind).alias("kind"), F.lit(None).cast("long").alias("total"), "*")
-
-    for r in reqs:
-        rid, kind, size = int(r["request_id"]), r["kind"], int(r["size"])
-        if kind in BUCKET_KINDS:
-            field = r["field"]
-            n = size or DEFAULT_BUCKETS
-            if kind == "terms":
-                b = search.terms_count(docs, field)
-            else:
-                b = search.terms_sum(docs, field, search.price_metric())
-            pieces.append(shape(search.top_buckets(b, n, with_rank=True), rid, kind))
-            continue
-        if size <= 0:
-            continue
-        if kind in ("match", "bool"):
-            extra = search.term("country", r["term_value"]) if kind == "bool" else None
-            hits = search.scored_matches(docs, r["field"] or "product_name", r["text"], extra)
-        else:
-            hits = docs.where(request_predicate(r)).select("seq", F.lit(1.0).alias("score"))
-        pieces.append(shape(search.top_hits(hits, size), rid, kind))
-
-    bucket_totals = [
-        docs.where(F.col(r["field"]).isNotNull()).agg(F.count(F.lit(1)).alias("t")).select(
-            F.lit(int(r["request_id"])).cast("long").alias("request_id"), F.col("t").alias("hits")
-        )
-        for r in reqs
-        if r["kind"] in BUCKET_KINDS
-    ]
-    all_totals = totals
-    for t in bucket_totals:
-        all_totals = all_totals.unionByName(t)
+    docs = cut_lineage(_search_docs(spark, folder).withColumn("_name_tokens", fn.tokens("product_name")))
+    name_tokens = F.col("_name_tokens")
     kinds = spark.createDataFrame([(int(r["request_id"]), r["kind"]) for r in reqs], "request_id long, kind string")
-    summary = all_totals.join(kinds, "request_id").select(
-        "request_id", "kind", F.col("hits").cast("long").alias("total"),
-        F.lit(0).cast("long").alias("rank"),
-        *[F.lit(None).cast(t).alias(c) for c, t in empty.items() if c not in ("request_id", "kind", "total", "rank")],
+
+    searches_ = [r for r in reqs if r["kind"] in HIT_KINDS]
+    shown = [r for r in searches_ if int(r["size"]) > 0 and r["kind"] != "count"]
+    texts = sorted({r["text"] for r in shown if r["kind"] in ("match", "bool") and r["text"] is not None})
+    score = _bm25_parts(spark, docs, name_tokens, texts) if texts else None
+
+    # Totals of searches (count_if per request) and of bucket requests.
+    totals = docs.agg(
+        *[F.count_if(request_predicate(r, name_tokens)).alias(f"h{i}") for i, r in enumerate(searches_)],
+        *[F.count(F.col(r["field"])).alias(f"b{i}") for i, r in enumerate(reqs) if r["kind"] in BUCKET_KINDS],
     )
-    out = summary
-    for p in pieces:
+    pairs_sql = [f"{int(r['request_id'])}L, h{i}" for i, r in enumerate(searches_)]
+    pairs_sql += [f"{int(r['request_id'])}L, b{i}" for i, r in enumerate(reqs) if r["kind"] in BUCKET_KINDS]
+    summary = totals.selectExpr(f"stack({len(pairs_sql)}, {', '.join(pairs_sql)}) AS (request_id, total)")
+    summary = _result_columns(summary.join(kinds, "request_id").withColumn("rank", F.lit(0)), None, None)
+    parts = [summary]
+
+    if shown:
+        # One score column per request (null where it does not match), then
+        # one (request, score) entry per matching request.
+        scored = docs.select(
+            "seq",
+            *[
+                F.when(
+                    request_predicate(r, name_tokens),
+                    score(r["text"]) if (score is not None and r["kind"] in ("match", "bool") and r["text"] is not None) else F.lit(1.0),
+                ).alias(f"_s{i}")
+                for i, r in enumerate(shown)
+            ],
+        )
+        tags = F.array(*[
+            F.struct(F.lit(int(r["request_id"])).cast("long").alias("request_id"), F.col(f"_s{i}").alias("score"))
+            for i, r in enumerate(shown)
+        ])
+        pairs = scored.select("seq", F.explode(F.filter(tags, lambda t: t["score"].isNotNull())).alias("t")).select(
+            "t.request_id", "seq", "t.score"
+        )
+        top = _top_per_request(pairs, {int(r["request_id"]): int(r["size"]) for r in shown})
+        parts.append(_result_columns(top.join(kinds, "request_id"), None, None))
+
+    for field in sorted({r["field"] for r in reqs if r["kind"] in BUCKET_KINDS}):
+        buckets = search.terms_sum(docs, field, search.price_metric())
+        for r in [x for x in reqs if x["kind"] in BUCKET_KINDS and x["field"] == field]:
+            best = search.top_buckets(buckets, int(r["size"]) or DEFAULT_BUCKETS, with_rank=True)
+            if r["kind"] == "terms":
+                best = best.drop("total_revenue")
+            parts.append(_result_columns(best, int(r["request_id"]), r["kind"]))
+
+    out = parts[0]
+    for p in parts[1:]:
         out = out.unionByName(p)
     return out

@@ -31,9 +31,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/salescope/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
+def cut_lineage(df: DataFrame, job: str = "lineage") -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared folder and read it back.
+
+    The result no longer depends on the plan that produced it: a lost
+    executor costs a re-read, not a recomputation.  Parquet keeps it
+    columnar and compressed, unlike serialised rows.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
