@@ -22,11 +22,15 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     """``df`` with a 1-based ``name`` column following ``order`` (a total order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input before the shuffle; materialise
+    # the input once so that its plan is not run twice.
+    rows = cut_lineage(df, "rank_input")
     ordered = cut_lineage(
-        df.repartitionByRange(n, *order)
+        rows.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "rank_ordered",
     )
     counts = ordered.groupBy("_part").count().orderBy("_part").collect()
     starts = [0] + list(accumulate(r["count"] for r in counts))[:-1]
