@@ -106,3 +106,74 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
     for field in df.schema.fields:
         walk(field.name, [field.name], field.dataType)
     return df.select(*cols)
+
+
+# Field types of the search mapping and the Spark type each becomes.
+MAPPING_TYPES = ("keyword", "text", "integer", "long", "double", "date", "geo_point", "boolean")
+
+
+def apply_mapping(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Type documents by a search mapping ``{field: type}``.
+
+    ``keyword`` and ``text`` become strings, ``integer``/``long``/``double``
+    numbers, ``date`` a timestamp (epoch milliseconds are accepted) and
+    ``geo_point`` a ``{lat, lon}`` struct (from such a struct or a
+    ``"lat,lon"`` string).  Values that do not convert become null instead
+    of failing the job.  Mapped fields absent from ``df`` are added as typed
+    nulls; unmapped columns are kept unchanged after the mapped ones.
+    """
+    from pyspark.sql.types import NumericType, StructType
+
+    out: list[Column] = []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for field, kind in mapping.items():
+        if kind not in MAPPING_TYPES:
+            raise ValueError(f"unknown mapping type {kind!r} for {field}")
+        present = field in types
+        c = F.col(field) if present else F.lit(None)
+        if kind in ("keyword", "text"):
+            typed = c.cast("string")
+        elif kind in ("integer", "long", "double", "boolean"):
+            target = {"integer": "int", "long": "bigint", "double": "double", "boolean": "boolean"}[kind]
+            typed = c.cast("string").try_cast(target) if present and not isinstance(types[field], NumericType) else c.cast(target)
+        elif kind == "date":
+            if present and isinstance(types[field], NumericType):
+                typed = F.timestamp_millis(c.cast("long"))
+            elif present and types[field].typeName() in ("timestamp", "timestamp_ntz", "date"):
+                typed = c.cast("timestamp")
+            else:
+                typed = F.try_to_timestamp(c.cast("string"))
+        else:
+            if present and isinstance(types[field], StructType):
+                typed = F.struct(c["lat"].cast("double").alias("lat"), c["lon"].cast("double").alias("lon"))
+            elif present:
+                parts = F.split(c.cast("string"), ",")
+                typed = F.when(
+                    F.size(parts) == 2,
+                    F.struct(
+                        F.trim(parts[0]).try_cast("double").alias("lat"),
+                        F.trim(parts[1]).try_cast("double").alias("lon"),
+                    ),
+                )
+            else:
+                typed = F.lit(None).cast("struct<lat:double,lon:double>")
+        out.append(typed.alias(field))
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in mapping]
+    return df.select(*out, *rest)
+
+
+# The transaction search mapping: ids and places as keywords, the product
+# name as text, amounts as numbers, the sale time as a date and the place
+# as a geo point.
+TRANSACTION_MAPPING = {
+    "order_id": "keyword",
+    "customer_id": "keyword",
+    "product_name": "text",
+    "product_id": "keyword",
+    "quantity": "integer",
+    "price": "double",
+    "timestamp": "date",
+    "country": "keyword",
+    "city": "keyword",
+    "location": "geo_point",
+}

@@ -188,3 +188,10 @@ def evolve_table(spark: SparkSession, folder: str) -> DataFrame:
     widened = sinks.append_evolving(messages(sales_rows(spark, folder)), table)
     return sinks.read_with_schema(spark, table, widened).select(*MESSAGE_COLUMNS)
 
+
+
+def customer_spend_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into a table of running spend per customer."""
+    out = run_dir(spark, "customer_spend_load")
+    _run(jobs.customer_spend_load(spark, folder, f"{out}/spend", f"{out}/_checkpoint", FEED))
+    return sinks.read_keyed_table(spark, f"{out}/spend", "customer_id").select("customer_id", "email", "total_spend")

@@ -65,7 +65,9 @@ def sales_stream(
     return drop_redelivered(rows)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None) -> StreamingQuery:
+def _file_sink(
+    df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None, partition_by: list[str] | None = None
+) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -75,6 +77,8 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: s
     )
     if name:
         writer = writer.queryName(name)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer.start()
 
 
@@ -132,9 +136,12 @@ def transaction_index_load(
     survive.  Nested fields are lifted to ``parent.child`` columns.
     """
     msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(~fn.is_tombstone())
-    docs = projections.flatten_structs(projections.transaction_documents(msgs))
+    typed = projections.apply_mapping(projections.transaction_documents(msgs), projections.TRANSACTION_MAPPING)
+    docs = projections.flatten_structs(typed.select("seq", *projections.TRANSACTION_MAPPING))
     docs = observe_stream(docs, "transaction_documents", located=F.col("`location.lat`").isNotNull())
-    return [_file_sink(docs, f"{target}/documents", f"{checkpoint}/documents", trigger)]
+    # Partitioned by sale day: time-range searches read only the days they cover.
+    docs = docs.withColumn("day", F.to_date("timestamp"))
+    return [_file_sink(docs, f"{target}/documents", f"{checkpoint}/documents", trigger, partition_by=["day"])]
 
 
 def read_transaction_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -144,7 +151,7 @@ def read_transaction_documents(spark: SparkSession, path: str) -> DataFrame:
         F.col("`location.lat`").isNotNull(),
         F.struct(F.col("`location.lat`").alias("lat"), F.col("`location.lon`").alias("lon")),
     )
-    plain = [c for c in docs.columns if not c.startswith("location.")]
+    plain = [c for c in docs.columns if not c.startswith("location.") and c != "day"]
     return docs.select(*[F.col(f"`{c}`") for c in plain], loc.alias("location"))
 
 
@@ -242,6 +249,42 @@ def country_count_load(
     return [_batch_sink(counts, apply, checkpoint, trigger, mode="update")]
 
 
+def customer_spend_updates(msgs: DataFrame) -> DataFrame:
+    """Running spend and kept email per customer, as a streaming aggregate.
+
+    Run in ``update`` mode: after each micro-batch one row per customer whose
+    spend changed, with the all-time total (exact decimal, as a double) and
+    the latest non-null email (``''`` if none yet).  ``msgs`` is a
+    de-duplicated sales stream.
+    """
+    from salescope.operators.aggregates import latest_non_null
+
+    return (
+        msgs.where(spendable())
+        .groupBy("customer_id")
+        .agg(
+            F.sum(fn.line_amount("price", "quantity")).cast("double").alias("total_spend"),
+            F.coalesce(latest_non_null("email"), F.lit("")).alias("email"),
+            F.max("seq").alias("seq"),
+        )
+    )
+
+
+def customer_spend_load(
+    spark: SparkSession, source: str, table: str, checkpoint: str,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Upsert the running spend per customer into a keyed table."""
+    empty = spark.createDataFrame([], "customer_id string, total_spend double, email string")
+    sinks.create_keyed_table(empty, table)
+    updates = customer_spend_updates(sales_stream(spark, source, file_pattern, max_files_per_trigger))
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        sinks.append_changes(batch.select("customer_id", "total_spend", "email", "seq"), table)
+
+    return [_batch_sink(updates, apply, checkpoint, trigger, mode="update")]
+
+
 # ---------------------------------------------------------------------------
 # Rewards
 

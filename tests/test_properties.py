@@ -133,3 +133,18 @@ def test_global_rank_is_dense_and_ordered(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, 501))
     assert [(r["seq"], r["score"]) for r in got] == want
+
+
+def test_apply_mapping_types_and_fills_absent_fields(spark):
+    from salescope.operators.projections import apply_mapping
+
+    df = spark.createDataFrame([("7", "1706000000000", "1.5,2.5", "x"), ("seven", None, "bad", "y")],
+                               "qty string, ts string, loc string, name string")
+    out = apply_mapping(df, {"qty": "integer", "ts": "text", "loc": "geo_point", "price": "double", "name": "keyword"})
+    assert out.columns == ["qty", "ts", "loc", "price", "name"]
+    rows = out.collect()
+    assert rows[0]["qty"] == 7 and rows[1]["qty"] is None
+    assert (rows[0]["loc"]["lat"], rows[0]["loc"]["lon"]) == (1.5, 2.5)
+    assert rows[1]["loc"] is None and rows[0]["price"] is None
+    ms = spark.createDataFrame([(1706000000000,)], "t long")
+    assert str(apply_mapping(ms, {"t": "date"}).first()["t"]) == "2024-01-23 08:53:20"

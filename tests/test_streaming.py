@@ -121,3 +121,20 @@ def test_stream_and_batch_agree(spark, data_dir, folder):
         .groupBy("country").agg(F.sum("count").cast("long").alias("count"))
     )
     assert compare.diff(compare.spark_rows(s_counts), compare.spark_rows(b_counts)) is None
+
+
+def test_streaming_spend_matches_batch(spark, scratch, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    run(jobs.customer_spend_load(spark, folder, f"{scratch}/spend", f"{scratch}/ck", "sale_events.parquet"))
+    streamed = sinks.read_keyed_table(spark, f"{scratch}/spend", "customer_id").select("customer_id", "email", "total_spend")
+    assert compare.diff(compare.spark_rows(streamed), compare.spark_rows(reports.customer_spend(spark, folder))) is None
+
+
+def test_document_index_is_typed_partitioned_and_whole(spark, scratch, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    run(jobs.transaction_index_load(spark, folder, f"{scratch}/idx", f"{scratch}/ck", "sale_events.parquet"))
+    assert any(name.startswith("day=") for name in os.listdir(f"{scratch}/idx/documents"))
+    docs = jobs.read_transaction_documents(spark, f"{scratch}/idx/documents")
+    assert docs.columns == ["seq", "order_id", "customer_id", "product_name", "product_id", "quantity",
+                            "price", "timestamp", "country", "city", "location"]
+    assert docs.count() == reports.drop_null_records(spark, folder).count()
