@@ -92,9 +92,9 @@ def _messages(seed: int, n: int):
 def test_running_updates_match_brute_force_for_any_span(spark):
     rows = _messages(7, 300)
     df = spark.createDataFrame(rows, "seq long, customer_id string, price double, quantity int, email string, country string")
-    for span in (1, 5, 64, 1 << 16):
-        got = {r["seq"]: (r["total_spend"], r["email"]) for r in running.customer_spend_updates(df, span).collect()}
-        counts = {r["seq"]: r["count"] for r in running.country_count_updates(df, span).collect()}
+    for span, fanout in ((1, 2), (5, 3), (64, 1024), (1 << 16, 1024)):
+        got = {r["seq"]: (r["total_spend"], r["email"]) for r in running.customer_spend_updates(df, span, fanout=fanout).collect()}
+        counts = {r["seq"]: r["count"] for r in running.country_count_updates(df, span, fanout).collect()}
         totals, emails, seen = {}, {}, {}
         for seq, cust, price, qty, email, country in sorted(rows):
             totals[cust] = totals.get(cust, 0) + round(price * 100) * qty
@@ -113,7 +113,7 @@ def test_running_updates_resume_from_initial_state(spark):
     df = spark.createDataFrame(rows, "seq long, customer_id string, price double, quantity int, email string, country string")
     start = spark.createDataFrame([("hot", "saved@example.com", 1234.56), ("c1", "", 10.0)],
                                   "customer_id string, email string, total_spend double")
-    got = {r["seq"]: (r["total_spend"], r["email"]) for r in running.customer_spend_updates(df, 8, initial=start).collect()}
+    got = {r["seq"]: (r["total_spend"], r["email"]) for r in running.customer_spend_updates(df, 8, initial=start, fanout=2).collect()}
     totals = {"hot": 123456, "c1": 1000}
     emails = {"hot": "saved@example.com", "c1": ""}
     for seq, cust, price, qty, email, _ in sorted(rows):
