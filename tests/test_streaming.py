@@ -138,3 +138,26 @@ def test_document_index_is_typed_partitioned_and_whole(spark, scratch, data_dir)
     assert docs.columns == ["seq", "order_id", "customer_id", "product_name", "product_id", "quantity",
                             "price", "timestamp", "country", "city", "location"]
     assert docs.count() == reports.drop_null_records(spark, folder).count()
+
+
+def test_feed_streamed_batch_by_batch_ingests_each_message_once(spark, scratch, data_dir):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    feed = pq.read_table(os.path.join(data_dir, "sf0.001", "sale_events.parquet"))
+    src = f"{scratch}/feed"
+    os.makedirs(src)
+    for order, batch_id in enumerate(sorted(set(feed.column("batch_id").to_pylist()))):
+        path = f"{src}/batch-{batch_id}.parquet"
+        pq.write_table(feed.filter(pc.equal(feed.column("batch_id"), batch_id)), path)
+        os.utime(path, (1_700_000_000 + order * 10, 1_700_000_000 + order * 10))
+    out = f"{scratch}/out"
+    run(jobs.sales_ingest(spark, src, out, f"{scratch}/ck", max_files_per_trigger=1))
+    valid = spark.read.parquet(f"{out}/sales")
+    rejects = spark.read.parquet(f"{out}/rejects")
+    every = len(set(feed.column("seq").to_pylist()))
+    assert valid.count() + rejects.count() == every
+    assert valid.select("seq").union(rejects.select("seq")).distinct().count() == every
+    folder = os.path.join(data_dir, "sf0.001")
+    want = reports.valid_sales(spark, folder).select("seq")
+    assert valid.select("seq").exceptAll(want).count() == 0 and want.exceptAll(valid.select("seq")).count() == 0
