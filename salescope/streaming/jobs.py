@@ -330,7 +330,7 @@ def reward_job(
         "email",
         "rewarded",
     ).groupBy("customer_id")
-    out = msgs.groupBy("customer_id").transformWithStateInPandas(
+    out = msgs.groupBy("customer_id").transformWithState(
         RewardProcessor(int(round(threshold * 100))), OUTPUT_SCHEMA, "Append", "None", initialState=initial
     )
     money = (F.col("total_cents") / F.lit(100)).cast("double")

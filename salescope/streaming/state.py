@@ -6,10 +6,9 @@ expires: the rewarded flag must outlive any silence, or a second coupon would
 be issued.  Amounts arrive as exact integer cents computed on the JVM side,
 so Python only adds integers.
 
-Within a micro-batch a customer's rows arrive in unordered chunks; they are
-concatenated and ordered by ``seq``; numpy gives the running sums and the
-first crossing.  Spark calls the processor once per customer and
-micro-batch, so the per-call work is kept to a few array operations.
+Within a micro-batch a customer's rows arrive unordered; they are put in
+``seq`` order and folded one by one.  Spark calls the processor once per
+customer and micro-batch.
 """
 
 from __future__ import annotations
@@ -17,9 +16,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -52,7 +50,14 @@ INPUT_COLUMNS = ["seq", "customer_id", "amount_cents", "email"]
 
 
 class RewardProcessor(StatefulProcessor):
-    """Issues one reward per customer, ever, at the first crossing."""
+    """Issues one reward per customer, ever, at the first crossing.
+
+    Used with the row-based ``transformWithState``: a customer's rows of a
+    micro-batch come in as an iterator of rows and are handled in plain
+    Python, which costs less per customer than building pandas frames.
+    The rows of one customer and micro-batch are held in memory to be put in
+    ``seq`` order; the micro-batch size bounds them.
+    """
 
     def __init__(self, threshold_cents: int):
         self.threshold_cents = int(threshold_cents)
@@ -60,42 +65,27 @@ class RewardProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("spend", STATE_SCHEMA)
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
+    def handleInitialState(self, key, initialState, timerValues) -> None:
         self.state.update(
-            (int(row["total_cents"]), str(row["email"]), bool(row["rewarded"]))
+            (int(initialState["total_cents"]), initialState["email"], bool(initialState["rewarded"]))
         )
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        chunks = list(rows)
-        batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         current = self.state.get()
         total, email, rewarded = current if current is not None else (0, "", False)
-        seqs = batch["seq"].to_numpy()
-        order = np.argsort(seqs, kind="stable")
-        totals = total + np.cumsum(batch["amount_cents"].to_numpy(dtype=np.int64)[order])
-        emails = batch["email"].to_numpy(dtype=object)[order]
-        # Kept email after each message: the latest non-null one so far.
-        kept = np.empty(len(order), dtype=object)
-        for i, e in enumerate(emails):
-            if e is not None:
-                email = e
-            kept[i] = email
-        cols = {"customer_id": [], "seq": [], "total_cents": [], "email": [], "rewarded": [], "reward": []}
-
-        def emit(i: int, is_reward: bool) -> None:
-            for name, value in zip(cols, (key[0], int(seqs[order[i]]), int(totals[i]), kept[i], True if is_reward else rewarded, is_reward)):
-                cols[name].append(value)
-
-        if not rewarded:
-            hits = np.flatnonzero(totals >= self.threshold_cents)
-            if hits.size:
+        out = []
+        last = None
+        for row in sorted(rows, key=lambda r: r["seq"]):
+            total += row["amount_cents"]
+            if row["email"] is not None:
+                email = row["email"]
+            last = row["seq"]
+            if not rewarded and total >= self.threshold_cents:
                 rewarded = True
-                emit(int(hits[0]), True)
-        last = len(order) - 1
-        self.state.update((int(totals[last]), kept[last], rewarded))
-        emit(last, False)
-        yield pd.DataFrame(cols)
+                out.append(Row(customer_id=key[0], seq=last, total_cents=total, email=email, rewarded=True, reward=True))
+        self.state.update((total, email, rewarded))
+        out.append(Row(customer_id=key[0], seq=last, total_cents=total, email=email, rewarded=rewarded, reward=False))
+        return iter(out)
 
     def close(self) -> None:
         pass
