@@ -46,7 +46,6 @@ OUTPUT_SCHEMA = StructType(
     ]
 )
 
-INPUT_COLUMNS = ["seq", "customer_id", "amount_cents", "email"]
 
 
 class RewardProcessor(StatefulProcessor):
