@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salescope.functions import is_tombstone
 
 
-def messages(rows: DataFrame) -> DataFrame:
+def messages(rows: DataFrame, exact: bool = False) -> DataFrame:
     """One row per distinct ``seq``.
 
     Copies are identical in every column, so de-duplicating whole rows is
@@ -24,8 +24,13 @@ def messages(rows: DataFrame) -> DataFrame:
     alone would carry string columns in aggregation buffers and force a
     sort-based aggregate.  Project to the needed columns first: only those
     are read and shuffled.
+
+    Grouping normalises floating-point keys (``-0.0`` reads back as
+    ``0.0``).  ``exact=True`` keys by ``seq`` alone and passes every value
+    through bit for bit, at the price of a sort-based aggregate; jobs that
+    promise unchanged values use it.
     """
-    return rows.distinct()
+    return rows.dropDuplicates(["seq"]) if exact else rows.distinct()
 
 
 def not_tombstone() -> Column:

@@ -162,7 +162,7 @@ def avro_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "avro_round_trip")
     writer = avro_record_schema(SALES_MESSAGE, "SalesMessage")
     reader = avro_record_schema(SALES_MESSAGE, "SalesMessage", extra_optional=[("channel", StringType())])
-    write_avro(messages(sales_rows(spark, folder)), f"{out}/sales", writer)
+    write_avro(messages(sales_rows(spark, folder), exact=True), f"{out}/sales", writer)
     return read_avro(spark, f"{out}/sales", reader)
 
 
@@ -171,7 +171,7 @@ def legacy_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     current messages as one table in the current schema."""
     out = run_dir(spark, "legacy_upgrade")
     legacy = read_table(spark, folder, "legacy_sale_events")
-    combined = upgrade_legacy(legacy).unionByName(messages(sales_rows(spark, folder)))
+    combined = upgrade_legacy(legacy).unionByName(messages(sales_rows(spark, folder), exact=True))
     combined.write.parquet(f"{out}/sales")
     return spark.read.schema(SALES_MESSAGE).parquet(f"{out}/sales")
 
@@ -185,7 +185,7 @@ def evolve_table(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "evolve_table")
     table = f"{out}/sales"
     sinks.append_evolving(read_table(spark, folder, "legacy_sale_events"), table)
-    widened = sinks.append_evolving(messages(sales_rows(spark, folder)), table)
+    widened = sinks.append_evolving(messages(sales_rows(spark, folder), exact=True), table)
     return sinks.read_with_schema(spark, table, widened).select(*MESSAGE_COLUMNS)
 
 

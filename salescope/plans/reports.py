@@ -27,7 +27,7 @@ def _now(now) -> Column | None:
 
 def read_sales_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per message, every column as stored, declared types."""
-    return messages(sales_rows(spark, folder))
+    return messages(sales_rows(spark, folder), exact=True)
 
 
 def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +242,7 @@ def spend_state_update(
 def legacy_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     """Old-version messages resolved to the current schema, plus current ones."""
     legacy = read_table(spark, folder, "legacy_sale_events")
-    current = messages(sales_rows(spark, folder))
+    current = messages(sales_rows(spark, folder), exact=True)
     return upgrade_legacy(legacy).unionByName(current)
 
 
@@ -260,5 +260,5 @@ def upgrade_legacy(legacy: DataFrame) -> DataFrame:
 def evolve_table(spark: SparkSession, folder: str) -> DataFrame:
     """Current messages appended to a table created under the old schema."""
     legacy = read_table(spark, folder, "legacy_sale_events")
-    return upserts.evolve_table(legacy, messages(sales_rows(spark, folder)))
+    return upserts.evolve_table(legacy, messages(sales_rows(spark, folder), exact=True))
 
