@@ -221,22 +221,20 @@ def top_customers_by_spend(spark: SparkSession, folder: str, size: int = 10) ->
 def spend_state_update(
     spark: SparkSession, folder: str, threshold: float = rw.THRESHOLD, span: int = running.DEFAULT_SPAN
 ) -> DataFrame:
-    """Saved reward state advanced over the whole feed."""
+    """Saved reward state advanced over the whole feed.
+
+    The running spend (resumed from the saved totals and emails) gives, per
+    customer, the final total and kept email (its last update) and the peak
+    total (its highest update), which decides the rewarded flag.
+    """
     state = read_table(spark, folder, "spend_state")
-    msgs = _spend_messages(spark, folder)
-    updates = running.customer_spend_updates(msgs, span, initial=state)
-    spend = msgs.groupBy("customer_id").agg(aggregates.latest_non_null("email").alias("email"))
-    finals = (
-        updates.groupBy("customer_id")
-        .agg(
-            F.max_by("total_spend", "seq").alias("total_spend"),
-            F.max("total_spend").alias("peak"),
-        )
-    )
-    new = finals.join(spend, "customer_id")
-    return rw.spend_state_update(
-        state, new.select("customer_id", "email", "total_spend"), new.select("customer_id", "peak"), threshold
+    updates = running.customer_spend_updates(_spend_messages(spark, folder), span, initial=state)
+    finals = updates.groupBy("customer_id").agg(
+        F.max_by("total_spend", "seq").alias("total_spend"),
+        F.max_by("email", "seq").alias("email"),
+        F.max("total_spend").alias("peak"),
     )
+    return rw.spend_state_update(state, finals, threshold)
 
 
 def legacy_upgrade(spark: SparkSession, folder: str) -> DataFrame:
