@@ -195,3 +195,25 @@ def customer_spend_load(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "customer_spend_load")
     _run(jobs.customer_spend_load(spark, folder, f"{out}/spend", f"{out}/_checkpoint", FEED))
     return sinks.read_keyed_table(spark, f"{out}/spend", "customer_id").select("customer_id", "email", "total_spend")
+
+
+def location_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that give no geo document, with ``seq`` and the reason."""
+    out = run_dir(spark, "location_index_load")
+    _run(jobs.location_index_load(spark, folder, out, f"{out}/_checkpoint", FEED))
+    return spark.read.parquet(f"{out}/rejects").select("seq", "reason")
+
+
+def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages the transaction load rejects, with the first failing rule and the masked card."""
+    out = run_dir(spark, "transaction_table_load")
+    existing = read_table(spark, folder, "transaction_rows")
+    _run(jobs.transaction_table_load(spark, folder, f"{out}/transactions", f"{out}/_checkpoint", existing, FEED))
+    return spark.read.parquet(f"{out}/transactions_rejects").select("seq", "reason", "card_masked")
+
+
+def reward_spend_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The spend state the streaming reward job writes: saved state advanced by the feed."""
+    return jobs.read_spend_state(spark, _reward_run(spark, folder)).select(
+        "customer_id", "email", "total_spend", "rewarded"
+    )

@@ -205,8 +205,9 @@ def transaction_table_load(
     sinks.create_keyed_table(existing, table)
     msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger)
     tx = projections.transactions(msgs, now)
+    reason = reject_reason(projections.TRANSACTION_REQUIRED, finite_price=False)
     rejects = msgs.where(~projections.has_transaction_fields()).select(
-        "seq", reject_reason().alias("reason"), fn.mask_card("card_number").alias("card_masked")
+        "seq", reason.alias("reason"), fn.mask_card("card_number").alias("card_masked")
     )
 
     def apply(batch: DataFrame, epoch_id: int) -> None:

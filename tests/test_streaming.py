@@ -161,3 +161,24 @@ def test_feed_streamed_batch_by_batch_ingests_each_message_once(spark, scratch,
     folder = os.path.join(data_dir, "sf0.001")
     want = reports.valid_sales(spark, folder).select("seq")
     assert valid.select("seq").exceptAll(want).count() == 0 and want.exceptAll(valid.select("seq")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streamed_spend_state_equals_batch(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    if not os.path.isdir(path):
+        pytest.skip("no tables")
+    streamed = loads.reward_spend_state(spark, path)
+    batch = reports.spend_state_update(spark, path)
+    assert compare.diff(compare.spark_rows(streamed), compare.spark_rows(batch)) is None
+
+
+def test_rejects_of_the_loads(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.001")
+    located = loads.location_index_load(spark, path).count()
+    rejected = loads.location_rejects(spark, path).count()
+    assert located + rejected == reports.read_sales_messages(spark, path).count()
+    tx = loads.transaction_rejects(spark, path)
+    assert set(r["reason"] for r in tx.collect()) <= {
+        "null_record", "null_order_id", "null_customer_id", "null_product_id", "null_timestamp", "null_quantity", "null_price",
+    }
