@@ -16,6 +16,7 @@ from salescope.functions.columns import (
     to_text,
     tokens,
     usable_point,
+    utc_date,
 )
 
 __all__ = [
@@ -34,4 +35,5 @@ __all__ = [
     "to_text",
     "tokens",
     "usable_point",
+    "utc_date",
 ]

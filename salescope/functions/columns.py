@@ -118,6 +118,11 @@ def days_ago(now: Column | str, days: Column | str | int) -> Column:
     return F.timestamp_seconds(F.floor(secs / F.lit(86400)) * F.lit(86400))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
 def distance_km(
     lat: Column | str, lon: Column | str, centre_lat: float | Column, centre_lon: float | Column
 ) -> Column:

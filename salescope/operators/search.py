@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions import days_ago, distance_km, is_finite, tokens, usable_point
+from salescope.functions import days_ago, distance_km, is_finite, tokens, usable_point, utc_date
 from salescope.functions.columns import EARTH_RADIUS_KM, MONEY_SCALE, line_amount
 
 # BM25 parameters of the scorer (k1 and b).
@@ -112,10 +112,19 @@ def numeric_range(field: Column | str, gte: float | Column | None = None, lte: f
     return cond
 
 
-def time_range(field: Column | str, days_back: int | Column, now: Column) -> Column:
-    """From midnight UTC ``days_back`` days before ``now`` until ``now``."""
+def time_range(field: Column | str, days_back: int | Column, now: Column, day: Column | str | None = None) -> Column:
+    """From midnight UTC ``days_back`` days before ``now`` until ``now``.
+
+    ``day`` names a column holding the UTC date of ``field`` -- the
+    partition column of a day-partitioned document table; the matching day
+    range is added so that only those partitions are read.
+    """
     x = _col(field)
-    return (x >= days_ago(now, days_back)) & (x <= now)
+    lower = days_ago(now, days_back)
+    cond = (x >= lower) & (x <= now)
+    if day is not None:
+        cond = _col(day).between(utc_date(lower), utc_date(now)) & cond
+    return cond
 
 
 def point_of(lat: str = "latitude", lon: str = "longitude") -> Column:

@@ -140,19 +140,23 @@ def transaction_index_load(
     docs = projections.flatten_structs(typed.select("seq", *projections.TRANSACTION_MAPPING))
     docs = observe_stream(docs, "transaction_documents", located=F.col("`location.lat`").isNotNull())
     # Partitioned by sale day: time-range searches read only the days they cover.
-    docs = docs.withColumn("day", F.to_date("timestamp"))
+    docs = docs.withColumn("day", fn.utc_date("timestamp"))
     return [_file_sink(docs, f"{target}/documents", f"{checkpoint}/documents", trigger, partition_by=["day"])]
 
 
-def read_transaction_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The transaction document table with ``location`` nested again."""
+def read_transaction_documents(spark: SparkSession, path: str, keep_day: bool = False) -> DataFrame:
+    """The transaction document table with ``location`` nested again.
+
+    ``keep_day`` keeps the ``day`` partition column, for searches that
+    should read only the days they cover (see ``search.time_range``).
+    """
     docs = spark.read.parquet(path)
     loc = F.when(
         F.col("`location.lat`").isNotNull(),
         F.struct(F.col("`location.lat`").alias("lat"), F.col("`location.lon`").alias("lon")),
     )
     plain = [c for c in docs.columns if not c.startswith("location.") and c != "day"]
-    return docs.select(*[F.col(f"`{c}`") for c in plain], loc.alias("location"))
+    return docs.select(*[F.col(f"`{c}`") for c in plain], loc.alias("location"), *(["day"] if keep_day else []))
 
 
 def location_index_load(

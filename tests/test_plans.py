@@ -58,3 +58,20 @@ def test_aggregates_combine_map_side(spark, folder):
     text = plan_text(reports.country_counts(spark, folder))
     # One partial aggregate before each shuffle, one final after it.
     assert text.count("HashAggregate") >= 4
+
+
+def test_time_search_on_the_index_reads_only_its_days(spark, folder, tmp_path):
+    from pyspark.sql import functions as F
+
+    from salescope.operators import search
+    from salescope.streaming import jobs
+
+    out = str(tmp_path / "idx")
+    jobs.wait(jobs.transaction_index_load(spark, folder, out, str(tmp_path / "ck"), "sale_events.parquet"))
+    docs = jobs.read_transaction_documents(spark, f"{out}/documents", keep_day=True)
+    now = F.to_timestamp(F.lit("2024-03-30 12:00:00"))
+    hits = docs.where(search.time_range("timestamp", 7, now, day="day")).select("seq")
+    text = plan_text(hits)
+    assert "PartitionFilters: [isnotnull(day" in text and "2024-03-23" in text
+    plain = docs.where(search.time_range("timestamp", 7, now)).select("seq")
+    assert sorted(r[0] for r in hits.collect()) == sorted(r[0] for r in plain.collect())
