@@ -34,18 +34,21 @@ def _run(queries) -> None:
 
 
 def sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed through validation; return the appended table of valid sales."""
     out = run_dir(spark, "sales_ingest")
     _run(jobs.sales_ingest(spark, folder, out, f"{out}/_checkpoint", FEED))
     return spark.read.schema(SALES_MESSAGE).parquet(f"{out}/sales").select(*MESSAGE_COLUMNS)
 
 
 def sales_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed through validation; return the rejects table."""
     out = run_dir(spark, "sales_ingest")
     _run(jobs.sales_ingest(spark, folder, out, f"{out}/_checkpoint", FEED))
     return spark.read.parquet(f"{out}/rejects")
 
 
 def customer_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream customer profiles into the existing customers table; return the table."""
     out = run_dir(spark, "customer_table_load")
     existing = read_table(spark, folder, "customer_rows")
     _run(jobs.customer_table_load(spark, folder, f"{out}/customers", f"{out}/_checkpoint", existing, FEED))
@@ -53,6 +56,7 @@ def customer_table_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transaction_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream masked transactions into the existing transactions table; return the table."""
     out = run_dir(spark, "transaction_table_load")
     existing = read_table(spark, folder, "transaction_rows")
     _run(jobs.transaction_table_load(spark, folder, f"{out}/transactions", f"{out}/_checkpoint", existing, FEED))
@@ -60,18 +64,21 @@ def transaction_table_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transaction_index_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream one typed document per non-null message into the document index; return it."""
     out = run_dir(spark, "transaction_index_load")
     _run(jobs.transaction_index_load(spark, folder, out, f"{out}/_checkpoint", FEED))
     return jobs.read_transaction_documents(spark, f"{out}/documents")
 
 
 def location_index_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream one geo document per located message into the location index; return it."""
     out = run_dir(spark, "location_index_load")
     _run(jobs.location_index_load(spark, folder, out, f"{out}/_checkpoint", FEED))
     return spark.read.parquet(f"{out}/locations").select("seq", "customer_id", "location", "timestamp")
 
 
 def country_count_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume the running country counts from the count table over the stream; return the table."""
     out = run_dir(spark, "country_count_load")
     existing = read_table(spark, folder, "country_count_rows")
     _run(jobs.country_count_load(spark, folder, f"{out}/country_counts", f"{out}/_checkpoint", existing, FEED))
@@ -86,16 +93,19 @@ def _reward_run(spark: SparkSession, folder: str) -> str:
 
 
 def reward_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume spend from the saved state over the stream and return the rewards of this run."""
     return jobs.read_rewards(spark, _reward_run(spark, folder))
 
 
 def reward_outbox_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The outbox messages of the rewards of a streamed reward run."""
     return jobs.read_outbox(spark, _reward_run(spark, folder)).select(
         "customer_id", "sender", "recipient", "subject", "body"
     )
 
 
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed and return counts per delivered batch."""
     out = run_dir(spark, "batch_metrics")
     _run(jobs.batch_metrics(spark, folder, f"{out}/metrics", f"{out}/_checkpoint", FEED))
     return jobs.read_batch_metrics(spark, f"{out}/metrics")

@@ -31,38 +31,45 @@ def read_sales_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The six customer profile fields of every message with a customer id, one row per message."""
     rows = sales_rows(spark, folder).where(F.col("customer_id").isNotNull())
     return projections.customer_profiles(messages(rows.select("seq", *CUSTOMER_COLUMNS)))
 
 
 def masked_transactions(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Every message with the transaction's required fields as a transaction record: card masked, time in epoch milliseconds."""
     rows = sales_rows(spark, folder).where(projections.has_transaction_fields())
     cols = ["seq", "order_id", "customer_id", "product_id", "product_name", "quantity", "price", "timestamp", "card_number"]
     return projections.transactions(messages(rows.select(*cols)), _now(now))
 
 
 def mask_card(spark: SparkSession, folder: str) -> DataFrame:
+    """The masked card of every message."""
     msgs = messages(sales_rows(spark, folder).select("seq", "card_number"))
     return msgs.select("seq", fn.mask_card("card_number").alias("card_masked"))
 
 
 def locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Geo point and time of every message whose coordinates are both present and in range."""
     rows = sales_rows(spark, folder).where(fn.usable_point("latitude", "longitude"))
     cols = ["seq", "customer_id", "latitude", "longitude", "timestamp"]
     return projections.locations(messages(rows.select(*cols)))
 
 
 def geo_point(spark: SparkSession, folder: str) -> DataFrame:
+    """The geo point of every message, null unless both coordinates are present (no range check)."""
     msgs = messages(sales_rows(spark, folder).select("seq", "latitude", "longitude"))
     return msgs.select("seq", fn.geo_point("latitude", "longitude").alias("point"))
 
 
 def epoch_millis(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Sale time of every message in epoch milliseconds, ``now`` where the time is missing."""
     msgs = messages(sales_rows(spark, folder).select("seq", "timestamp"))
     return msgs.select("seq", fn.epoch_millis("timestamp", _now(now)).alias("millis"))
 
 
 def line_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Price times quantity of every message with a finite price and a quantity, exact to the cent."""
     rows = sales_rows(spark, folder).where(
         fn.is_finite("price") & F.col("quantity").isNotNull()
     )
@@ -82,26 +89,31 @@ def has_recipient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time number of messages per non-null country."""
     rows = sales_rows(spark, folder).where(F.col("country").isNotNull())
     return aggregates.country_counts(messages(rows.select("seq", "country")))
 
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time spend and last non-null email per customer, as the reward branch keeps them."""
     rows = sales_rows(spark, folder).where(aggregates.spendable())
     msgs = messages(rows.select("seq", "customer_id", "price", "quantity", "email"))
     return aggregates.customer_spend(msgs).select("customer_id", "email", "total_spend")
 
 
 def latest_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Last non-null email per customer in arrival order, or ``''``."""
     rows = sales_rows(spark, folder).where(F.col("customer_id").isNotNull())
     return aggregates.latest_email(messages(rows.select("seq", "customer_id", "email")))
 
 
 def reward_eligible(spark: SparkSession, folder: str, threshold: float = rw.THRESHOLD) -> DataFrame:
+    """Customers whose all-time spend is at least ``threshold`` now."""
     return rw.reward_eligible(customer_spend(spark, folder), threshold)
 
 
 def country_count_updates(spark: SparkSession, folder: str, span: int = running.DEFAULT_SPAN) -> DataFrame:
+    """The changelog of country counts: the new running count at every message with a country."""
     rows = sales_rows(spark, folder).where(F.col("country").isNotNull())
     return running.country_count_updates(messages(rows.select("seq", "country")), span)
 
@@ -112,6 +124,7 @@ def _spend_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_spend_updates(spark: SparkSession, folder: str, span: int = running.DEFAULT_SPAN) -> DataFrame:
+    """Running spend and kept email of a customer after each of its messages."""
     return running.customer_spend_updates(_spend_messages(spark, folder), span).select(
         "seq", "customer_id", "total_spend", "email"
     )
@@ -126,6 +139,7 @@ def rewards(
     now=None,
     span: int = running.DEFAULT_SPAN,
 ) -> DataFrame:
+    """One reward per customer, ever, at the first message where its running spend reaches ``threshold``."""
     updates = running.customer_spend_updates(_spend_messages(spark, folder), span)
     return rw.rewards(updates, threshold, discount, coupon, _now(now))
 
@@ -153,16 +167,19 @@ def resumed_rewards(
 
 
 def reward_outbox(spark: SparkSession, folder: str, now=None, **message) -> DataFrame:
+    """Outgoing reward mails for all rewards of the feed, skipping unusable recipients."""
     return rw.reward_outbox(rewards(spark, folder, now=now), **message)
 
 
 def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest profile per customer from the feed alone; the whole row is replaced, nulls included."""
     return upserts.latest_per_key(
         customer_profiles(spark, folder).where(F.col("customer_id").isNotNull()), "customer_id"
     ).drop("seq")
 
 
 def transaction_upsert(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Latest masked transaction per order id; lines of one order collapse into the last."""
     latest = upserts.latest_per_key(masked_transactions(spark, folder, now), "order_id")
     return latest.select(
         "order_id", "seq", "customer_id", "product_id", "product_name",
@@ -181,20 +198,24 @@ def country_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message that breaks the sale schema or has an unusable price, with its first failing rule."""
     _, rejects = _split_rejects(sales_rows(spark, folder))
     return messages(rejects)
 
 
 def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message that passes validation, unchanged."""
     valid, _ = _split_rejects(sales_rows(spark, folder))
     return messages(valid)
 
 
 def drop_null_records(spark: SparkSession, folder: str) -> DataFrame:
+    """``seq`` of every message that carries at least one payload field."""
     return _drop_null_records(sales_rows(spark, folder))
 
 
 def email_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose customer-table email (nulls overwrite) differs from their reward email."""
     rows = sales_rows(spark, folder).where(F.col("customer_id").isNotNull())
     return aggregates.email_disagreement(messages(rows.select("seq", "customer_id", "email")))
 
@@ -211,6 +232,7 @@ def distinct_customers_by_country_approx(spark: SparkSession, folder: str) -> Da
 
 
 def top_customers_by_spend(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
+    """The ``size`` customers with the highest all-time spend, ranked, with their latest email."""
     best = customer_spend(spark, folder).orderBy(F.desc("total_spend"), F.asc("customer_id")).limit(size)
     w = Window.orderBy(F.desc("total_spend"), F.asc("customer_id"))
     return best.select(

@@ -33,41 +33,50 @@ def _ts(now) -> Column:
 
 
 def document_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of transaction documents."""
     return _document_count(documents(sales_rows(spark, folder), columns=[]))
 
 
 def match_all(spark: SparkSession, folder: str) -> DataFrame:
+    """``seq`` of every document."""
     return documents(sales_rows(spark, folder), columns=[])
 
 
 def match_text(spark: SparkSession, folder: str, text: str = "widget", field: str = "product_name") -> DataFrame:
+    """Documents whose ``field`` shares a whole token with ``text``."""
     return documents(sales_rows(spark, folder), search.match_text(field, text), [])
 
 
 def term_match(spark: SparkSession, folder: str, field: str = "country", value: str = "Kenya") -> DataFrame:
+    """Documents whose keyword ``field`` equals ``value`` exactly."""
     if field not in TERM_FIELDS:
         raise ValueError(f"{field} is not a keyword field")
     return documents(sales_rows(spark, folder), search.term(field, value), [])
 
 
 def numeric_range(spark: SparkSession, folder: str, gte: float | None = PRICE_RANGE[0], lte: float | None = PRICE_RANGE[1]) -> DataFrame:
+    """Documents whose price lies within the inclusive bounds (``None`` is open)."""
     return documents(sales_rows(spark, folder), search.numeric_range("price", gte, lte), [])
 
 
 def time_range(spark: SparkSession, folder: str, days: int = 7, now=PINNED_NOW) -> DataFrame:
+    """Documents from midnight UTC ``days`` before ``now`` until ``now``."""
     return documents(sales_rows(spark, folder), search.time_range("timestamp", days, _ts(now)), [])
 
 
 def phrase_prefix(spark: SparkSession, folder: str, text: str = "wid", field: str = "product_name") -> DataFrame:
+    """Autocomplete: documents holding the query tokens consecutively, the last as a prefix."""
     return documents(sales_rows(spark, folder), search.phrase_prefix(field, text), [])
 
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Search tokens of every document's product name."""
     docs = documents(sales_rows(spark, folder), F.col("product_name").isNotNull(), ["product_name"])
     return docs.select("seq", fn.tokens("product_name").alias("tokens"))
 
 
 def distance_km(spark: SparkSession, folder: str, centre: tuple[float, float] = GEO_CENTRE) -> DataFrame:
+    """Great-circle distance of every located document from ``centre``."""
     locs = documents(sales_rows(spark, folder), search.point_of(), ["latitude", "longitude"])
     return locs.select(
         "seq", fn.distance_km("latitude", "longitude", centre[0], centre[1]).alias("distance_km")
@@ -95,16 +104,19 @@ def _scoring_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relevance_rank(spark: SparkSession, folder: str, text: str = "phone") -> DataFrame:
+    """Text hits for ``text`` with their BM25 score and their rank over all hits."""
     hits = search.scored_matches(_scoring_docs(spark, folder), "product_name", text)
     return global_rank(hits, [F.desc("score"), F.asc("seq")])
 
 
 def top_hits(spark: SparkSession, folder: str, text: str = "phone", size: int = 10) -> DataFrame:
+    """The ``size`` best-scored text hits for ``text``, ranked."""
     hits = search.scored_matches(_scoring_docs(spark, folder), "product_name", text)
     return search.top_hits(hits, size).select("seq", "score", "rank")
 
 
 def bool_query(spark: SparkSession, folder: str, text: str = "phone", country: str = "Kenya") -> DataFrame:
+    """Text hits on the product name restricted to one country, scored by the text clause only."""
     hits = search.scored_matches(
         _scoring_docs(spark, folder), "product_name", text, filters=search.term("country", country)
     )
@@ -112,16 +124,19 @@ def bool_query(spark: SparkSession, folder: str, text: str = "phone", country: s
 
 
 def terms_count(spark: SparkSession, folder: str, field: str = "country", size: int = 10) -> DataFrame:
+    """The ``size`` largest buckets of ``field`` by document count."""
     docs = documents(sales_rows(spark, folder), F.col(field).isNotNull(), [field])
     return search.top_buckets(search.terms_count(docs, field), size)
 
 
 def terms_sum(spark: SparkSession, folder: str, field: str = "product_name", size: int = 10) -> DataFrame:
+    """The ``size`` largest buckets of ``field`` with the sum of unit prices (quantity ignored)."""
     docs = documents(sales_rows(spark, folder), F.col(field).isNotNull(), [field, "price"])
     return search.top_buckets(search.terms_sum(docs, field, search.price_metric()), size)
 
 
 def revenue_per_product_with_quantity(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
+    """The ``size`` largest product-name buckets with the sum of price times quantity."""
     docs = documents(sales_rows(spark, folder), F.col("product_name").isNotNull(), ["product_name", "price", "quantity"])
     return search.top_buckets(
         search.terms_sum(docs, "product_name", search.line_amount_metric()), size
@@ -129,11 +144,13 @@ def revenue_per_product_with_quantity(spark: SparkSession, folder: str, size: in
 
 
 def top_buckets(spark: SparkSession, folder: str, field: str = "city", size: int = 5) -> DataFrame:
+    """The ``size`` largest city buckets, ranked."""
     docs = documents(sales_rows(spark, folder), F.col(field).isNotNull(), [field])
     return search.top_buckets(search.terms_count(docs, field), size, with_rank=True)
 
 
 def days_ago(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower bound of every saved time-range request: ``now_ts`` minus ``days_back`` days, at midnight UTC."""
     req = read_table(spark, folder, "search_requests").where(F.col("kind") == "time_range")
     return req.select("request_id", fn.days_ago("now_ts", "days_back").alias("lower_bound"))
 
@@ -141,6 +158,7 @@ def days_ago(spark: SparkSession, folder: str) -> DataFrame:
 def sales_per_country_last_7_days(
     spark: SparkSession, folder: str, days: int = 7, now=PINNED_NOW, size: int = 10
 ) -> DataFrame:
+    """Country buckets of the documents of the last ``days`` days."""
     cond = search.time_range("timestamp", days, _ts(now)) & F.col("country").isNotNull()
     docs = documents(sales_rows(spark, folder), cond, ["country"])
     return search.top_buckets(search.terms_count(docs, "country"), size)
@@ -149,6 +167,7 @@ def sales_per_country_last_7_days(
 def geo_radius_sales_by_country(
     spark: SparkSession, folder: str, centre: tuple[float, float] = GEO_CENTRE, km: float = GEO_RADIUS_KM
 ) -> DataFrame:
+    """Documents within ``km`` of ``centre`` per country, with the sum of line amounts."""
     cond = search.point_of() & search.geo_distance("latitude", "longitude", centre[0], centre[1], km)
     docs = documents(sales_rows(spark, folder), cond, ["country", "price", "quantity"])
     return docs.groupBy("country").agg(
@@ -158,6 +177,7 @@ def geo_radius_sales_by_country(
 
 
 def autocomplete_suggestions(spark: SparkSession, folder: str, text: str = "wid", size: int = 10) -> DataFrame:
+    """Product names to suggest for a typed prefix, most sold first."""
     docs = documents(sales_rows(spark, folder), search.phrase_prefix("product_name", text), ["product_name"])
     buckets = search.top_buckets(search.terms_count(docs, "product_name"), size)
     return buckets.select(F.col("key").alias("suggestion"), "doc_count")
