@@ -17,6 +17,8 @@ micro-batches, as a log does.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,8 +67,29 @@ def sales_stream(
     return drop_redelivered(rows)
 
 
+@contextmanager
+def partitions_at_start(spark: SparkSession, n: int | None):
+    """Start queries with ``n`` shuffle (and state) partitions.
+
+    A streaming query copies the session settings when it starts and keeps
+    its state partitioning in the checkpoint for good, so the number is
+    chosen here, at the first start, and the session is left as it was.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _file_sink(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None, partition_by: list[str] | None = None
+    df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None,
+    partition_by: list[str] | None = None, partitions: int | None = None,
 ) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
@@ -79,17 +102,21 @@ def _file_sink(
         writer = writer.queryName(name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start()
+    with partitions_at_start(df.sparkSession, partitions):
+        return writer.start()
 
 
-def _batch_sink(df: DataFrame, fn_batch, checkpoint: str, trigger: dict, mode: str = "append") -> StreamingQuery:
-    return (
+def _batch_sink(
+    df: DataFrame, fn_batch, checkpoint: str, trigger: dict, mode: str = "append", partitions: int | None = None
+) -> StreamingQuery:
+    writer = (
         df.writeStream.foreachBatch(fn_batch)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    with partitions_at_start(df.sparkSession, partitions):
+        return writer.start()
 
 
 def wait(queries: list[StreamingQuery]) -> None:
@@ -105,6 +132,7 @@ def wait(queries: list[StreamingQuery]) -> None:
 def sales_ingest(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Valid sale rows to ``<target>/sales``; rejects to ``<target>/rejects``.
 
@@ -121,14 +149,15 @@ def sales_ingest(
         "sales_rejects",
     )
     return [
-        _file_sink(valid, f"{target}/sales", f"{checkpoint}/sales", trigger),
-        _file_sink(rejects, f"{target}/rejects", f"{checkpoint}/rejects", trigger),
+        _file_sink(valid, f"{target}/sales", f"{checkpoint}/sales", trigger, partitions=state_partitions),
+        _file_sink(rejects, f"{target}/rejects", f"{checkpoint}/rejects", trigger, partitions=state_partitions),
     ]
 
 
 def transaction_index_load(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Append one flattened transaction document per non-null message.
 
@@ -141,7 +170,7 @@ def transaction_index_load(
     docs = observe_stream(docs, "transaction_documents", located=F.col("`location.lat`").isNotNull())
     # Partitioned by sale day: time-range searches read only the days they cover.
     docs = docs.withColumn("day", fn.utc_date("timestamp"))
-    return [_file_sink(docs, f"{target}/documents", f"{checkpoint}/documents", trigger, partition_by=["day"])]
+    return [_file_sink(docs, f"{target}/documents", f"{checkpoint}/documents", trigger, partition_by=["day"], partitions=state_partitions)]
 
 
 def read_transaction_documents(spark: SparkSession, path: str, keep_day: bool = False) -> DataFrame:
@@ -162,14 +191,15 @@ def read_transaction_documents(spark: SparkSession, path: str, keep_day: bool =
 def location_index_load(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Geo documents to ``<target>/locations``; the rest to ``<target>/rejects``."""
     msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger).withColumn("_reason", point_reject_reason())
     docs = projections.locations(msgs.where(F.col("_reason").isNull()))
     rejects = msgs.where(F.col("_reason").isNotNull()).select("seq", F.col("_reason").alias("reason"))
     return [
-        _file_sink(observe_stream(docs, "location_documents"), f"{target}/locations", f"{checkpoint}/locations", trigger),
-        _file_sink(observe_stream(rejects, "location_rejects"), f"{target}/rejects", f"{checkpoint}/rejects", trigger),
+        _file_sink(observe_stream(docs, "location_documents"), f"{target}/locations", f"{checkpoint}/locations", trigger, partitions=state_partitions),
+        _file_sink(observe_stream(rejects, "location_rejects"), f"{target}/rejects", f"{checkpoint}/rejects", trigger, partitions=state_partitions),
     ]
 
 
@@ -180,6 +210,7 @@ def location_index_load(
 def customer_table_load(
     spark: SparkSession, source: str, table: str, checkpoint: str, existing: DataFrame,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Upsert customer profiles into the customers table at ``table``.
 
@@ -193,13 +224,13 @@ def customer_table_load(
     def apply(batch: DataFrame, epoch_id: int) -> None:
         sinks.append_changes(latest_per_key(batch, "customer_id"), table)
 
-    return [_batch_sink(profiles, apply, checkpoint, trigger)]
+    return [_batch_sink(profiles, apply, checkpoint, trigger, partitions=state_partitions)]
 
 
 def transaction_table_load(
     spark: SparkSession, source: str, table: str, checkpoint: str, existing: DataFrame,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, now: Column | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Upsert masked transactions keyed by order id; rejects to ``<table>_rejects``.
 
@@ -218,14 +249,15 @@ def transaction_table_load(
         sinks.append_changes(latest_per_key(batch, "order_id"), table)
 
     return [
-        _batch_sink(tx, apply, f"{checkpoint}/transactions", trigger),
-        _file_sink(rejects, f"{table}_rejects", f"{checkpoint}/rejects", trigger),
+        _batch_sink(tx, apply, f"{checkpoint}/transactions", trigger, partitions=state_partitions),
+        _file_sink(rejects, f"{table}_rejects", f"{checkpoint}/rejects", trigger, partitions=state_partitions),
     ]
 
 
 def country_count_load(
     spark: SparkSession, source: str, table: str, checkpoint: str, existing: DataFrame,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Resume running counts per country and upsert them into ``table``.
 
@@ -251,7 +283,7 @@ def country_count_load(
         )
         sinks.append_changes(changes, table)
 
-    return [_batch_sink(counts, apply, checkpoint, trigger, mode="update")]
+    return [_batch_sink(counts, apply, checkpoint, trigger, mode="update", partitions=state_partitions)]
 
 
 def customer_spend_updates(msgs: DataFrame) -> DataFrame:
@@ -278,6 +310,7 @@ def customer_spend_updates(msgs: DataFrame) -> DataFrame:
 def customer_spend_load(
     spark: SparkSession, source: str, table: str, checkpoint: str,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Upsert the running spend per customer into a keyed table."""
     empty = spark.createDataFrame([], "customer_id string, total_spend double, email string")
@@ -287,7 +320,7 @@ def customer_spend_load(
     def apply(batch: DataFrame, epoch_id: int) -> None:
         sinks.append_changes(batch.select("customer_id", "total_spend", "email", "seq"), table)
 
-    return [_batch_sink(updates, apply, checkpoint, trigger, mode="update")]
+    return [_batch_sink(updates, apply, checkpoint, trigger, mode="update", partitions=state_partitions)]
 
 
 # ---------------------------------------------------------------------------
@@ -304,6 +337,7 @@ def reward_job(
     spark: SparkSession, source: str, target: str, checkpoint: str, state: DataFrame | None = None,
     threshold: float = THRESHOLD, discount: float = DISCOUNT, coupon: str = COUPON,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
     **message: str,
 ) -> list[StreamingQuery]:
     """Resume customer spend and issue one coupon per customer, ever.
@@ -361,7 +395,7 @@ def reward_job(
         sinks.append_changes(outbox, f"{target}/outbox")
         batch.unpersist()
 
-    return [_batch_sink(out, apply, checkpoint, trigger)]
+    return [_batch_sink(out, apply, checkpoint, trigger, partitions=state_partitions)]
 
 
 def read_rewards(spark: SparkSession, target: str) -> DataFrame:
@@ -383,6 +417,7 @@ def read_spend_state(spark: SparkSession, target: str) -> DataFrame:
 def batch_metrics(
     spark: SparkSession, source: str, table: str, checkpoint: str,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Per delivered batch: rows read, messages, and rows each branch passes.
 
@@ -408,7 +443,7 @@ def batch_metrics(
             table,
         )
 
-    return [_batch_sink(rows.select("seq", "batch_id", "country", "latitude", "longitude"), apply, checkpoint, trigger)]
+    return [_batch_sink(rows.select("seq", "batch_id", "country", "latitude", "longitude"), apply, checkpoint, trigger, partitions=state_partitions)]
 
 
 def read_batch_metrics(spark: SparkSession, table: str) -> DataFrame:
@@ -426,17 +461,20 @@ def sales_processor(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     customers: DataFrame, transactions: DataFrame, country_counts: DataFrame, spend_state: DataFrame | None,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """The whole sales topology: customer, transaction, country-count and
     reward branches over one feed, each with its own sink and checkpoint."""
     return (
         customer_table_load(spark, source, f"{target}/customers", f"{checkpoint}/customers", customers,
-                              file_pattern, trigger, max_files_per_trigger)
+                            file_pattern, trigger, max_files_per_trigger, state_partitions)
         + transaction_table_load(spark, source, f"{target}/transactions", f"{checkpoint}/transactions", transactions,
-                                 file_pattern, trigger, max_files_per_trigger=max_files_per_trigger)
+                                 file_pattern, trigger, max_files_per_trigger=max_files_per_trigger,
+                                 state_partitions=state_partitions)
         + country_count_load(spark, source, f"{target}/country_counts", f"{checkpoint}/country_counts", country_counts,
-                             file_pattern, trigger, max_files_per_trigger)
+                             file_pattern, trigger, max_files_per_trigger, state_partitions)
         + reward_job(spark, source, f"{target}/rewards", f"{checkpoint}/rewards", spend_state,
-                     file_pattern=file_pattern, trigger=trigger, max_files_per_trigger=max_files_per_trigger)
+                     file_pattern=file_pattern, trigger=trigger, max_files_per_trigger=max_files_per_trigger,
+                     state_partitions=state_partitions)
     )
 
