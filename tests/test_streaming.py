@@ -182,3 +182,48 @@ def test_rejects_of_the_loads(spark, data_dir):
     assert set(r["reason"] for r in tx.collect()) <= {
         "null_record", "null_order_id", "null_customer_id", "null_product_id", "null_timestamp", "null_quantity", "null_price",
     }
+
+
+def test_random_split_stream_equals_batch(spark, scratch, data_dir):
+    import random
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no tables")
+    feed = pq.read_table(os.path.join(folder, "sale_events.parquet")).sort_by("seq")
+    seqs = sorted(set(feed.column("seq").to_pylist()))
+    rng = random.Random(5)
+    cuts = sorted(rng.sample(range(1, len(seqs)), 6))
+    bounds = [seqs[0]] + [seqs[c] for c in cuts] + [seqs[-1] + 1]
+    src = f"{scratch}/feed"
+    os.makedirs(src)
+    parts = [feed.filter(pc.and_(pc.greater_equal(feed.column("seq"), lo), pc.less(feed.column("seq"), hi)))
+             for lo, hi in zip(bounds, bounds[1:])]
+    parts.insert(4, parts[2])  # a redelivered part, arriving late
+    for order, part in enumerate(parts):
+        path = f"{src}/part-{order:02d}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + order * 10, 1_700_000_000 + order * 10))
+    state = read_table(spark, folder, "spend_state")
+    out = f"{scratch}/rewards"
+    run(jobs.reward_job(spark, src, out, f"{scratch}/ck", state, max_files_per_trigger=1, state_partitions=4))
+    got = jobs.read_rewards(spark, out).select("customer_id", "total_spent", "email")
+    want = reports.resumed_rewards(spark, folder).select("customer_id", "total_spent", "email")
+    assert compare.diff(compare.spark_rows(got), compare.spark_rows(want)) is None
+    counts = f"{scratch}/counts"
+    empty = spark.createDataFrame([], "country string, count long")
+    run(jobs.country_count_load(spark, src, counts, f"{scratch}/ck2", empty, max_files_per_trigger=1, state_partitions=4))
+    got_counts = sinks.read_keyed_table(spark, counts, "country")
+    assert compare.diff(compare.spark_rows(got_counts), compare.spark_rows(reports.country_counts(spark, folder))) is None
+
+
+def test_events_are_published_per_topic(spark, data_dir):
+    events = loads.write_events(spark, os.path.join(data_dir, "sf0.001"))
+    topics = {r["topic"]: r["n"] for r in events.groupBy("topic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert set(topics) == {"customer-events", "transactions-events", "location-events",
+                           "customer-count-by-country", "rewards-events"}
+    assert events.where(F.col("key").isNull() & (F.col("topic") != "customer-count-by-country")).count() == 0
+    assert events.where(F.col("value").contains("card_number")).count() == 0
