@@ -41,14 +41,32 @@ def _run(queries) -> None:
 def sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed through validation; return the appended table of valid sales."""
     out = run_dir(spark, "sales_ingest")
-    _run(jobs.sales_ingest(spark, folder, out, f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.sales_ingest(
+            spark,
+            folder,
+            out,
+            f"{out}/_checkpoint",
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return spark.read.schema(SALES_MESSAGE).parquet(f"{out}/sales").select(*MESSAGE_COLUMNS)
 
 
 def sales_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed through validation; return the rejects table."""
     out = run_dir(spark, "sales_ingest")
-    _run(jobs.sales_ingest(spark, folder, out, f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.sales_ingest(
+            spark,
+            folder,
+            out,
+            f"{out}/_checkpoint",
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return spark.read.parquet(f"{out}/rejects")
 
 
@@ -56,7 +74,17 @@ def customer_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream customer profiles into the existing customers table; return the table."""
     out = run_dir(spark, "customer_table_load")
     existing = read_table(spark, folder, "customer_rows")
-    _run(jobs.customer_table_load(spark, folder, f"{out}/customers", f"{out}/_checkpoint", existing, FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.customer_table_load(
+            spark,
+            folder,
+            f"{out}/customers",
+            f"{out}/_checkpoint",
+            existing,
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return sinks.read_keyed_table(spark, f"{out}/customers", "customer_id").select(*CUSTOMER_COLUMNS)
 
 
@@ -64,21 +92,49 @@ def transaction_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream masked transactions into the existing transactions table; return the table."""
     out = run_dir(spark, "transaction_table_load")
     existing = read_table(spark, folder, "transaction_rows")
-    _run(jobs.transaction_table_load(spark, folder, f"{out}/transactions", f"{out}/_checkpoint", existing, FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.transaction_table_load(
+            spark,
+            folder,
+            f"{out}/transactions",
+            f"{out}/_checkpoint",
+            existing,
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return sinks.read_keyed_table(spark, f"{out}/transactions", "order_id").select(*TRANSACTION_COLUMNS)
 
 
 def transaction_index_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream one typed document per non-null message into the document index; return it."""
     out = run_dir(spark, "transaction_index_load")
-    _run(jobs.transaction_index_load(spark, folder, out, f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.transaction_index_load(
+            spark,
+            folder,
+            out,
+            f"{out}/_checkpoint",
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return jobs.read_transaction_documents(spark, f"{out}/documents")
 
 
 def location_index_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream one geo document per located message into the location index; return it."""
     out = run_dir(spark, "location_index_load")
-    _run(jobs.location_index_load(spark, folder, out, f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.location_index_load(
+            spark,
+            folder,
+            out,
+            f"{out}/_checkpoint",
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return spark.read.parquet(f"{out}/locations").select("seq", "customer_id", "location", "timestamp")
 
 
@@ -86,14 +142,34 @@ def country_count_load(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the running country counts from the count table over the stream; return the table."""
     out = run_dir(spark, "country_count_load")
     existing = read_table(spark, folder, "country_count_rows")
-    _run(jobs.country_count_load(spark, folder, f"{out}/country_counts", f"{out}/_checkpoint", existing, FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.country_count_load(
+            spark,
+            folder,
+            f"{out}/country_counts",
+            f"{out}/_checkpoint",
+            existing,
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return sinks.read_keyed_table(spark, f"{out}/country_counts", "country").select("country", "count")
 
 
 def _reward_run(spark: SparkSession, folder: str) -> str:
     out = run_dir(spark, "reward_job")
     state = read_table(spark, folder, "spend_state")
-    _run(jobs.reward_job(spark, folder, out, f"{out}/_checkpoint", state, file_pattern=FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.reward_job(
+            spark,
+            folder,
+            out,
+            f"{out}/_checkpoint",
+            state,
+            file_pattern=FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return out
 
 
@@ -112,7 +188,16 @@ def reward_outbox_job(spark: SparkSession, folder: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed and return counts per delivered batch."""
     out = run_dir(spark, "batch_metrics")
-    _run(jobs.batch_metrics(spark, folder, f"{out}/metrics", f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.batch_metrics(
+            spark,
+            folder,
+            f"{out}/metrics",
+            f"{out}/_checkpoint",
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return jobs.read_batch_metrics(spark, f"{out}/metrics")
 
 
@@ -210,14 +295,32 @@ def evolve_table(spark: SparkSession, folder: str) -> DataFrame:
 def customer_spend_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed into a table of running spend per customer."""
     out = run_dir(spark, "customer_spend_load")
-    _run(jobs.customer_spend_load(spark, folder, f"{out}/spend", f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.customer_spend_load(
+            spark,
+            folder,
+            f"{out}/spend",
+            f"{out}/_checkpoint",
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return sinks.read_keyed_table(spark, f"{out}/spend", "customer_id").select("customer_id", "email", "total_spend")
 
 
 def location_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that give no geo document, with ``seq`` and the reason."""
     out = run_dir(spark, "location_index_load")
-    _run(jobs.location_index_load(spark, folder, out, f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.location_index_load(
+            spark,
+            folder,
+            out,
+            f"{out}/_checkpoint",
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return spark.read.parquet(f"{out}/rejects").select("seq", "reason")
 
 
@@ -225,7 +328,17 @@ def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the transaction load rejects, with the first failing rule and the masked card."""
     out = run_dir(spark, "transaction_table_load")
     existing = read_table(spark, folder, "transaction_rows")
-    _run(jobs.transaction_table_load(spark, folder, f"{out}/transactions", f"{out}/_checkpoint", existing, FEED, state_partitions=_state_partitions(spark)))
+    _run(
+        jobs.transaction_table_load(
+            spark,
+            folder,
+            f"{out}/transactions",
+            f"{out}/_checkpoint",
+            existing,
+            FEED,
+            state_partitions=_state_partitions(spark),
+        )
+    )
     return spark.read.parquet(f"{out}/transactions_rejects").select("seq", "reason", "card_masked")
 
 

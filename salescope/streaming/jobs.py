@@ -150,7 +150,13 @@ def sales_ingest(
     )
     return [
         _file_sink(valid, f"{target}/sales", f"{checkpoint}/sales", trigger, partitions=state_partitions),
-        _file_sink(rejects, f"{target}/rejects", f"{checkpoint}/rejects", trigger, partitions=state_partitions),
+        _file_sink(
+            rejects,
+            f"{target}/rejects",
+            f"{checkpoint}/rejects",
+            trigger,
+            partitions=state_partitions,
+        ),
     ]
 
 
@@ -170,7 +176,16 @@ def transaction_index_load(
     docs = observe_stream(docs, "transaction_documents", located=F.col("`location.lat`").isNotNull())
     # Partitioned by sale day: time-range searches read only the days they cover.
     docs = docs.withColumn("day", fn.utc_date("timestamp"))
-    return [_file_sink(docs, f"{target}/documents", f"{checkpoint}/documents", trigger, partition_by=["day"], partitions=state_partitions)]
+    return [
+        _file_sink(
+            docs,
+            f"{target}/documents",
+            f"{checkpoint}/documents",
+            trigger,
+            partition_by=["day"],
+            partitions=state_partitions,
+        ),
+    ]
 
 
 def read_transaction_documents(spark: SparkSession, path: str, keep_day: bool = False) -> DataFrame:
@@ -198,8 +213,20 @@ def location_index_load(
     docs = projections.locations(msgs.where(F.col("_reason").isNull()))
     rejects = msgs.where(F.col("_reason").isNotNull()).select("seq", F.col("_reason").alias("reason"))
     return [
-        _file_sink(observe_stream(docs, "location_documents"), f"{target}/locations", f"{checkpoint}/locations", trigger, partitions=state_partitions),
-        _file_sink(observe_stream(rejects, "location_rejects"), f"{target}/rejects", f"{checkpoint}/rejects", trigger, partitions=state_partitions),
+        _file_sink(
+            observe_stream(docs, "location_documents"),
+            f"{target}/locations",
+            f"{checkpoint}/locations",
+            trigger,
+            partitions=state_partitions,
+        ),
+        _file_sink(
+            observe_stream(rejects, "location_rejects"),
+            f"{target}/rejects",
+            f"{checkpoint}/rejects",
+            trigger,
+            partitions=state_partitions,
+        ),
     ]
 
 
@@ -250,7 +277,13 @@ def transaction_table_load(
 
     return [
         _batch_sink(tx, apply, f"{checkpoint}/transactions", trigger, partitions=state_partitions),
-        _file_sink(rejects, f"{table}_rejects", f"{checkpoint}/rejects", trigger, partitions=state_partitions),
+        _file_sink(
+            rejects,
+            f"{table}_rejects",
+            f"{checkpoint}/rejects",
+            trigger,
+            partitions=state_partitions,
+        ),
     ]
 
 
@@ -443,7 +476,15 @@ def batch_metrics(
             table,
         )
 
-    return [_batch_sink(rows.select("seq", "batch_id", "country", "latitude", "longitude"), apply, checkpoint, trigger, partitions=state_partitions)]
+    return [
+        _batch_sink(
+            rows.select("seq", "batch_id", "country", "latitude", "longitude"),
+            apply,
+            checkpoint,
+            trigger,
+            partitions=state_partitions,
+        ),
+    ]
 
 
 def read_batch_metrics(spark: SparkSession, table: str) -> DataFrame:
