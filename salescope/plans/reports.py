@@ -104,7 +104,8 @@ def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
 def latest_email(spark: SparkSession, folder: str) -> DataFrame:
     """Last non-null email per customer in arrival order, or ``''``."""
     rows = sales_rows(spark, folder).where(F.col("customer_id").isNotNull())
-    return aggregates.latest_email(messages(rows.select("seq", "customer_id", "email")))
+    # The latest non-null email by seq is the same with or without copies.
+    return aggregates.latest_email(rows.select("seq", "customer_id", "email"))
 
 
 def reward_eligible(spark: SparkSession, folder: str, threshold: float = rw.THRESHOLD) -> DataFrame:
@@ -172,15 +173,24 @@ def reward_outbox(spark: SparkSession, folder: str, now=None, **message) -> Data
 
 
 def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest profile per customer from the feed alone; the whole row is replaced, nulls included."""
-    return upserts.latest_per_key(
-        customer_profiles(spark, folder).where(F.col("customer_id").isNotNull()), "customer_id"
-    ).drop("seq")
+    """Latest profile per customer from the feed alone; the whole row is replaced, nulls included.
+
+    Copies of a message share its ``seq`` and values, so picking the
+    highest ``seq`` needs no de-duplication first (one shuffle, not two).
+    """
+    rows = sales_rows(spark, folder).where(F.col("customer_id").isNotNull())
+    profiles = projections.customer_profiles(rows.select("seq", *CUSTOMER_COLUMNS))
+    return upserts.latest_per_key(profiles, "customer_id").drop("seq")
 
 
 def transaction_upsert(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Latest masked transaction per order id; lines of one order collapse into the last."""
-    latest = upserts.latest_per_key(masked_transactions(spark, folder, now), "order_id")
+    """Latest masked transaction per order id; lines of one order collapse into the last.
+
+    Picking the highest ``seq`` needs no de-duplication of copies first.
+    """
+    rows = sales_rows(spark, folder).where(projections.has_transaction_fields())
+    cols = ["seq", "order_id", "customer_id", "product_id", "product_name", "quantity", "price", "timestamp", "card_number"]
+    latest = upserts.latest_per_key(projections.transactions(rows.select(*cols), _now(now)), "order_id")
     return latest.select(
         "order_id", "seq", "customer_id", "product_id", "product_name",
         "quantity", "price", "timestamp", "card_masked",
@@ -217,7 +227,8 @@ def drop_null_records(spark: SparkSession, folder: str) -> DataFrame:
 def email_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose customer-table email (nulls overwrite) differs from their reward email."""
     rows = sales_rows(spark, folder).where(F.col("customer_id").isNotNull())
-    return aggregates.email_disagreement(messages(rows.select("seq", "customer_id", "email")))
+    # Both emails are picked by seq, which copies share: no de-duplication needed.
+    return aggregates.email_disagreement(rows.select("seq", "customer_id", "email"))
 
 
 def distinct_customers_by_country_approx(spark: SparkSession, folder: str) -> DataFrame:
