@@ -160,6 +160,20 @@ def sales_ingest(
     ]
 
 
+def sales_table_load(
+    spark: SparkSession, source: str, target: str, checkpoint: str,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Append every distinct message of the feed, unchanged, to ``<target>/messages``.
+
+    The streaming form of reading the feed: whatever the split into
+    micro-batches, the table ends up with one row per message.
+    """
+    msgs = observe_stream(sales_stream(spark, source, file_pattern, max_files_per_trigger), "messages")
+    return [_file_sink(msgs, f"{target}/messages", f"{checkpoint}/messages", trigger, partitions=state_partitions)]
+
+
 def transaction_index_load(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,

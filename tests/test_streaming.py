@@ -227,3 +227,24 @@ def test_events_are_published_per_topic(spark, data_dir):
                            "customer-count-by-country", "rewards-events"}
     assert events.where(F.col("key").isNull() & (F.col("topic") != "customer-count-by-country")).count() == 0
     assert events.where(F.col("value").contains("card_number")).count() == 0
+
+
+def test_feed_reads_the_same_as_a_stream_and_as_a_table(spark, scratch, data_dir):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no tables")
+    feed = pq.read_table(os.path.join(folder, "sale_events.parquet"))
+    src = f"{scratch}/feed"
+    os.makedirs(src)
+    for order, batch_id in enumerate(sorted(set(feed.column("batch_id").to_pylist()))):
+        path = f"{src}/batch-{batch_id}.parquet"
+        pq.write_table(feed.filter(pc.equal(feed.column("batch_id"), batch_id)), path)
+        os.utime(path, (1_700_000_000 + order * 10, 1_700_000_000 + order * 10))
+    run(jobs.sales_table_load(spark, src, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1, state_partitions=4))
+    streamed = spark.read.parquet(f"{scratch}/out/messages")
+    batch = reports.read_sales_messages(spark, folder)
+    assert streamed.columns == batch.columns
+    assert compare.diff(compare.spark_rows(streamed), compare.spark_rows(batch)) is None
