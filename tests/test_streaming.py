@@ -248,3 +248,17 @@ def test_feed_reads_the_same_as_a_stream_and_as_a_table(spark, scratch, data_dir
     batch = reports.read_sales_messages(spark, folder)
     assert streamed.columns == batch.columns
     assert compare.diff(compare.spark_rows(streamed), compare.spark_rows(batch)) is None
+
+
+def test_batches_report_counts_not_rows(spark, scratch):
+    src = f"{scratch}/feed"
+    deliver(src, "b1", pick(1, 2, 3, 4, 5, 6, 7, 8), 1)
+    queries = jobs.sales_ingest(spark, src, f"{scratch}/out", f"{scratch}/ck")
+    run(queries)
+    observed = {}
+    for q in queries:
+        for progress in q.recentProgress:
+            observed.update(progress.get("observedMetrics") or {})
+    assert observed["valid_sales"]["rows"] == 8
+    assert observed["sales_rejects"]["rows"] == 0
+    assert set(observed["valid_sales"].asDict()) == {"rows"}
