@@ -1,4 +1,4 @@
-"""Jobs under test, by name."""
+"""Jobs under test, by name (batch jobs and streaming loads over a folder)."""
 
 from salescope.plans import loads, reports, searches
 
@@ -51,4 +51,17 @@ BATCH_JOBS = {
     "geo_radius_sales_by_country": searches.geo_radius_sales_by_country,
     "autocomplete_suggestions": searches.autocomplete_suggestions,
     "saved_request_hit_counts": searches.saved_request_hit_counts,
+    "customer_spend_load": loads.customer_spend_load,
+    "reward_spend_state": loads.reward_spend_state,
+    "location_index_load": loads.location_index_load,
+    "country_count_load": loads.country_count_load,
+    "customer_table_load": loads.customer_table_load,
+    "transaction_table_load": loads.transaction_table_load,
+    "sales_ingest": loads.sales_ingest,
+    "transaction_index_load": loads.transaction_index_load,
+    "batch_metrics": loads.batch_metrics,
+    "location_rejects": loads.location_rejects,
+    "transaction_rejects": loads.transaction_rejects,
+    "avro_round_trip": loads.avro_round_trip,
+    "reward_outbox_job": loads.reward_outbox_job,
 }
