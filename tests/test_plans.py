@@ -75,3 +75,9 @@ def test_time_search_on_the_index_reads_only_its_days(spark, folder, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in text and "2024-03-23" in text
     plain = docs.where(search.time_range("timestamp", 7, now)).select("seq")
     assert sorted(r[0] for r in hits.collect()) == sorted(r[0] for r in plain.collect())
+
+
+def test_latest_by_seq_needs_one_shuffle(spark, folder):
+    text = plan_text(reports.customer_upsert(spark, folder))
+    physical = text.split("\n\n(")[0]
+    assert physical.count("Exchange") == 1
