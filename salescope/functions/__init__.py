@@ -17,6 +17,7 @@ from salescope.functions.columns import (
     tokens,
     usable_point,
     utc_date,
+    utc_timestamp,
 )
 
 __all__ = [
@@ -36,4 +37,5 @@ __all__ = [
     "tokens",
     "usable_point",
     "utc_date",
+    "utc_timestamp",
 ]

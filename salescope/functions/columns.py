@@ -118,6 +118,14 @@ def days_ago(now: Column | str, days: Column | str | int) -> Column:
     return F.timestamp_seconds(F.floor(secs / F.lit(86400)) * F.lit(86400))
 
 
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal; text without a zone is read as UTC, not session time."""
+    stamp = text.strip()
+    if stamp[-1:].isdigit():
+        stamp += "Z"
+    return F.lit(stamp).cast("timestamp")
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

@@ -22,7 +22,7 @@ def sales_rows(spark: SparkSession, folder: str) -> DataFrame:
 def _now(now) -> Column | None:
     if now is None:
         return None
-    return now if isinstance(now, Column) else F.lit(now).cast("timestamp")
+    return now if isinstance(now, Column) else fn.utc_timestamp(str(now))
 
 
 def read_sales_messages(spark: SparkSession, folder: str) -> DataFrame:

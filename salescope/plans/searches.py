@@ -29,7 +29,7 @@ TERM_FIELDS = ("country", "city", "customer_id", "order_id", "product_id", "cate
 
 
 def _ts(now) -> Column:
-    return now if isinstance(now, Column) else F.to_timestamp(F.lit(now))
+    return now if isinstance(now, Column) else fn.utc_timestamp(now)
 
 
 def document_count(spark: SparkSession, folder: str) -> DataFrame:
