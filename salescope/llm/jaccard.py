@@ -24,14 +24,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salescope.llm.tables import linked_groups
+from salescope.llm.tables import linked_groups, small_side
 from salescope.llm.text_hashes import mix, texts, window_hashes, word_hashes
 from salescope.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BAND = 1.6  # ratio of a band's largest to its smallest set size
 SPARE = 1  # tiles beyond those that may differ, so that a document's few empty tiles needn't be joined
 BITS = 2048
 BLOCK_ROWS, BLOCK_ITEMS = 1000, 2_000_000
@@ -50,7 +52,7 @@ def band_of(size: int, percent: int) -> tuple[int, int]:
 
     Linked sets lie in one band or in two neighbouring ones.
     """
-    ratio = max(1.25, 100 / percent)
+    ratio = max(BAND, 100 / percent)
     number = int(np.log(size) / np.log(ratio))
     return number, int(ratio ** (number + 1))
 
@@ -81,25 +83,44 @@ def tile_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def gram_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` (distinct n-grams), ``set1`` and ``set2`` (hashes of the set) and ``tiles``."""
+def gram_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, ``n`` (distinct n-grams), ``set1`` and ``set2`` (hashes of the set)."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, tiles = [], [], [], []
-            for text in texts(batch.column(1)):
-                grams = np.unique(window_hashes(word_hashes(text), width))
-                n.append(len(grams))
-                one.append(mix(grams, 4).sum(dtype=np.uint64))
-                two.append(mix(grams, 5).sum(dtype=np.uint64))
-                tiles.append(tile_keys(grams, percent).view(np.int64))
-            ends = np.cumsum([0, *map(len, tiles)]).astype(np.int32)
-            values = pa.array(np.concatenate(tiles) if tiles else np.empty(0, np.int64))
-            sums = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (one, two)]
-            columns = [batch.column(0), pa.array(n, pa.int64()), *sums, pa.ListArray.from_arrays(pa.array(ends), values)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "set1", "set2", "tiles"])
-
-    return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, n long, set1 long, set2 long, tiles array<long>")
+            sets = [np.unique(window_hashes(word_hashes(text), width)) for text in texts(batch.column(1))]
+            sums = [np.array([mix(grams, salt).sum(dtype=np.uint64) for grams in sets], np.uint64).view(np.int64) for salt in (4, 5)]
+            columns = [batch.column(0), pa.array([len(g) for g in sets], pa.int64()), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "set1", "set2"])
+
+    return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, n long, set1 long, set2 long")
+
+
+def tile_neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that tie together all documents that share a tile.
+
+    Documents of one batch that share a tile are tied to the smallest id among
+    them before the shuffle.  Only that id travels on with the tile, so a tile
+    that a third of all documents share has one row per batch.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [tile_keys(np.unique(window_hashes(word_hashes(text), width)), percent) for text in texts(batch.column(1))]
+            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), list(map(len, keys)))
+            keys = np.concatenate(keys) if keys else np.empty(0, np.uint64)
+            order = np.lexsort((ids, keys))
+            ids, keys = ids[order], keys[order]
+            first = np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)]
+            least = ids[first][np.cumsum(first) - 1]
+            ties = np.unique(np.stack((least, ids))[:, least != ids], axis=1)
+            own = mix(mix(ties[0].astype(np.uint64), 6) + ties[1].astype(np.uint64), 6)
+            columns = [np.concatenate((keys[first], own)).view(np.int64), np.concatenate((ids[first], ties[0])), np.concatenate((ids[first], ties[1]))]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["tile", "least", "id"])
+
+    tiles = docs.select("doc_id", "text").mapInArrow(each, "tile long, least long, id long")
+    hub = F.min("least").over(W.partitionBy("tile"))
+    return tiles.select(F.col("id").alias("a"), hub.alias("b")).where("a != b").distinct()
 
 
 def linked_in_cell(frame: pd.DataFrame, width: int, percent: int) -> np.ndarray:
@@ -148,21 +169,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     nothing.  Rows with the same id are returned each; rows without an id are
     left out.  Other columns are ignored.
     """
-    sets = cut_lineage(gram_sets(docs.where("doc_id IS NOT NULL"), width, percent), "jaccard")
+    docs = docs.where("doc_id IS NOT NULL")
+    sets = cut_lineage(gram_sets(docs, width), "jaccard")
     same = ["n", "set1", "set2"]
     classes = cut_lineage(sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "jaccard")
 
-    tiled = sets.select(F.col("doc_id").alias("first"), *same, F.explode("tiles").alias("tile")).join(classes, ["first", *same], "left_semi")
-    tiled = tiled.select("first", "tile")
-    shared = tiled.groupBy("tile").agg(F.min("first").alias("least"), F.max("first").alias("greatest")).where("least < greatest")
-    neighbours = tiled.join(shared.select("tile", "least"), "tile").select(F.col("first").alias("a"), F.col("least").alias("b")).distinct()
-    clusters = cut_lineage(linked_groups(neighbours), "jaccard")
-
+    clusters = linked_groups(tile_neighbours(docs, width, percent))
     members = clusters.select("node", "root").union(clusters.select("root", "root").distinct())
-    sized = members.join(classes.select(F.col("first").alias("node"), "n"), "node")
-    blocks = sized.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_ITEMS)).cast("int").alias("blocks")
-    )
+    # Of documents with the same set, the first stands for all.
+    members = cut_lineage(members.join(classes.select(F.col("first").alias("node"), "n"), "node"), "jaccard")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_ITEMS)).cast("int")
+    blocks = members.groupBy("root").agg(blocks.alias("blocks"), F.count("*").alias("sets")).where("sets > 1").select("root", "blocks")
+    dealt = small_side(cut_lineage(members.select("root", "node").join(blocks, "root"), "jaccard"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
@@ -171,9 +189,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             F.when(own == other, 2).when(own < other, 0).otherwise(1).alias("side"),
         ),
     )
-    dealt = members.join(blocks, "root").select("root", "node", F.explode(cells).alias("cell"))
-    text = docs.select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"])
-    cells = dealt.join(text, "node").select("root", "cell.x", "cell.y", F.col("node").alias("id"), "text", "cell.side")
+    found = docs.select(F.col("doc_id").alias("node"), "text").join(dealt, "node").dropDuplicates(["node"])
+    cells = found.select("root", F.col("node").alias("id"), "text", F.explode(cells).alias("cell")).select("root", "cell.x", "cell.y", "id", "text", "cell.side")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(linked_in_cell(frame, width, percent), columns=["a", "b"])
@@ -191,6 +208,8 @@ def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
     Repeated rows of an id stay once; rows without an id are left out.
     """
-    groups = similar_groups(docs, width, percent)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    docs = docs.where("doc_id IS NOT NULL")
+    groups = similar_groups(docs, width, percent).groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
+    groups = cut_lineage(groups.where("doc_id != first OR rows > 1"), "jaccard")
+    repeated = docs.join(small_side(groups.where("doc_id = first").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(small_side(groups.select("doc_id")), "doc_id", "left_anti").unionByName(repeated)
