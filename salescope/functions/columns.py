@@ -7,6 +7,7 @@ work the same in batch and streaming plans.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column
@@ -64,8 +65,11 @@ def is_finite(x: Column | str) -> Column:
 
 
 def money(price: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """A price as an exact decimal; sums of these are reproducible."""
-    return _col(price).cast(f"decimal(18,{scale})")
+    """A price as an exact decimal; sums of these are reproducible.
+
+    Wide enough that its product with a quantity fits into 38 digits.
+    """
+    return _col(price).cast(f"decimal(27,{scale})")
 
 
 def line_amount(price: Column | str, quantity: Column | str, scale: int = MONEY_SCALE) -> Column:
@@ -120,10 +124,8 @@ def days_ago(now: Column | str, days: Column | str | int) -> Column:
 
 def utc_timestamp(text: str) -> Column:
     """A timestamp literal; text without a zone is read as UTC, not session time."""
-    stamp = text.strip()
-    if stamp[-1:].isdigit():
-        stamp += "Z"
-    return F.lit(stamp).cast("timestamp")
+    moment = datetime.fromisoformat(text.strip())
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -155,11 +157,8 @@ def is_tombstone(columns: list[str] | None = None) -> Column:
 
 # Default texts of the reward message.
 REWARD_SENDER = "rewards@example.com"
-REWARD_SUBJECT = "You earned a reward"
-REWARD_BODY = (
-    "Hello,\n\nCongratulations! You just earned a %s%% discount coupon.\n\n"
-    "Coupon Code: %s\n\nThank you for shopping with us.\n"
-)
+REWARD_SUBJECT = "A discount for your next order"
+REWARD_BODY = "Your purchases have earned you %s%% off your next order.\nEnter the code %s at checkout to use it.\n"
 
 
 def reward_message(

@@ -89,7 +89,8 @@ def distinct_customers_by_country(msgs: DataFrame, lg_nominal_entries: int = 14)
     return (
         msgs.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(F.theta_sketch_agg("customer_id", lg_nominal_entries).alias("sketch"))
+        # The sketch skips empty strings, so ids get a prefix.
+        .agg(F.theta_sketch_agg(F.concat(F.lit("id:"), "customer_id"), lg_nominal_entries).alias("sketch"))
         .select(
             "country",
             F.round(F.theta_sketch_estimate("sketch")).cast("long").alias("customers"),

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from salescope import functions as fn
+from salescope.functions.columns import REWARD_BODY, REWARD_SENDER, REWARD_SUBJECT
 from salescope.operators import projections
 from salescope.operators.messages import messages
+from salescope.operators.rewards import COUPON, DISCOUNT, THRESHOLD
 from salescope.plans.reports import sales_rows, upgrade_legacy
 from salescope.schemas import (
     CUSTOMER_COLUMNS,
@@ -51,23 +54,7 @@ def sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
             state_partitions=_state_partitions(spark),
         )
     )
-    return spark.read.schema(SALES_MESSAGE).parquet(f"{out}/sales").select(*MESSAGE_COLUMNS)
-
-
-def sales_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the feed through validation; return the rejects table."""
-    out = run_dir(spark, "sales_ingest")
-    _run(
-        jobs.sales_ingest(
-            spark,
-            folder,
-            out,
-            f"{out}/_checkpoint",
-            FEED,
-            state_partitions=_state_partitions(spark),
-        )
-    )
-    return spark.read.parquet(f"{out}/rejects")
+    return sinks.read_messages(spark, f"{out}/sales", SALES_MESSAGE).select(*MESSAGE_COLUMNS)
 
 
 def customer_table_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +122,7 @@ def location_index_load(spark: SparkSession, folder: str) -> DataFrame:
             state_partitions=_state_partitions(spark),
         )
     )
-    return spark.read.parquet(f"{out}/locations").select("seq", "customer_id", "location", "timestamp")
+    return sinks.read_messages(spark, f"{out}/locations").select("seq", "customer_id", "location", "timestamp")
 
 
 def country_count_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +143,7 @@ def country_count_load(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_keyed_table(spark, f"{out}/country_counts", "country").select("country", "count")
 
 
-def _reward_run(spark: SparkSession, folder: str) -> str:
+def _reward_run(spark: SparkSession, folder: str, **settings) -> str:
     out = run_dir(spark, "reward_job")
     state = read_table(spark, folder, "spend_state")
     _run(
@@ -168,21 +155,26 @@ def _reward_run(spark: SparkSession, folder: str) -> str:
             state,
             file_pattern=FEED,
             state_partitions=_state_partitions(spark),
+            **settings,
         )
     )
     return out
 
 
-def reward_job(spark: SparkSession, folder: str) -> DataFrame:
+def reward_job(
+    spark: SparkSession, folder: str, threshold: float = THRESHOLD, discount: float = DISCOUNT, coupon: str = COUPON, now: str | None = None
+) -> DataFrame:
     """Resume spend from the saved state over the stream and return the rewards of this run."""
-    return jobs.read_rewards(spark, _reward_run(spark, folder))
+    moment = None if now is None else fn.utc_timestamp(now)
+    return jobs.read_rewards(spark, _reward_run(spark, folder, threshold=threshold, discount=discount, coupon=coupon, now=moment))
 
 
-def reward_outbox_job(spark: SparkSession, folder: str) -> DataFrame:
+def reward_outbox_job(
+    spark: SparkSession, folder: str, sender: str = REWARD_SENDER, subject: str = REWARD_SUBJECT, body_template: str = REWARD_BODY
+) -> DataFrame:
     """The outbox messages of the rewards of a streamed reward run."""
-    return jobs.read_outbox(spark, _reward_run(spark, folder)).select(
-        "customer_id", "sender", "recipient", "subject", "body"
-    )
+    out = _reward_run(spark, folder, sender=sender, subject=subject, body_template=body_template)
+    return jobs.read_outbox(spark, out).select("customer_id", "sender", "recipient", "subject", "body")
 
 
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +210,7 @@ def sales_processor(spark: SparkSession, folder: str) -> DataFrame:
     tables = {
         "customers": sinks.read_keyed_table(spark, f"{out}/customers", "customer_id"),
         "transactions": sinks.read_keyed_table(spark, f"{out}/transactions", "order_id"),
-        "transaction_rejects": spark.read.parquet(f"{out}/transactions_rejects"),
+        "transaction_rejects": sinks.read_messages(spark, f"{out}/transactions_rejects"),
         "country_counts": sinks.read_keyed_table(spark, f"{out}/country_counts", "country"),
         "rewards": jobs.read_rewards(spark, f"{out}/rewards"),
         "outbox": jobs.read_outbox(spark, f"{out}/rewards"),
@@ -239,24 +231,25 @@ def write_events(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_dir(spark, "write_events")
     msgs = jobs.sales_stream(spark, folder, FEED)
-    counts = msgs.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("count"))
-    with jobs.partitions_at_start(spark, _state_partitions(spark)):
-        qs = [
-            events.write_events(projections.customer_profiles(msgs), "customer_id", "customer-events",
-                                f"{out}/_checkpoint/customers", path=f"{out}/topics/customer-events"),
-            events.write_events(projections.transactions(msgs), "customer_id", "transactions-events",
-                                f"{out}/_checkpoint/transactions", path=f"{out}/topics/transactions-events"),
-            events.write_events(projections.locations(msgs), "customer_id", "location-events",
-                                f"{out}/_checkpoint/locations", path=f"{out}/topics/location-events"),
-            events.write_events(counts, "country", "customer-count-by-country",
-                                f"{out}/_checkpoint/counts", path=f"{out}/topics/customer-count-by-country",
-                                output_mode="update"),
-        ]
-    _run(qs)
-    rewards_out = _reward_run(spark, folder)
-    rewards = sinks.read_keyed_table(spark, f"{rewards_out}/rewards", "customer_id", keep_order=True)
-    events.as_events(rewards, "customer_id", "rewards-events").write.parquet(f"{out}/topics/rewards-events")
-    return spark.read.parquet(f"{out}/topics/*").select("topic", "key", "value", "seq")
+    counted = run_dir(spark, "country_count_load")
+    none = spark.createDataFrame([], "country string, count long")
+    _run(jobs.country_count_load(spark, folder, counted, f"{counted}/_checkpoint", none, FEED, state_partitions=_state_partitions(spark)))
+    rewarded = _reward_run(spark, folder)
+
+    def changes(table: str, schema: str) -> DataFrame:
+        return spark.readStream.schema(schema).parquet(f"{table}/changes")
+
+    rewards = "seq long, customer_id string, total_spent double, email string, discount_percentage double, coupon_code string, timestamp long"
+    streams = {
+        "customer-events": ("customer_id", projections.customer_profiles(msgs)),
+        "transactions-events": ("customer_id", projections.transactions(msgs)),
+        "location-events": ("customer_id", projections.locations(msgs)),
+        "customer-count-by-country": ("country", changes(counted, "country string, count long, seq long")),
+        "rewards-events": ("customer_id", changes(f"{rewarded}/rewards", rewards)),
+    }
+    _run([events.write_events(df, key, topic, f"{out}/_checkpoint/{topic}", path=f"{out}/topics/{topic}") for topic, (key, df) in streams.items()])
+    published = spark.read.parquet(*(f"{out}/topics/{topic}" for topic in streams))
+    return published.select("topic", "key", "value", "seq").distinct()
 
 
 def avro_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,7 +314,7 @@ def location_rejects(spark: SparkSession, folder: str) -> DataFrame:
             state_partitions=_state_partitions(spark),
         )
     )
-    return spark.read.parquet(f"{out}/rejects").select("seq", "reason")
+    return sinks.read_messages(spark, f"{out}/rejects").select("seq", "reason")
 
 
 def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +332,7 @@ def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
             state_partitions=_state_partitions(spark),
         )
     )
-    return spark.read.parquet(f"{out}/transactions_rejects").select("seq", "reason", "card_masked")
+    return sinks.read_messages(spark, f"{out}/transactions_rejects").select("seq", "reason", "card_masked")
 
 
 def reward_spend_state(spark: SparkSession, folder: str) -> DataFrame:

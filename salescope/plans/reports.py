@@ -169,7 +169,7 @@ def resumed_rewards(
 
 def reward_outbox(spark: SparkSession, folder: str, now=None, **message) -> DataFrame:
     """Outgoing reward mails for all rewards of the feed, skipping unusable recipients."""
-    return rw.reward_outbox(rewards(spark, folder, now=now), **message)
+    return rw.reward_outbox(rewards(spark, folder, now=now), **message).drop("seq")
 
 
 def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:

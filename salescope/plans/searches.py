@@ -322,7 +322,8 @@ def _bm25_parts(spark: SparkSession, docs: DataFrame, name_tokens: Column, texts
 def _top_per_request(pairs: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """The ``size`` best ``(request_id, seq, score)`` pairs of each request.
 
-    Two levels: first per (request, salt bucket), then per request over at
+    The largest size is a literal, so that Spark ranks and cuts before the
+    shuffle.  Two levels: first per (request, salt bucket), then per request over at
     most ``size`` rows of each bucket, so no task ranks a whole request.
     """
     size_of = F.create_map(*[x for rid, n in sizes.items() for x in (F.lit(rid), F.lit(n))])
@@ -330,7 +331,7 @@ def _top_per_request(pairs: DataFrame, sizes: dict[int, int]) -> DataFrame:
     salted = pairs.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(TOP_K_SALT)))
     first = salted.withColumn(
         "_r", F.row_number().over(Window.partitionBy("request_id", "_salt").orderBy(*order))
-    ).where(F.col("_r") <= size_of[F.col("request_id")])
+    ).where((F.col("_r") <= max(sizes.values(), default=0)) & (F.col("_r") <= size_of[F.col("request_id")]))
     ranked = first.withColumn(
         "rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)).cast("long")
     )

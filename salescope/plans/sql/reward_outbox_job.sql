@@ -20,13 +20,8 @@ firsts AS (
   SELECT customer_id, arg_min(kept, seq) AS email FROM run WHERE tot >= 5000 AND NOT rewarded GROUP BY customer_id
 )
 SELECT customer_id, 'rewards@example.com' AS sender, email AS recipient,
-  'You earned a reward' AS subject,
-  'Hello,
-
-Congratulations! You just earned a 10% discount coupon.
-
-Coupon Code: CONGRATS10
-
-Thank you for shopping with us.
+  'A discount for your next order' AS subject,
+  'Your purchases have earned you 10% off your next order.
+Enter the code CONGRATS10 at checkout to use it.
 ' AS body
 FROM firsts WHERE regexp_matches(email, '[^\x00-\x20]')

@@ -1,50 +1,36 @@
 """Streaming jobs of the sales topology.
 
-Every job reads the sales feed as a stream under the declared schema, drops
-redelivered copies, and writes through a checkpointed query, so it resumes
-after a stop without loss or repeats.  Jobs return the started queries; a
-caller waits on them (``availableNow`` triggers end once the input present
-at start is consumed).
-
-Redelivery guard: ``seq`` is the log position, so it serves as the arrival
-time of a watermark with no delay.  A copy inside one micro-batch is removed
-by ``dropDuplicatesWithinWatermark``; a copy of an earlier micro-batch lies
-behind the watermark and is dropped as late.  The state holds only the
-current micro-batch's positions, whatever the length of the log.  This
-relies on the feed delivering new messages in ``seq`` order across
-micro-batches, as a log does.
+Every job reads the sales feed as a stream under the declared schema and
+writes through a checkpointed query, so it resumes after a stop without loss or
+repeats.  Jobs return the started queries; a caller waits on them
+(``availableNow`` triggers end once the input present at start is consumed).
+
+Messages may arrive in any order and more than once.  None is dropped for being
+late.  Tables of messages and tables that keep the latest message of a key hold
+copies harmlessly and are read without them; jobs that add up messages look up
+in a log which ones they have counted (see ``sinks``).
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope import functions as fn
-from salescope.operators import projections
-from salescope.operators.aggregates import spendable
+from salescope.operators import projections, running
+from salescope.operators.aggregates import latest_non_null, spendable
 from salescope.operators.quality import point_reject_reason, reject_reason
-from salescope.operators.rewards import COUPON, DISCOUNT, THRESHOLD, reward_outbox
+from salescope.operators.rewards import COUPON, DISCOUNT, THRESHOLD, reward_outbox, rewards
 from salescope.operators.upserts import latest_per_key
 from salescope.schemas import REWARD_COLUMNS
 from salescope.sources import read_sales
 from salescope.streaming import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def drop_redelivered(rows: DataFrame) -> DataFrame:
-    """Drop copies of already-seen messages from a sales stream."""
-    return (
-        rows.withColumn("_arrival", F.timestamp_micros("seq"))
-        .withWatermark("_arrival", "0 seconds")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_arrival")
-    )
 
 
 def observe_stream(df: DataFrame, name: str, **counts: Column) -> DataFrame:
@@ -62,9 +48,8 @@ def observe_stream(df: DataFrame, name: str, **counts: Column) -> DataFrame:
 def sales_stream(
     spark: SparkSession, source: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Distinct sales messages of the feed, as a stream."""
-    rows = read_sales(spark, source, True, file_pattern, max_files_per_trigger)
-    return drop_redelivered(rows)
+    """The sales feed as a stream; a message delivered again appears again."""
+    return read_sales(spark, source, True, file_pattern, max_files_per_trigger)
 
 
 @contextmanager
@@ -165,10 +150,10 @@ def sales_table_load(
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Append every distinct message of the feed, unchanged, to ``<target>/messages``.
+    """Append the messages of the feed, unchanged, to ``<target>/messages``.
 
     The streaming form of reading the feed: whatever the split into
-    micro-batches, the table ends up with one row per message.
+    micro-batches, ``sinks.read_messages`` gives one row per message.
     """
     msgs = observe_stream(sales_stream(spark, source, file_pattern, max_files_per_trigger), "messages")
     return [_file_sink(msgs, f"{target}/messages", f"{checkpoint}/messages", trigger, partitions=state_partitions)]
@@ -208,7 +193,7 @@ def read_transaction_documents(spark: SparkSession, path: str, keep_day: bool =
     ``keep_day`` keeps the ``day`` partition column, for searches that
     should read only the days they cover (see ``search.time_range``).
     """
-    docs = spark.read.parquet(path)
+    docs = spark.read.parquet(path).dropDuplicates(["seq", "day"])
     loc = F.when(
         F.col("`location.lat`").isNotNull(),
         F.struct(F.col("`location.lat`").alias("lat"), F.col("`location.lon`").alias("lon")),
@@ -308,50 +293,37 @@ def country_count_load(
 ) -> list[StreamingQuery]:
     """Resume running counts per country and upsert them into ``table``.
 
-    The stream keeps a running count per country since the job first
-    started (update mode, one changed row per country and micro-batch); the
-    sink adds the count the table held at that start and appends the new
-    totals, which replace the old ones.
+    Each micro-batch adds its new messages to the counts that the table held
+    before it and appends the new totals, which replace the old ones.
     """
     sinks.create_keyed_table(existing.select("country", "count"), table)
-    counts = (
-        sales_stream(spark, source, file_pattern, max_files_per_trigger)
-        .where(F.col("country").isNotNull())
-        .groupBy("country")
-        .agg(F.count(F.lit(1)).alias("running"))
-    )
+    rows = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(F.col("country").isNotNull()).select("seq", "country")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        prior = spark.read.parquet(f"{table}/base").select("country", F.col("count").alias("prior"))
-        changes = batch.join(prior, "country", "left").select(
-            "country",
-            (F.col("running") + F.coalesce("prior", F.lit(0))).cast("long").alias("count"),
-            F.lit(epoch_id).cast("long").alias("seq"),
+        new = sinks.uncounted(batch, f"{table}/counted", epoch_id).persist()
+        prior = sinks.read_keyed_table(spark, table, "country", before=epoch_id).withColumnRenamed("count", "prior")
+        added = new.groupBy("country").agg(F.count(F.lit(1)).alias("added"))
+        changes = added.join(prior, "country", "left").select(
+            "country", (F.col("added") + F.coalesce("prior", F.lit(0))).cast("long").alias("count"), F.lit(epoch_id).cast("long").alias("seq")
         )
         sinks.append_changes(changes, table)
+        sinks.mark_counted(new, f"{table}/counted", epoch_id)
+        new.unpersist()
 
-    return [_batch_sink(counts, apply, checkpoint, trigger, mode="update", partitions=state_partitions)]
+    return [_batch_sink(rows, apply, checkpoint, trigger, partitions=state_partitions)]
 
 
-def customer_spend_updates(msgs: DataFrame) -> DataFrame:
-    """Running spend and kept email per customer, as a streaming aggregate.
+def _spend_rows(spark: SparkSession, source: str, file_pattern: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    """What spend is added up from, as a stream."""
+    rows = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(spendable())
+    return rows.select("seq", "customer_id", "price", "quantity", "email")
 
-    Run in ``update`` mode: after each micro-batch one row per customer whose
-    spend changed, with the all-time total (exact decimal, as a double) and
-    the latest non-null email (``''`` if none yet).  ``msgs`` is a
-    de-duplicated sales stream.
-    """
-    from salescope.operators.aggregates import latest_non_null
 
-    return (
-        msgs.where(spendable())
-        .groupBy("customer_id")
-        .agg(
-            F.sum(fn.line_amount("price", "quantity")).cast("double").alias("total_spend"),
-            F.coalesce(latest_non_null("email"), F.lit("")).alias("email"),
-            F.max("seq").alias("seq"),
-        )
-    )
+def _with_current_email(new: DataFrame, state: DataFrame) -> DataFrame:
+    """``new`` without emails older than the one that the state keeps."""
+    known = state.where("email_seq IS NOT NULL").select("customer_id", "email_seq")
+    newer = F.col("email_seq").isNull() | (F.col("seq") > F.col("email_seq"))
+    return new.join(known, "customer_id", "left").withColumn("email", F.when(newer, F.col("email"))).drop("email_seq")
 
 
 def customer_spend_load(
@@ -359,32 +331,38 @@ def customer_spend_load(
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Upsert the running spend per customer into a keyed table."""
-    empty = spark.createDataFrame([], "customer_id string, total_spend double, email string")
+    """Upsert the running spend per customer, with the latest non-null email, into a keyed table."""
+    empty = spark.createDataFrame([], "customer_id string, total_spend double, email string, email_seq long")
     sinks.create_keyed_table(empty, table)
-    updates = customer_spend_updates(sales_stream(spark, source, file_pattern, max_files_per_trigger))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        sinks.append_changes(batch.select("customer_id", "total_spend", "email", "seq"), table)
+        new = sinks.uncounted(batch, f"{table}/counted", epoch_id).persist()
+        prior = sinks.read_keyed_table(spark, table, "customer_id", before=epoch_id)
+        added = _with_current_email(new, prior).groupBy("customer_id").agg(
+            F.sum(fn.line_amount("price", "quantity")).alias("added"), latest_non_null("email").alias("new_email"),
+            F.max(F.when(F.col("email").isNotNull(), F.col("seq"))).alias("new_email_seq"),
+        )
+        total = F.col("added") + F.coalesce(fn.money("total_spend"), F.lit(0))
+        changes = added.join(prior, "customer_id", "left").select(
+            "customer_id", total.cast("double").alias("total_spend"), F.coalesce("new_email", "email", F.lit("")).alias("email"),
+            F.coalesce("new_email_seq", "email_seq").alias("email_seq"), F.lit(epoch_id).cast("long").alias("seq"),
+        )
+        sinks.append_changes(changes, table)
+        sinks.mark_counted(new, f"{table}/counted", epoch_id)
+        new.unpersist()
 
-    return [_batch_sink(updates, apply, checkpoint, trigger, mode="update", partitions=state_partitions)]
+    return [_batch_sink(_spend_rows(spark, source, file_pattern, max_files_per_trigger), apply, checkpoint, trigger, partitions=state_partitions)]
 
 
 # ---------------------------------------------------------------------------
 # Rewards
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB:
-        spark.conf.set(key, ROCKSDB)
-
-
 def reward_job(
     spark: SparkSession, source: str, target: str, checkpoint: str, state: DataFrame | None = None,
     threshold: float = THRESHOLD, discount: float = DISCOUNT, coupon: str = COUPON,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, now: Column | None = None,
     **message: str,
 ) -> list[StreamingQuery]:
     """Resume customer spend and issue one coupon per customer, ever.
@@ -392,57 +370,50 @@ def reward_job(
     Writes three keyed tables below ``target``: ``spend_state`` (customer,
     email, total, rewarded), ``rewards`` and ``outbox`` (one message per
     reward with a usable recipient; nothing is sent).  ``state`` is the
-    saved reward state to resume from.
-    """
-    from salescope.streaming.state import OUTPUT_SCHEMA, RewardProcessor
+    saved reward state to resume from.  All rewards of a run carry the time
+    ``now``, by default that of its start.
 
-    _use_rocksdb(spark)
-    state_cols = ["customer_id", "email", "total_spend", "rewarded"]
+    Each micro-batch continues the running spend from the state before it, with
+    the batch operators, so no task holds all messages of one customer.
+    """
+    if now is None:
+        now = F.lit(datetime.now(timezone.utc))
     if state is None:
         state = spark.createDataFrame([], "customer_id string, email string, total_spend double, rewarded boolean")
-    sinks.create_keyed_table(state.select(*state_cols), f"{target}/spend_state")
+    base = state.select("customer_id", "email", "total_spend", "rewarded", F.lit(None).cast("long").alias("email_seq"))
+    sinks.create_keyed_table(base, f"{target}/spend_state")
     empty_rewards = spark.createDataFrame(
         [], "customer_id string, total_spent double, email string, discount_percentage double, coupon_code string, timestamp long"
     )
     sinks.create_keyed_table(empty_rewards, f"{target}/rewards")
     sinks.create_keyed_table(reward_outbox(empty_rewards, **message), f"{target}/outbox")
-
-    cents = (fn.line_amount("price", "quantity") * F.lit(100)).cast("long")
-    msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(spendable())
-    msgs = msgs.select("seq", "customer_id", cents.alias("amount_cents"), "email")
-    initial = state.select(
-        "customer_id",
-        (F.col("total_spend").cast("decimal(18,2)") * F.lit(100)).cast("long").alias("total_cents"),
-        "email",
-        "rewarded",
-    ).groupBy("customer_id")
-    out = msgs.groupBy("customer_id").transformWithState(
-        RewardProcessor(int(round(threshold * 100))), OUTPUT_SCHEMA, "Append", "None", initialState=initial
-    )
-    money = (F.col("total_cents") / F.lit(100)).cast("double")
+    log = f"{target}/spend_state/counted"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        # Three writes read the micro-batch; compute it once.
-        batch = batch.persist()
-        snapshot = batch.where(~F.col("reward")).select(
-            "customer_id", "email", money.alias("total_spend"), "rewarded", "seq"
+        new = sinks.uncounted(batch, log, epoch_id).persist()
+        prior = sinks.read_keyed_table(spark, f"{target}/spend_state", "customer_id", before=epoch_id)
+        current = _with_current_email(new, prior)
+        touched = prior.join(new.select("customer_id").distinct(), "customer_id", "left_semi").persist()
+        updates = running.customer_spend_updates(current, initial=touched).persist()
+        issued = rewards(updates, threshold, discount, coupon, now, touched.where("rewarded"))
+        sinks.append_changes(issued, f"{target}/rewards")
+        sinks.append_changes(reward_outbox(issued, **message), f"{target}/outbox")
+        finals = updates.groupBy("customer_id").agg(
+            F.max_by("total_spend", "seq").alias("total_spend"), F.max_by("email", "seq").alias("email"),
+            (F.max("total_spend") >= threshold).alias("crossed"),
         )
-        sinks.append_changes(snapshot, f"{target}/spend_state")
-        rewards = batch.where(F.col("reward")).select(
-            "customer_id",
-            money.alias("total_spent"),
-            "email",
-            F.lit(float(discount)).alias("discount_percentage"),
-            F.lit(coupon).alias("coupon_code"),
-            F.unix_millis(F.current_timestamp()).alias("timestamp"),
-            "seq",
+        emails = current.where("email IS NOT NULL").groupBy("customer_id").agg(F.max("seq").alias("new_email_seq"))
+        before = touched.select("customer_id", "rewarded", "email_seq")
+        snapshot = finals.join(before, "customer_id", "left").join(emails, "customer_id", "left").select(
+            "customer_id", "email", "total_spend", (F.col("crossed") | F.coalesce("rewarded", F.lit(False))).alias("rewarded"),
+            F.coalesce("new_email_seq", "email_seq").alias("email_seq"), F.lit(epoch_id).cast("long").alias("seq"),
         )
-        sinks.append_changes(rewards, f"{target}/rewards")
-        outbox = reward_outbox(rewards, **message).join(rewards.select("customer_id", "seq"), "customer_id")
-        sinks.append_changes(outbox, f"{target}/outbox")
-        batch.unpersist()
+        sinks.append_changes(snapshot, f"{target}/spend_state")
+        sinks.mark_counted(new, log, epoch_id)
+        for frame in (new, touched, updates):
+            frame.unpersist()
 
-    return [_batch_sink(out, apply, checkpoint, trigger, partitions=state_partitions)]
+    return [_batch_sink(_spend_rows(spark, source, file_pattern, max_files_per_trigger), apply, checkpoint, trigger, partitions=state_partitions)]
 
 
 def read_rewards(spark: SparkSession, target: str) -> DataFrame:
@@ -477,18 +448,21 @@ def batch_metrics(
     sinks.create_keyed_table(empty, table)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        new = sinks.uncounted(batch, f"{table}/counted", epoch_id).persist()
         located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-        m = batch.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_distinct("seq").alias("messages"),
-            F.count_distinct(F.when(F.col("country").isNotNull(), F.col("seq"))).alias("with_country"),
-            F.count_distinct(F.when(located, F.col("seq"))).alias("with_location"),
+        read = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_read"))
+        passed = new.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count("country").alias("with_country"),
+            F.count_if(located).alias("with_location"),
         )
-        sinks.append_changes(
-            m.select("batch_id", F.lit(epoch_id).cast("long").alias("epoch"), "rows_read", "messages",
-                     "with_country", "with_location", F.lit(epoch_id).cast("long").alias("seq")),
-            table,
+        epoch = F.lit(epoch_id).cast("long")
+        counts = read.join(passed, "batch_id", "left").fillna(0).select(
+            "batch_id", epoch.alias("epoch"), "rows_read", "messages", "with_country", "with_location", epoch.alias("seq")
         )
+        sinks.append_changes(counts, table)
+        sinks.mark_counted(new, f"{table}/counted", epoch_id)
+        new.unpersist()
 
     return [
         _batch_sink(
@@ -506,9 +480,9 @@ def read_batch_metrics(spark: SparkSession, table: str) -> DataFrame:
     per_epoch = sinks.read_keyed_table(spark, table, ["batch_id", "epoch"])
     return per_epoch.groupBy("batch_id").agg(
         F.sum("rows_read").cast("long").alias("rows_read"),
-        F.max("messages").cast("long").alias("messages"),
-        F.max("with_country").cast("long").alias("with_country"),
-        F.max("with_location").cast("long").alias("with_location"),
+        F.sum("messages").cast("long").alias("messages"),
+        F.sum("with_country").cast("long").alias("with_country"),
+        F.sum("with_location").cast("long").alias("with_location"),
     )
 
 

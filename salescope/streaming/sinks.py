@@ -1,22 +1,31 @@
-"""Tables written by the jobs: append-only tables and keyed (upserted) tables.
+"""Tables written by the jobs: message tables and keyed (upserted) tables.
 
-Append-only tables come straight from a stream through Spark's file sink,
-whose commit log makes every micro-batch land exactly once.
+A message table comes straight from a stream through Spark's file sink, whose
+commit log makes every micro-batch land exactly once.  The feed itself may
+deliver a message again, any time later; :func:`read_messages` returns each
+``seq`` once.
 
 A keyed table is a folder with a ``base`` snapshot (the table as it was when
 the job first started) and a ``changes`` folder of appended change rows,
-each carrying the ``seq`` of the message it came from.  Reading the table
-takes, per key, the change with the highest ``seq`` or else the base row.  A
-retried micro-batch or a redelivered message appends rows identical to ones
-already there, which changes nothing, so no file is ever rewritten or
-removed.  New nullable columns may appear in later changes; reading adds
-them to the table (additive schema evolution, nothing dropped or retyped).
+each carrying the ``seq`` of the message or the number of the micro-batch that
+it came from.  Reading the table takes, per key, the change with the highest
+``seq`` or else the base row.  A retried micro-batch or a redelivered message
+appends rows identical to ones already there, which changes nothing, so no
+file is ever rewritten or removed.  New nullable columns may appear in later
+changes; reading adds them to the table (additive schema evolution, nothing
+dropped or retyped).
+
+Jobs that add up messages keep a log of the ``seq`` values that they have
+counted, in ranges, so that a micro-batch is compared only with the ranges that
+it touches, however late its messages are.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +35,8 @@ from salescope.operators.upserts import evolve_table, latest_per_key
 ORDER = "seq"
 # Order value of base rows: below every log position.
 BASE_ORDER = -(2**63)
+# Log positions per part of the log of counted messages.
+LOG_RANGE = 10_000_000
 
 
 def _read_if_present(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
@@ -38,8 +49,22 @@ def _read_if_present(spark: SparkSession, path: str, merge_schema: bool = False)
 
 
 def create_keyed_table(base: DataFrame, path: str) -> None:
-    """Write the base snapshot of a keyed table unless it already exists."""
-    base.write.mode("ignore").parquet(f"{path}/base")
+    """Write the base snapshot of a keyed table unless it already exists.
+
+    Each attempt writes a folder of its own and names it in ``bases`` when it
+    is complete, so an attempt that was stopped halfway is never read.
+    """
+    spark = base.sparkSession
+    if _read_if_present(spark, f"{path}/bases") is None:
+        name = f"base/{uuid.uuid4().hex}"
+        base.write.parquet(f"{path}/{name}")
+        spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(f"{path}/bases")
+
+
+def read_base(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed table as it was when the job first started."""
+    name = spark.read.schema("name string").parquet(f"{path}/bases").agg(F.min("name")).first()[0]
+    return spark.read.parquet(f"{path}/{name}")
 
 
 def append_changes(changes: DataFrame, path: str) -> None:
@@ -48,23 +73,58 @@ def append_changes(changes: DataFrame, path: str) -> None:
 
 
 def read_keyed_table(
-    spark: SparkSession, path: str, key: str | list[str], keep_order: bool = False
+    spark: SparkSession, path: str, key: str | list[str], keep_order: bool = False, before: int | None = None
 ) -> DataFrame:
     """The current rows of a keyed table.
 
     The ``seq`` of each row's latest change is dropped unless ``keep_order``
-    (base rows then carry the lowest ``seq``).
+    (base rows then carry the lowest ``seq``).  ``before`` leaves out changes
+    from that ``seq`` on.
     """
-    base = spark.read.parquet(f"{path}/base")
+    base = read_base(spark, path)
     changes = _read_if_present(spark, f"{path}/changes", merge_schema=True)
     if changes is None:
-        return base
+        return base.withColumn(ORDER, F.lit(BASE_ORDER).cast("long")) if keep_order else base
+    if before is not None:
+        changes = changes.where(F.col(ORDER) < before)
     tagged = base.withColumn(ORDER, F.lit(BASE_ORDER).cast("long"))
     merged = latest_per_key(evolve_table(tagged, changes), key, ORDER)
     extra = [c for c in merged.columns if c not in base.columns and c != ORDER]
     return merged.select(*base.columns, *extra, *([ORDER] if keep_order else []))
 
 
+def read_messages(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A message table with every ``seq`` once."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).dropDuplicates([ORDER])
+
+
+def uncounted(batch: DataFrame, log: str, epoch_id: int) -> DataFrame:
+    """Messages of a micro-batch that no earlier one has counted, each once.
+
+    A retried micro-batch gets the same answer as at first, since only the
+    entries of earlier ones are looked at.
+    """
+    messages = batch.dropDuplicates([ORDER])
+    counted = _read_if_present(batch.sparkSession, log)
+    if counted is None:
+        return messages
+    # One value per LOG_RANGE log positions of the micro-batch.
+    touched = [r[0] for r in batch.select(_log_range()).distinct().collect()]
+    earlier = counted.where(F.col("part").isin(touched) & (F.col("epoch") < epoch_id))
+    return messages.join(earlier.select(ORDER), ORDER, "left_anti")
+
+
+def mark_counted(messages: DataFrame, log: str, epoch_id: int) -> None:
+    """Log the messages of a micro-batch once its results are written."""
+    entries = messages.select(ORDER, F.lit(epoch_id).cast("long").alias("epoch"), _log_range())
+    entries.repartition("part").write.mode("append").partitionBy("part").parquet(log)
+
+
+def _log_range() -> Column:
+    return F.floor(F.col(ORDER) / F.lit(LOG_RANGE)).cast("long").alias("part")
+
+
 def append_evolving(batch: DataFrame, path: str) -> StructType:
     """Append ``batch`` to the Parquet table at ``path``, widening its schema.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from edge_rows import EDGE_NOW, write_edge_folder
@@ -128,3 +130,15 @@ def test_split_rejects_law(spark, data_dir):
     every = reports.read_sales_messages(spark, folder).select("seq")
     assert rejects.count() + valid.count() == every.count()
     assert rejects.union(valid).distinct().count() == every.count()
+
+
+def test_small_values_that_were_once_wrong(spark):
+    from salescope import functions as fn
+    from salescope.operators.aggregates import distinct_customers_by_country
+
+    one = spark.range(1)
+    shown = [fn.utc_timestamp(t) for t in ("2024-03-30 12:00:00+03:00", "2024-03-30", "2024-03-30 09:00:00")]
+    assert [r for r in one.select(*(F.unix_seconds(c) for c in shown)).first()] == [1711789200, 1711756800, 1711789200]
+    assert one.select(fn.line_amount(F.lit(1e17), F.lit(3)).cast("double")).first()[0] == 3e17
+    buyers = spark.createDataFrame([("", "Kenya"), ("a", "Kenya")], "customer_id string, country string")
+    assert distinct_customers_by_country(buyers).first()["customers"] == 2

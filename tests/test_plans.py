@@ -81,3 +81,11 @@ def test_latest_by_seq_needs_one_shuffle(spark, folder):
     text = plan_text(reports.customer_upsert(spark, folder))
     physical = text.split("\n\n(")[0]
     assert physical.count("Exchange") == 1
+
+
+def test_saved_requests_cut_hits_before_the_shuffle(spark):
+    from salescope.plans.searches import _top_per_request
+
+    pairs = spark.range(10_000).selectExpr("id % 3 AS request_id", "id AS seq", "1.0D AS score")
+    plan = _top_per_request(pairs, {0: 5, 1: 10, 2: 0})._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange hashpartitioning")

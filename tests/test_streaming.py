@@ -153,8 +153,8 @@ def test_feed_streamed_batch_by_batch_ingests_each_message_once(spark, scratch,
         os.utime(path, (1_700_000_000 + order * 10, 1_700_000_000 + order * 10))
     out = f"{scratch}/out"
     run(jobs.sales_ingest(spark, src, out, f"{scratch}/ck", max_files_per_trigger=1))
-    valid = spark.read.parquet(f"{out}/sales")
-    rejects = spark.read.parquet(f"{out}/rejects")
+    valid = sinks.read_messages(spark, f"{out}/sales")
+    rejects = sinks.read_messages(spark, f"{out}/rejects")
     every = len(set(feed.column("seq").to_pylist()))
     assert valid.count() + rejects.count() == every
     assert valid.select("seq").union(rejects.select("seq")).distinct().count() == every
@@ -244,7 +244,7 @@ def test_feed_reads_the_same_as_a_stream_and_as_a_table(spark, scratch, data_dir
         pq.write_table(feed.filter(pc.equal(feed.column("batch_id"), batch_id)), path)
         os.utime(path, (1_700_000_000 + order * 10, 1_700_000_000 + order * 10))
     run(jobs.sales_table_load(spark, src, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1, state_partitions=4))
-    streamed = spark.read.parquet(f"{scratch}/out/messages")
+    streamed = sinks.read_messages(spark, f"{scratch}/out/messages")
     batch = reports.read_sales_messages(spark, folder)
     assert streamed.columns == batch.columns
     assert compare.diff(compare.spark_rows(streamed), compare.spark_rows(batch)) is None
@@ -262,3 +262,46 @@ def test_batches_report_counts_not_rows(spark, scratch):
     assert observed["valid_sales"]["rows"] == 8
     assert observed["sales_rejects"]["rows"] == 0
     assert set(observed["valid_sales"].asDict()) == {"rows"}
+
+
+def test_late_and_repeated_messages_count_once(spark, scratch):
+    """The oldest messages arrive last, far behind the others, and one file arrives twice."""
+    far = {k: (k * 1_000_000, *r[1:]) for k, r in ROWS.items()}
+    src = f"{scratch}/feed"
+    for order, seqs in enumerate([(7, 8), (5, 6), (3, 4), (5, 6), (1, 2)]):
+        deliver(src, f"b{order}", [far[k] for k in seqs], order)
+    run(jobs.sales_ingest(spark, src, f"{scratch}/ingest", f"{scratch}/ck1", max_files_per_trigger=1))
+    assert sinks.read_messages(spark, f"{scratch}/ingest/sales").count() == 8
+    empty = spark.createDataFrame([], "country string, count long")
+    run(jobs.country_count_load(spark, src, f"{scratch}/counts", f"{scratch}/ck2", empty, max_files_per_trigger=1))
+    counts = {r["country"]: r["count"] for r in sinks.read_keyed_table(spark, f"{scratch}/counts", "country").collect()}
+    assert counts == {"Kenya": 3, "Uganda": 2, "kenya": 1, "": 1}
+    run(jobs.reward_job(spark, src, f"{scratch}/rewards", f"{scratch}/ck3", max_files_per_trigger=1))
+    assert sorted(r["customer_id"] for r in jobs.read_rewards(spark, f"{scratch}/rewards").collect()) == ["c1", "c3"]
+    state = {r["customer_id"]: (r["total_spend"], r["email"]) for r in jobs.read_spend_state(spark, f"{scratch}/rewards").collect()}
+    assert state["c1"] == (5100.0, "a@example.com") and state["c4"] == (1100.01, "")
+
+
+def test_one_batch_in_two_files_is_measured_whole(spark, scratch):
+    src = f"{scratch}/feed"
+    deliver(src, "b1", pick(1, 2, 3), 1)
+    deliver(src, "b2", pick(4, 5, 6, 7, 8), 2)
+    run(jobs.batch_metrics(spark, src, f"{scratch}/metrics", f"{scratch}/ck", max_files_per_trigger=1))
+    assert [(r["rows_read"], r["messages"]) for r in jobs.read_batch_metrics(spark, f"{scratch}/metrics").collect()] == [(8, 8)]
+
+
+def test_an_unfinished_base_is_written_again(spark, scratch):
+    table, rows = f"{scratch}/table", spark.createDataFrame([("a", 1)], "k string, v long")
+    os.makedirs(f"{table}/base/stopped/_temporary")
+    sinks.create_keyed_table(rows, table)
+    sinks.create_keyed_table(rows.limit(0), table)
+    assert [tuple(r) for r in sinks.read_keyed_table(spark, table, "k").collect()] == [("a", 1)]
+
+
+def test_retried_micro_batch_changes_nothing(spark, scratch):
+    log, batch = f"{scratch}/log", spark.createDataFrame([(1,), (2,), (2,)], "seq long")
+    for _ in range(2):
+        new = sinks.uncounted(batch, log, 0)
+        assert sorted(r["seq"] for r in new.collect()) == [1, 2]
+        sinks.mark_counted(new, log, 0)
+    assert sinks.uncounted(batch, log, 1).count() == 0
