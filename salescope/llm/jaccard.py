@@ -27,14 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from salescope.llm.shared import share, shared
 from salescope.llm.tables import linked_groups, small_side
 from salescope.llm.text_hashes import mix, texts, window_hashes, word_hashes
 from salescope.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BAND = 1.6  # ratio of a band's largest to its smallest set size
-SPARE = 1  # tiles beyond those that may differ, so that a document's few empty tiles needn't be joined
+BAND = 1.25  # ratio of a band's largest to its smallest set size
+SPARE = 0.25  # tiles beyond those that may differ, as a share of these
+COMMON_DOCS, SAMPLE = 3, 5000  # n-grams in so many of so many sampled documents don't count for tiles
+COMMON_BITS = 24
 BITS = 2048
 BLOCK_ROWS, BLOCK_ITEMS = 1000, 2_000_000
 
@@ -57,15 +60,19 @@ def band_of(size: int, percent: int) -> tuple[int, int]:
     return number, int(ratio ** (number + 1))
 
 
-def tile_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+def tile_keys(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Keys of the tiles of a sorted set of n-gram hashes.
 
     A document is tiled for its own band, and for the next one if it may be
-    linked to the smallest sets there.
+    linked to the smallest sets there.  ``common`` says by the first bits of a
+    hash which n-grams to leave out.  Two sets differ no more without them, so
+    no link is lost whatever they are, and passages that many unrelated
+    documents share don't tie these together.
     """
     size = len(grams)
     if size == 0:
         return np.empty(0, np.uint64)
+    grams = grams[~common[(grams >> np.uint64(64 - COMMON_BITS)).astype(np.int64)]]
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams, 2))))
     number, largest = band_of(size, percent)
     bands = [(number, largest)]
@@ -73,16 +80,41 @@ def tile_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         bands.append(band_of(largest + 1, percent))
     keys = []
     for number, largest in bands:
-        tiles = most_apart(2 * largest, percent) + 1
-        tiles += SPARE * (tiles > 1)
+        apart = most_apart(2 * largest, percent)
+        spare = int(np.ceil(SPARE * (apart + 1))) + 2
+        tiles = apart + 1 + spare
         edges = np.searchsorted(grams >> np.uint64(32), (np.arange(tiles + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(tiles))
         content = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(np.arange(tiles, dtype=np.uint64), number + 3), 1)
         empty = edges[1:] == edges[:-1]
-        # Linked documents agree in more than SPARE tiles: if no more are empty, one of these has content.
-        keys.append(content if tiles > 1 and np.count_nonzero(empty) > SPARE else content[~empty])
+        # Linked documents agree in more than ``spare`` tiles: if no more are empty, one of these has content.
+        keys.append(content if np.count_nonzero(empty) > spare else content[~empty])
     return np.concatenate(keys)
 
 
+def common_grams(docs: DataFrame, width: int) -> np.ndarray:
+    """Which first bits of n-gram hashes several of at most ``SAMPLE`` documents share, one bit each.
+
+    This only steers which documents are compared, never the result.
+    """
+    chosen = cut_lineage(docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE).distinct(), "jaccard")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in texts(batch.column(0)):
+                grams = window_hashes(word_hashes(text), width)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(grams >> np.uint64(64 - COMMON_BITS)).astype(np.int64))], ["bits"])
+
+    counts = docs.join(small_side(chosen), "doc_id", "left_semi").select("text").mapInArrow(each, "bits long").groupBy("bits").count()
+    # 64 answers to a row: at most 2**COMMON_BITS / 64 rows reach the driver.
+    packed = counts.where(F.col("count") >= COMMON_DOCS).groupBy(F.floor(F.col("bits") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(bits % 64))")).alias("bits")
+    )
+    words = np.zeros(2**COMMON_BITS // 64, np.int64)
+    for row in packed.collect():
+        words[row["word"]] = row["bits"]
+    return words
+
+
 def gram_sets(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n`` (distinct n-grams), ``set1`` and ``set2`` (hashes of the set)."""
 
@@ -103,10 +135,12 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
     them before the shuffle.  Only that id travels on with the tile, so a tile
     that a third of all documents share has one row per batch.
     """
+    sent = share(docs.sparkSession, common_grams(docs, width))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [tile_keys(np.unique(window_hashes(word_hashes(text), width)), percent) for text in texts(batch.column(1))]
+            common = np.unpackbits(shared(sent).view(np.uint8), bitorder="little").view(bool)
+            keys = [tile_keys(np.unique(window_hashes(word_hashes(text), width)), percent, common) for text in texts(batch.column(1))]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), list(map(len, keys)))
             keys = np.concatenate(keys) if keys else np.empty(0, np.uint64)
             order = np.lexsort((ids, keys))
@@ -149,8 +183,8 @@ def linked_in_cell(frame: pd.DataFrame, width: int, percent: int) -> np.ndarray:
             if group[j] == group[i]:
                 continue
             at = np.searchsorted(grams[j], grams[i])
-            shared = np.count_nonzero(grams[j][np.minimum(at, size[j] - 1)] == grams[i])
-            if 100 * shared >= percent * (size[i] + size[j] - shared):
+            overlap = np.count_nonzero(grams[j][np.minimum(at, size[j] - 1)] == grams[i])
+            if 100 * overlap >= percent * (size[i] + size[j] - overlap):
                 links.append((ids[i], ids[j]))
                 group[group == group[j]] = group[i]
     return np.array(links, np.int64).reshape(-1, 2)
