@@ -149,12 +149,15 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
             least = ids[first][np.cumsum(first) - 1]
             ties = np.unique(np.stack((least, ids))[:, least != ids], axis=1)
             own = mix(mix(ties[0].astype(np.uint64), 6) + ties[1].astype(np.uint64), 6)
-            columns = [np.concatenate((keys[first], own)).view(np.int64), np.concatenate((ids[first], ties[0])), np.concatenate((ids[first], ties[1]))]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["tile", "least", "id"])
+            # Rows of one document follow each other and say how far the id is from the least: both compress well.
+            by_id = np.argsort(ids[first], kind="stable")
+            least, keys = ids[first][by_id], keys[first][by_id]
+            columns = [np.concatenate((keys, own)).view(np.int64), np.concatenate((least, ties[0])), np.concatenate((0 * least, ties[1] - ties[0]))]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["tile", "least", "above"])
 
-    tiles = docs.select("doc_id", "text").mapInArrow(each, "tile long, least long, id long")
+    tiles = docs.select("doc_id", "text").mapInArrow(each, "tile long, least long, above long")
     hub = F.min("least").over(W.partitionBy("tile"))
-    return tiles.select(F.col("id").alias("a"), hub.alias("b")).where("a != b").distinct()
+    return tiles.select((F.col("least") + F.col("above")).alias("a"), hub.alias("b")).where("a != b").distinct()
 
 
 def linked_in_cell(frame: pd.DataFrame, width: int, percent: int) -> np.ndarray:
