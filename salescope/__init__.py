@@ -14,7 +14,7 @@ Layout:
 * ``sources``      readers for the sales feed, Avro files and raw topic payloads
 * ``operators``    DataFrame -> DataFrame building blocks
 * ``plans``        named jobs over a folder of tables
-* ``streaming``    Structured Streaming jobs, sinks and the reward state machine
+* ``streaming``    Structured Streaming jobs and the tables they write
 """
 
 __all__ = ["schemas", "session"]
