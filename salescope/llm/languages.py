@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWN = "und"
 RANKS = 400
+SLICES = 256
 
 
 class Letters:
@@ -86,9 +87,12 @@ def learn_profiles(labelled: DataFrame, sample: int = 2000) -> Profiles:
     Counts the runs in whole texts of at most ``sample`` documents per
     language, those whose ids have the smallest hashes.
     """
-    place = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", place.alias("place"))
-    chosen = cut_lineage(chosen.where(F.col("place") <= sample).select("doc_id", "lang").distinct(), "languages")
+    chosen = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice"))
+    # First within slices, so that no task ranks all ids of a common language.
+    for group in (["lang", "slice"], ["lang"]):
+        place = F.row_number().over(W.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= sample).drop("place")
+    chosen = cut_lineage(chosen.select("doc_id", "lang").distinct(), "languages")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()
