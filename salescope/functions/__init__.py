@@ -10,6 +10,7 @@ from salescope.functions.columns import (
     is_tombstone,
     geo_point,
     line_amount,
+    map_tile,
     mask_card,
     money,
     reward_message,
@@ -30,6 +31,7 @@ __all__ = [
     "is_tombstone",
     "geo_point",
     "line_amount",
+    "map_tile",
     "mask_card",
     "money",
     "reward_message",

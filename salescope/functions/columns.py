@@ -7,6 +7,7 @@ work the same in batch and streaming plans.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -149,6 +150,22 @@ def distance_km(
     return F.when(la.isNotNull() & lo.isNotNull() & cla.isNotNull() & clo.isNotNull(), d)
 
 
+# Latitude at which the square web map ends.
+MAP_EDGE_LATITUDE = 85.05112878
+
+
+def map_tile(lat: Column | str, lon: Column | str, zoom: int) -> tuple[Column, Column]:
+    """Column and row of the web map tile that holds a point at ``zoom``.
+
+    Points nearer to a pole than the map reaches fall into its outermost row.
+    """
+    tiles = 2**zoom
+    p = F.radians(F.greatest(F.lit(-MAP_EDGE_LATITUDE), F.least(F.lit(MAP_EDGE_LATITUDE), _col(lat))))
+    x = (_col(lon) + 180) / 360 * tiles
+    y = (1 - F.ln(F.tan(p) + 1 / F.cos(p)) / math.pi) / 2 * tiles
+    return tuple(F.greatest(F.lit(0), F.least(F.lit(tiles - 1), F.floor(v))).cast("int") for v in (x, y))
+
+
 def is_tombstone(columns: list[str] | None = None) -> Column:
     """True when every payload column of the message is null."""
     cols = PAYLOAD_COLUMNS if columns is None else columns

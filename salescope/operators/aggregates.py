@@ -1,8 +1,8 @@
 """All-time aggregates of the sales feed.
 
-Every aggregate here is a hash aggregate with map-side partial aggregation, so
-a key that holds a large share of the rows (the guest-checkout account, a big
-country) is folded to one row per map task before the shuffle.
+Every aggregate here aggregates on the map side first, so a key that holds a
+large share of the rows (the guest-checkout account, a big country) is folded to
+one row per map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions import is_finite, line_amount
+from salescope.functions import is_finite, line_amount, map_tile, utc_date
 from salescope.functions.columns import MONEY_SCALE
 
 
@@ -113,3 +113,50 @@ def email_disagreement(msgs: DataFrame) -> DataFrame:
         )
     )
     return per_customer.where(~F.col("table_email").eqNullSafe(F.col("reward_email")))
+
+
+def sales_activity(msgs: DataFrame) -> DataFrame:
+    """Sales and revenue per full hour (UTC) of the sale time and country.
+
+    A null country is a key of its own; messages without a sale time are left
+    out.  ``revenue`` is an exact decimal over finite prices with a quantity.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    amount = F.when(is_finite("price"), line_amount("price", "quantity"))
+    return msgs.where(F.col("timestamp").isNotNull()).groupBy(hour.alias("hour"), "country").agg(
+        F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)").alias("revenue")
+    )
+
+
+def sales_map_tiles(locations: DataFrame, max_zoom: int = 12) -> DataFrame:
+    """Sales per map tile at every zoom level from 0 to ``max_zoom``.
+
+    Locations are counted once, on the deepest level.  A tile covers exactly four
+    tiles of the next level, so the others are added up from those counts.
+    """
+    x, y = map_tile("location.lat", "location.lon", max_zoom)
+    deepest = locations.groupBy(x.alias("x"), y.alias("y")).agg(F.count(F.lit(1)).alias("sales"))
+    levels = deepest.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"))
+    up = f"CAST(power(2, {int(max_zoom)} - zoom) AS INT)"
+    return levels.groupBy("zoom", F.expr(f"CAST(x DIV {up} AS INT)").alias("x"), F.expr(f"CAST(y DIV {up} AS INT)").alias("y")).agg(
+        F.sum("sales").alias("sales")
+    )
+
+
+def revenue_by_customer_country(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Monthly customers, orders and revenue by the buyer's home country.
+
+    Transactions are added up per month and customer before they meet the
+    profiles, so a customer with very many orders is one row per month in the join.
+    Customers without a profile count under a null country.
+    """
+    month = F.trunc(utc_date(F.timestamp_millis("timestamp")), "month")
+    amount = F.when(is_finite("price"), line_amount("price", "quantity"))
+    monthly = transactions.groupBy(month.alias("month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(amount).alias("revenue")
+    )
+    homes = customers.select("customer_id", "country")
+    return monthly.join(homes, "customer_id", "left").groupBy("month", "country").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
+    )

@@ -63,11 +63,12 @@ def locations(sales: DataFrame) -> DataFrame:
     )
 
 
-def transaction_documents(sales: DataFrame) -> DataFrame:
+def transaction_documents(sales: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
     """Searchable transaction documents, typed by the search mapping.
 
     Place fields are kept and the coordinates become a nested geo point, null
-    when missing or out of range.  No card, name or email field is carried.
+    when missing or out of range.  No card, name or email field is carried
+    unless listed in ``extra``.
     """
     point = F.when(
         usable_point("latitude", "longitude"), geo_point("latitude", "longitude")
@@ -84,6 +85,7 @@ def transaction_documents(sales: DataFrame) -> DataFrame:
         "country",
         "city",
         point.alias("location"),
+        *extra,
     )
 
 

@@ -203,6 +203,16 @@ def term_frequency(toks: Column, t: str) -> Column:
     return F.size(F.filter(toks, lambda x: x == F.lit(t)))
 
 
+def bm25_part(tf: Column, length: Column, holding: Column, documents: Column, mean_length: Column) -> Column:
+    """What one query token adds to a document's score.
+
+    ``holding`` of all ``documents`` contain the token.
+    """
+    idf = F.log(F.lit(1.0) + (documents - holding + F.lit(0.5)) / (holding + F.lit(0.5)))
+    norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * length / mean_length)
+    return F.when(tf > 0, idf * F.lit(BM25_K1 + 1) * tf / (tf + norm)).otherwise(F.lit(0.0))
+
+
 def bm25_score(docs: DataFrame, field: str, terms: list[str], field_tokens: Column | None = None) -> Column:
     """BM25 score of ``field`` for the given query tokens.
 
@@ -225,12 +235,7 @@ def bm25_score(docs: DataFrame, field: str, terms: list[str], field_tokens: Colu
     dl = F.size(toks)
     score = F.lit(0.0)
     for i, t in enumerate(terms):
-        df_t = s.getField(f"df{i}")
-        idf = F.log(F.lit(1.0) + (n - df_t + F.lit(0.5)) / (df_t + F.lit(0.5)))
-        tf = term_frequency(toks, t)
-        norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * dl / avgdl)
-        part = idf * F.lit(BM25_K1 + 1) * tf / (tf + norm)
-        score = score + F.when(tf > 0, part).otherwise(F.lit(0.0))
+        score = score + bm25_part(term_frequency(toks, t), dl, s.getField(f"df{i}"), n, avgdl)
     return score
 
 

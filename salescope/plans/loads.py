@@ -14,18 +14,21 @@ from pyspark.sql.types import StringType
 
 from salescope import functions as fn
 from salescope.functions.columns import REWARD_BODY, REWARD_SENDER, REWARD_SUBJECT
-from salescope.operators import projections
+from salescope.operators import aggregates, projections
 from salescope.operators.messages import messages
 from salescope.operators.rewards import COUPON, DISCOUNT, THRESHOLD
+from salescope.plans import searches
 from salescope.plans.reports import sales_rows, upgrade_legacy
+from salescope.plans.searches import PINNED_NOW
 from salescope.schemas import (
     CUSTOMER_COLUMNS,
     MESSAGE_COLUMNS,
+    REWARD,
     SALES_MESSAGE,
     TRANSACTION_COLUMNS,
 )
 from salescope.session import run_dir
-from salescope.sources import read_table
+from salescope.sources import read_table, topic
 from salescope.sources.avro import avro_record_schema, read_avro, write_avro
 from salescope.streaming import events, jobs, sinks
 
@@ -169,6 +172,54 @@ def reward_job(
     return jobs.read_rewards(spark, _reward_run(spark, folder, threshold=threshold, discount=discount, coupon=coupon, now=moment))
 
 
+def reward_topic(
+    spark: SparkSession, folder: str, threshold: float = THRESHOLD, discount: float = DISCOUNT, coupon: str = COUPON, now: str = PINNED_NOW
+) -> DataFrame:
+    """Publish each reward, keyed by customer, while the stream is read; return the topic's messages.
+
+    Spend starts from nothing.  A micro-batch that is tried again publishes the
+    same messages again, which readers drop by their ``seq``.
+    """
+    out = run_dir(spark, "reward_topic")
+
+    def publish(issued: DataFrame) -> None:
+        events.publish(issued, "customer_id", "rewards-events", f"{out}/topic")
+
+    _run(
+        jobs.reward_job(
+            spark, folder, out, f"{out}/_checkpoint", None, threshold, discount, coupon, FEED,
+            state_partitions=_state_partitions(spark), now=fn.utc_timestamp(now), publish=publish,
+        )
+    )
+    published = sinks.read_messages(spark, f"{out}/topic", events.EVENT)
+    return published.select("key", F.from_json("value", REWARD).alias("reward")).select("key", "reward.*")
+
+
+def sales_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into sales and revenue per hour and country; return the table."""
+    out = run_dir(spark, "sales_activity")
+    _run(jobs.sales_activity_load(spark, folder, f"{out}/activity", f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    activity = sinks.read_keyed_table(spark, f"{out}/activity", ["hour", "country"])
+    return activity.select("hour", "country", "sales", F.col("revenue").cast("double").alias("revenue"))
+
+
+def revenue_by_customer_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly customers, orders and revenue by home country, from the loaded tables."""
+    return aggregates.revenue_by_customer_country(transaction_table_load(spark, folder), customer_table_load(spark, folder))
+
+
+def stored_index_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed into the document index, then answer every saved document search from it alone."""
+    out = run_dir(spark, "stored_index_search")
+    _run(jobs.transaction_index_load(spark, folder, out, f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    return searches.search_index(jobs.read_search_index(spark, f"{out}/documents"), read_table(spark, folder, "search_requests"))
+
+
+def topic_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw messages of the sales topic as sale rows, each with the reason why it could not be decoded, if any."""
+    return topic.decode_messages(read_table(spark, folder, "raw_sale_messages"), topic.SALES_SCHEMAS)
+
+
 def reward_outbox_job(
     spark: SparkSession, folder: str, sender: str = REWARD_SENDER, subject: str = REWARD_SUBJECT, body_template: str = REWARD_BODY
 ) -> DataFrame:
@@ -247,8 +298,8 @@ def write_events(spark: SparkSession, folder: str) -> DataFrame:
         "customer-count-by-country": ("country", changes(counted, "country string, count long, seq long")),
         "rewards-events": ("customer_id", changes(f"{rewarded}/rewards", rewards)),
     }
-    _run([events.write_events(df, key, topic, f"{out}/_checkpoint/{topic}", path=f"{out}/topics/{topic}") for topic, (key, df) in streams.items()])
-    published = spark.read.parquet(*(f"{out}/topics/{topic}" for topic in streams))
+    _run([events.write_events(df, key, name, f"{out}/_checkpoint/{name}", path=f"{out}/topics/{name}") for name, (key, df) in streams.items()])
+    published = spark.read.parquet(*(f"{out}/topics/{name}" for name in streams))
     return published.select("topic", "key", "value", "seq").distinct()
 
 

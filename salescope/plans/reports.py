@@ -11,6 +11,7 @@ from salescope.operators.messages import drop_null_records as _drop_null_records
 from salescope.operators.messages import messages
 from salescope.operators.quality import split_rejects as _split_rejects
 from salescope.schemas import CUSTOMER_COLUMNS, SALES_MESSAGE
+from salescope.session import cut_lineage
 from salescope.sources import read_sales, read_table
 
 
@@ -167,6 +168,23 @@ def resumed_rewards(
     )
 
 
+def repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether coupons bring customers back: orders and spend of each rewarded customer after the reward.
+
+    The messages are read once and stored, since both the rewards and the later
+    orders come from them.
+    """
+    rows = sales_rows(spark, folder).where(aggregates.spendable())
+    msgs = cut_lineage(messages(rows.select("seq", "customer_id", "order_id", "price", "quantity", "email")))
+    updates = running.customer_spend_updates(msgs.drop("order_id"))
+    return rw.repeat_purchases(rw.rewards(updates), msgs)
+
+
+def sales_map_tiles(spark: SparkSession, folder: str, max_zoom: int = 12) -> DataFrame:
+    """Sales per map tile at every zoom level, for the live sales map."""
+    return aggregates.sales_map_tiles(locations(spark, folder), max_zoom)
+
+
 def reward_outbox(spark: SparkSession, folder: str, now=None, **message) -> DataFrame:
     """Outgoing reward mails for all rewards of the feed, skipping unusable recipients."""
     return rw.reward_outbox(rewards(spark, folder, now=now), **message).drop("seq")

@@ -189,6 +189,11 @@ def autocomplete_suggestions(spark: SparkSession, folder: str, text: str = "wid"
 HIT_KINDS = ("match", "term", "bool", "range", "time_range", "geo_distance", "phrase_prefix", "match_all", "count")
 BUCKET_KINDS = ("terms", "terms_sum")
 DEFAULT_BUCKETS = 10
+# Values without which a request of a kind matches nothing.
+NEEDED_VALUES = {
+    "match": ["text"], "term": ["field", "term_value"], "bool": ["text", "term_value"], "time_range": ["days_back"],
+    "geo_distance": ["lat", "lon", "distance_km"], "phrase_prefix": ["text"],
+}
 # Requests folded into one aggregate pass; more are split across passes.
 REQUESTS_PER_PASS = 200
 
@@ -207,13 +212,16 @@ def request_predicate(req, name_tokens: Column | None = None) -> Column:
 
     if kind in ("match_all", "count", "terms", "terms_sum"):
         return F.lit(True)
+    if any(req[value] is None for value in NEEDED_VALUES.get(kind, ())):
+        return F.lit(False)
+    if kind in ("match", "bool", "phrase_prefix"):
+        field = field or "product_name"
     if kind == "match":
         return search.match_text(field, req["text"], toks(field))
     if kind == "term":
         return search.term(field, req["term_value"])
     if kind == "bool":
-        f = field or "product_name"
-        return search.match_text(f, req["text"], toks(f)) & search.term("country", req["term_value"])
+        return search.match_text(field, req["text"], toks(field)) & search.term("country", req["term_value"])
     if kind == "range":
         return search.numeric_range(field or "price", req["gte"], req["lte"])
     if kind == "time_range":
@@ -247,8 +255,8 @@ def _search_docs(spark: SparkSession, folder: str) -> DataFrame:
 def saved_request_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Matching documents per saved search request, from one scan per pass."""
     reqs = _requests(spark, folder, HIT_KINDS)
-    docs = _search_docs(spark, folder).withColumn("_name_tokens", fn.tokens("product_name"))
-    name_tokens = F.col("_name_tokens")
+    docs = _search_docs(spark, folder).withColumn("name_tokens", fn.tokens("product_name"))
+    name_tokens = F.col("name_tokens")
     parts = []
     for start in range(0, len(reqs), REQUESTS_PER_PASS):
         chunk = reqs[start : start + REQUESTS_PER_PASS]
@@ -289,17 +297,24 @@ def _result_columns(df: DataFrame, rid, kind) -> DataFrame:
     return df.select(*cols)
 
 
-def _bm25_parts(spark: SparkSession, docs: DataFrame, name_tokens: Column, texts: list[str]):
-    """Score builders for many text queries from one statistics aggregate."""
+def _bm25_parts(spark: SparkSession, docs: DataFrame, texts: list[str]):
+    """Score builders for many text queries from one statistics aggregate.
+
+    Documents may appear more than once in ``docs``; each counts once.
+    """
     per_text = search.many_query_tokens(spark, texts)
     terms = sorted({w for ws in per_text.values() for w in ws})
-    doc_toks = F.col("_name_tokens")
-    named = docs.where(F.col("product_name").isNotNull())
+    name_tokens = F.col("name_tokens")
+    # Only the length and the query terms of a name are shuffled, not the name.
+    held = F.array_intersect(name_tokens, F.array(*[F.lit(w) for w in terms]).cast("array<string>"))
+    named = docs.where(F.col("product_name").isNotNull()).select(
+        "seq", F.size(name_tokens).alias("length"), F.array_sort(held).alias("held")
+    ).distinct()
     stats = named.agg(
         F.struct(
             F.count(F.lit(1)).cast("double").alias("n"),
-            F.avg(F.size(doc_toks)).alias("avgdl"),
-            *[F.count_if(F.array_contains(doc_toks, w)).cast("double").alias(f"df{i}") for i, w in enumerate(terms)],
+            F.avg("length").alias("avgdl"),
+            *[F.count_if(F.array_contains("held", w)).cast("double").alias(f"df{i}") for i, w in enumerate(terms)],
         ).alias("s")
     ).select("s").scalar()
     index = {w: i for i, w in enumerate(terms)}
@@ -308,12 +323,8 @@ def _bm25_parts(spark: SparkSession, docs: DataFrame, name_tokens: Column, texts
     def score(text: str) -> Column:
         total = F.lit(0.0)
         for w in per_text[text]:
-            df_t = stats.getField(f"df{index[w]}")
-            n = stats.getField("n")
-            idf = F.log(F.lit(1.0) + (n - df_t + F.lit(0.5)) / (df_t + F.lit(0.5)))
             tf = search.term_frequency(name_tokens, w)
-            norm = F.lit(search.BM25_K1) * (F.lit(1 - search.BM25_B) + F.lit(search.BM25_B) * dl / stats.getField("avgdl"))
-            total = total + F.when(tf > 0, idf * F.lit(search.BM25_K1 + 1) * tf / (tf + norm)).otherwise(F.lit(0.0))
+            total = total + search.bm25_part(tf, dl, stats.getField(f"df{index[w]}"), stats.getField("n"), stats.getField("avgdl"))
         return total
 
     return score
@@ -338,6 +349,43 @@ def _top_per_request(pairs: DataFrame, sizes: dict[int, int]) -> DataFrame:
     return ranked.where(F.col("rank") <= size_of[F.col("request_id")]).select("request_id", "rank", "seq", "score")
 
 
+def _ranked_hits(docs: DataFrame, shown: list) -> DataFrame:
+    """The best hits of every request: ``(request_id, rank, seq, score)``.
+
+    One scan tags each document with the requests that it matches; only those
+    tags are shuffled.  Documents may appear more than once in ``docs``.
+    """
+    name_tokens = F.col("name_tokens")
+    texts = sorted({r["text"] for r in shown if r["kind"] in ("match", "bool") and r["text"] is not None})
+    score = _bm25_parts(docs.sparkSession, docs, texts) if texts else None
+
+    def score_of(r) -> Column:
+        scored = r["kind"] in ("match", "bool") and r["text"] is not None
+        return F.when(request_predicate(r, name_tokens), score(r["text"]) if scored else F.lit(1.0))
+
+    # One score column per request (null where it does not match), then
+    # one (request, score) entry per matching request.
+    scored = docs.select("seq", *[score_of(r).alias(f"_s{i}") for i, r in enumerate(shown)])
+    tags = F.array(*[
+        F.struct(F.lit(int(r["request_id"])).cast("long").alias("request_id"), F.col(f"_s{i}").alias("score"))
+        for i, r in enumerate(shown)
+    ])
+    matching = scored.select("seq", F.filter(tags, lambda t: t["score"].isNotNull()).alias("tags")).where(F.size("tags") > 0)
+    pairs = matching.distinct().select("seq", F.explode("tags").alias("t")).select("t.request_id", "seq", "t.score")
+    return _top_per_request(pairs, {int(r["request_id"]): int(r["size"]) for r in shown})
+
+
+def search_index(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer saved document searches from the stored index alone.
+
+    Returns the first ``size`` hits of each request by score, ties by ``seq``.
+    """
+    reqs = requests.where(F.col("kind").isin(*HIT_KINDS) & (F.col("kind") != "count") & (F.col("size") > 0)).collect()
+    if not reqs:
+        return index.sparkSession.createDataFrame([], "request_id long, rank long, seq long, score double")
+    return _ranked_hits(index, reqs)
+
+
 def saved_request_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved request's hits or buckets, as a search service returns them.
 
@@ -355,14 +403,12 @@ def saved_request_results(spark: SparkSession, folder: str) -> DataFrame:
     from salescope.session import cut_lineage
 
     reqs = _requests(spark, folder, HIT_KINDS + BUCKET_KINDS)
-    docs = cut_lineage(_search_docs(spark, folder).withColumn("_name_tokens", fn.tokens("product_name")))
-    name_tokens = F.col("_name_tokens")
+    docs = cut_lineage(_search_docs(spark, folder).withColumn("name_tokens", fn.tokens("product_name")))
+    name_tokens = F.col("name_tokens")
     kinds = spark.createDataFrame([(int(r["request_id"]), r["kind"]) for r in reqs], "request_id long, kind string")
 
     searches_ = [r for r in reqs if r["kind"] in HIT_KINDS]
     shown = [r for r in searches_ if int(r["size"]) > 0 and r["kind"] != "count"]
-    texts = sorted({r["text"] for r in shown if r["kind"] in ("match", "bool") and r["text"] is not None})
-    score = _bm25_parts(spark, docs, name_tokens, texts) if texts else None
 
     # Totals of searches (count_if per request) and of bucket requests.
     totals = docs.agg(
@@ -376,26 +422,7 @@ def saved_request_results(spark: SparkSession, folder: str) -> DataFrame:
     parts = [summary]
 
     if shown:
-        # One score column per request (null where it does not match), then
-        # one (request, score) entry per matching request.
-        scored = docs.select(
-            "seq",
-            *[
-                F.when(
-                    request_predicate(r, name_tokens),
-                    score(r["text"]) if (score is not None and r["kind"] in ("match", "bool") and r["text"] is not None) else F.lit(1.0),
-                ).alias(f"_s{i}")
-                for i, r in enumerate(shown)
-            ],
-        )
-        tags = F.array(*[
-            F.struct(F.lit(int(r["request_id"])).cast("long").alias("request_id"), F.col(f"_s{i}").alias("score"))
-            for i, r in enumerate(shown)
-        ])
-        pairs = scored.select("seq", F.explode(F.filter(tags, lambda t: t["score"].isNotNull())).alias("t")).select(
-            "t.request_id", "seq", "t.score"
-        )
-        top = _top_per_request(pairs, {int(r["request_id"]): int(r["size"]) for r in shown})
+        top = _ranked_hits(docs, shown)
         parts.append(_result_columns(top.join(kinds, "request_id"), None, None))
 
     for field in sorted({r["field"] for r in reqs if r["kind"] in BUCKET_KINDS}):

@@ -13,6 +13,7 @@ in a log which ones they have counted (see ``sinks``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salescope import functions as fn
 from salescope.operators import projections, running
-from salescope.operators.aggregates import latest_non_null, spendable
+from salescope.operators.aggregates import latest_non_null, sales_activity, spendable
 from salescope.operators.quality import point_reject_reason, reject_reason
 from salescope.operators.rewards import COUPON, DISCOUNT, THRESHOLD, reward_outbox, rewards
 from salescope.operators.upserts import latest_per_key
@@ -72,10 +73,7 @@ def partitions_at_start(spark: SparkSession, n: int | None):
         spark.conf.set(key, before)
 
 
-def _file_sink(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None,
-    partition_by: list[str] | None = None, partitions: int | None = None,
-) -> StreamingQuery:
+def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, partitions: int | None = None) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -83,10 +81,6 @@ def _file_sink(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
-    if name:
-        writer = writer.queryName(name)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     with partitions_at_start(df.sparkSession, partitions):
         return writer.start()
 
@@ -167,24 +161,32 @@ def transaction_index_load(
     """Append one flattened transaction document per non-null message.
 
     Document id is ``seq``; repeated order ids and producer retries all
-    survive.  Nested fields are lifted to ``parent.child`` columns.
+    survive.  Nested fields are lifted to ``parent.child`` columns.  The search
+    tokens of the product name and their number are stored with the document, so
+    that searches tokenize nothing again.
+
+    Documents are partitioned by sale day: time-range searches read only the days
+    they cover.  Rows are brought together by day before writing; Spark splits
+    big days and joins small ones to files of its advisory partition size.
     """
     msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(~fn.is_tombstone())
-    typed = projections.apply_mapping(projections.transaction_documents(msgs), projections.TRANSACTION_MAPPING)
-    docs = projections.flatten_structs(typed.select("seq", *projections.TRANSACTION_MAPPING))
+    typed = projections.apply_mapping(projections.transaction_documents(msgs, ["category"]), projections.TRANSACTION_MAPPING)
+    docs = projections.flatten_structs(typed.select("seq", *projections.TRANSACTION_MAPPING, "category"))
     docs = observe_stream(docs, "transaction_documents", located=F.col("`location.lat`").isNotNull())
-    # Partitioned by sale day: time-range searches read only the days they cover.
-    docs = docs.withColumn("day", fn.utc_date("timestamp"))
-    return [
-        _file_sink(
-            docs,
-            f"{target}/documents",
-            f"{checkpoint}/documents",
-            trigger,
-            partition_by=["day"],
-            partitions=state_partitions,
-        ),
-    ]
+    docs = docs.withColumn("name_tokens", fn.tokens("product_name"))
+    docs = docs.withColumns({"n_name_tokens": F.size("name_tokens"), "day": fn.utc_date("timestamp")})
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        batch.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(f"{target}/documents")
+
+    return [_batch_sink(docs, apply, f"{checkpoint}/documents", trigger, partitions=state_partitions)]
+
+
+def read_search_index(spark: SparkSession, path: str) -> DataFrame:
+    """The stored documents as searches use them; one loaded twice appears twice."""
+    docs = spark.read.parquet(path)
+    places = {"location.lat": "latitude", "location.lon": "longitude"}
+    return docs.withColumnsRenamed(places)
 
 
 def read_transaction_documents(spark: SparkSession, path: str, keep_day: bool = False) -> DataFrame:
@@ -198,7 +200,7 @@ def read_transaction_documents(spark: SparkSession, path: str, keep_day: bool =
         F.col("`location.lat`").isNotNull(),
         F.struct(F.col("`location.lat`").alias("lat"), F.col("`location.lon`").alias("lon")),
     )
-    plain = [c for c in docs.columns if not c.startswith("location.") and c != "day"]
+    plain = ["seq", *(c for c in projections.TRANSACTION_MAPPING if c != "location")]
     return docs.select(*[F.col(f"`{c}`") for c in plain], loc.alias("location"), *(["day"] if keep_day else []))
 
 
@@ -248,7 +250,7 @@ def customer_table_load(
     profiles = projections.customer_profiles(sales_stream(spark, source, file_pattern, max_files_per_trigger))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        sinks.append_changes(latest_per_key(batch, "customer_id"), table)
+        sinks.append_changes(latest_per_key(batch, "customer_id"), table, epoch_id, "customer_id")
 
     return [_batch_sink(profiles, apply, checkpoint, trigger, partitions=state_partitions)]
 
@@ -272,7 +274,7 @@ def transaction_table_load(
     )
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        sinks.append_changes(latest_per_key(batch, "order_id"), table)
+        sinks.append_changes(latest_per_key(batch, "order_id"), table, epoch_id, "order_id")
 
     return [
         _batch_sink(tx, apply, f"{checkpoint}/transactions", trigger, partitions=state_partitions),
@@ -306,13 +308,45 @@ def country_count_load(
         changes = added.join(prior, "country", "left").select(
             "country", (F.col("added") + F.coalesce("prior", F.lit(0))).cast("long").alias("count"), F.lit(epoch_id).cast("long").alias("seq")
         )
-        sinks.append_changes(changes, table)
+        sinks.append_changes(changes, table, epoch_id, "country")
         sinks.mark_counted(new, f"{table}/counted", epoch_id)
         new.unpersist()
 
     return [_batch_sink(rows, apply, checkpoint, trigger, partitions=state_partitions)]
 
 
+def sales_activity_load(
+    spark: SparkSession, source: str, table: str, checkpoint: str,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Upsert sales and revenue per hour and country into a keyed table.
+
+    The sale time decides the hour, so a message that arrives late corrects the
+    stored row of its own hour, however long ago that was.
+    """
+    sinks.create_keyed_table(spark.createDataFrame([], "hour timestamp, country string, sales long, revenue decimal(38,2)"), table)
+    rows = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(F.col("timestamp").isNotNull())
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        new = sinks.uncounted(batch, f"{table}/counted", epoch_id).persist()
+        added = sales_activity(new)
+        prior = sinks.read_keyed_table(spark, table, ["hour", "country"], before=epoch_id).select(
+            F.col("hour").alias("_hour"), F.col("country").alias("_country"), F.col("sales").alias("_sales"), F.col("revenue").alias("_revenue")
+        )
+        same = (F.col("hour") == F.col("_hour")) & F.col("country").eqNullSafe(F.col("_country"))
+        changes = added.join(prior, same, "left").select(
+            "hour", "country", (F.col("sales") + F.coalesce("_sales", F.lit(0))).alias("sales"),
+            (F.col("revenue") + F.coalesce("_revenue", F.lit(0))).cast("decimal(38,2)").alias("revenue"), F.lit(epoch_id).cast("long").alias("seq"),
+        )
+        sinks.append_changes(changes, table, epoch_id, ["hour", "country"])
+        sinks.mark_counted(new, f"{table}/counted", epoch_id)
+        new.unpersist()
+
+    columns = rows.select("seq", "timestamp", "country", "price", "quantity")
+    return [_batch_sink(columns, apply, checkpoint, trigger, partitions=state_partitions)]
+
+
 def _spend_rows(spark: SparkSession, source: str, file_pattern: str | None, max_files_per_trigger: int | None) -> DataFrame:
     """What spend is added up from, as a stream."""
     rows = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(spendable())
@@ -347,7 +381,7 @@ def customer_spend_load(
             "customer_id", total.cast("double").alias("total_spend"), F.coalesce("new_email", "email", F.lit("")).alias("email"),
             F.coalesce("new_email_seq", "email_seq").alias("email_seq"), F.lit(epoch_id).cast("long").alias("seq"),
         )
-        sinks.append_changes(changes, table)
+        sinks.append_changes(changes, table, epoch_id, "customer_id")
         sinks.mark_counted(new, f"{table}/counted", epoch_id)
         new.unpersist()
 
@@ -362,7 +396,7 @@ def reward_job(
     spark: SparkSession, source: str, target: str, checkpoint: str, state: DataFrame | None = None,
     threshold: float = THRESHOLD, discount: float = DISCOUNT, coupon: str = COUPON,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None, now: Column | None = None,
+    state_partitions: int | None = None, now: Column | None = None, publish: Callable[[DataFrame], None] | None = None,
     **message: str,
 ) -> list[StreamingQuery]:
     """Resume customer spend and issue one coupon per customer, ever.
@@ -371,7 +405,8 @@ def reward_job(
     email, total, rewarded), ``rewards`` and ``outbox`` (one message per
     reward with a usable recipient; nothing is sent).  ``state`` is the
     saved reward state to resume from.  All rewards of a run carry the time
-    ``now``, by default that of its start.
+    ``now``, by default that of its start.  ``publish`` gets the rewards of every
+    micro-batch as they are issued; a retried micro-batch gives it the same ones.
 
     Each micro-batch continues the running spend from the state before it, with
     the batch operators, so no task holds all messages of one customer.
@@ -395,9 +430,11 @@ def reward_job(
         current = _with_current_email(new, prior)
         touched = prior.join(new.select("customer_id").distinct(), "customer_id", "left_semi").persist()
         updates = running.customer_spend_updates(current, initial=touched).persist()
-        issued = rewards(updates, threshold, discount, coupon, now, touched.where("rewarded"))
-        sinks.append_changes(issued, f"{target}/rewards")
-        sinks.append_changes(reward_outbox(issued, **message), f"{target}/outbox")
+        issued = rewards(updates, threshold, discount, coupon, now, touched.where("rewarded")).persist()
+        sinks.append_changes(issued, f"{target}/rewards", epoch_id, "customer_id")
+        sinks.append_changes(reward_outbox(issued, **message), f"{target}/outbox", epoch_id, "customer_id")
+        if publish is not None:
+            publish(issued)
         finals = updates.groupBy("customer_id").agg(
             F.max_by("total_spend", "seq").alias("total_spend"), F.max_by("email", "seq").alias("email"),
             (F.max("total_spend") >= threshold).alias("crossed"),
@@ -408,9 +445,9 @@ def reward_job(
             "customer_id", "email", "total_spend", (F.col("crossed") | F.coalesce("rewarded", F.lit(False))).alias("rewarded"),
             F.coalesce("new_email_seq", "email_seq").alias("email_seq"), F.lit(epoch_id).cast("long").alias("seq"),
         )
-        sinks.append_changes(snapshot, f"{target}/spend_state")
+        sinks.append_changes(snapshot, f"{target}/spend_state", epoch_id, "customer_id")
         sinks.mark_counted(new, log, epoch_id)
-        for frame in (new, touched, updates):
+        for frame in (new, touched, updates, issued):
             frame.unpersist()
 
     return [_batch_sink(_spend_rows(spark, source, file_pattern, max_files_per_trigger), apply, checkpoint, trigger, partitions=state_partitions)]
@@ -443,7 +480,7 @@ def batch_metrics(
     """
     rows = read_sales(spark, source, True, file_pattern, max_files_per_trigger)
     empty = spark.createDataFrame(
-        [], "batch_id long, epoch long, rows_read long, messages long, with_country long, with_location long"
+        [], "batch_id long, epoch_id long, rows_read long, messages long, with_country long, with_location long"
     )
     sinks.create_keyed_table(empty, table)
 
@@ -458,9 +495,9 @@ def batch_metrics(
         )
         epoch = F.lit(epoch_id).cast("long")
         counts = read.join(passed, "batch_id", "left").fillna(0).select(
-            "batch_id", epoch.alias("epoch"), "rows_read", "messages", "with_country", "with_location", epoch.alias("seq")
+            "batch_id", epoch.alias("epoch_id"), "rows_read", "messages", "with_country", "with_location", epoch.alias("seq")
         )
-        sinks.append_changes(counts, table)
+        sinks.append_changes(counts, table, epoch_id, ["batch_id", "epoch_id"])
         sinks.mark_counted(new, f"{table}/counted", epoch_id)
         new.unpersist()
 
@@ -477,7 +514,7 @@ def batch_metrics(
 
 def read_batch_metrics(spark: SparkSession, table: str) -> DataFrame:
     """Metrics per delivered batch, summed over every delivery of it."""
-    per_epoch = sinks.read_keyed_table(spark, table, ["batch_id", "epoch"])
+    per_epoch = sinks.read_keyed_table(spark, table, ["batch_id", "epoch_id"])
     return per_epoch.groupBy("batch_id").agg(
         F.sum("rows_read").cast("long").alias("rows_read"),
         F.sum("messages").cast("long").alias("messages"),

@@ -6,12 +6,14 @@ deliver a message again, any time later; :func:`read_messages` returns each
 ``seq`` once.
 
 A keyed table is a folder with a ``base`` snapshot (the table as it was when
-the job first started) and a ``changes`` folder of appended change rows,
-each carrying the ``seq`` of the message or the number of the micro-batch that
-it came from.  Reading the table takes, per key, the change with the highest
-``seq`` or else the base row.  A retried micro-batch or a redelivered message
-appends rows identical to ones already there, which changes nothing, so no
-file is ever rewritten or removed.  New nullable columns may appear in later
+the job first started) and a ``changes`` folder of appended change rows, one
+part per micro-batch, each row carrying the ``seq`` of the message or the number
+of the micro-batch that it came from.  Reading the table takes, per key, the
+change with the highest ``seq`` or else the base row.  A retried micro-batch or a
+redelivered message appends rows identical to ones already there, which changes
+nothing, so no file is ever rewritten or removed.  Every ``FOLD_EVERY``
+micro-batches the changes so far are folded into a new base, so that a read
+costs the table and its latest changes however long the stream has run.  New nullable columns may appear in later
 changes; reading adds them to the table (additive schema evolution, nothing
 dropped or retyped).
 
@@ -37,6 +39,8 @@ ORDER = "seq"
 BASE_ORDER = -(2**63)
 # Log positions per part of the log of counted messages.
 LOG_RANGE = 10_000_000
+# Micro-batches whose changes are folded into a new base together.
+FOLD_EVERY = 50
 
 
 def _read_if_present(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
@@ -54,22 +58,40 @@ def create_keyed_table(base: DataFrame, path: str) -> None:
     Each attempt writes a folder of its own and names it in ``bases`` when it
     is complete, so an attempt that was stopped halfway is never read.
     """
-    spark = base.sparkSession
-    if _read_if_present(spark, f"{path}/bases") is None:
-        name = f"base/{uuid.uuid4().hex}"
-        base.write.parquet(f"{path}/{name}")
-        spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(f"{path}/bases")
+    if _read_if_present(base.sparkSession, f"{path}/bases") is None:
+        _add_base(base.withColumn(ORDER, F.lit(BASE_ORDER).cast("long")), path, 0)
 
 
-def read_base(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table as it was when the job first started."""
-    name = spark.read.schema("name string").parquet(f"{path}/bases").agg(F.min("name")).first()[0]
-    return spark.read.parquet(f"{path}/{name}")
+def _add_base(rows: DataFrame, path: str, epoch_id: int) -> None:
+    """Write a base that holds the changes of all micro-batches before ``epoch_id``."""
+    name = f"base/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path}/{name}")
+    entry = rows.sparkSession.createDataFrame([(name, int(epoch_id))], "name string, epoch long")
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/bases")
 
 
-def append_changes(changes: DataFrame, path: str) -> None:
-    """Append change rows (with an ``seq`` column) to a keyed table."""
-    changes.write.mode("append").parquet(f"{path}/changes")
+def _read_base(spark: SparkSession, path: str, before: int | None) -> tuple[DataFrame, int]:
+    """The latest base from before a micro-batch, and the first one that it lacks."""
+    bases = spark.read.schema("name string, epoch long").parquet(f"{path}/bases")
+    if before is not None:
+        bases = bases.where(F.col("epoch") <= before)
+    latest = bases.orderBy(F.desc("epoch"), "name").first()
+    return spark.read.parquet(f"{path}/{latest['name']}"), latest["epoch"]
+
+
+def append_changes(changes: DataFrame, path: str, epoch_id: int, key: str | list[str] | None = None) -> None:
+    """Append a micro-batch's change rows (with an ``seq`` column) to a keyed table.
+
+    With ``key`` given, earlier changes are folded into a new base when due.
+    """
+    changes.write.mode("append").parquet(f"{path}/changes/epoch={int(epoch_id)}")
+    if key is not None and epoch_id and epoch_id % FOLD_EVERY == 0:
+        fold_changes(changes.sparkSession, path, key, epoch_id)
+
+
+def fold_changes(spark: SparkSession, path: str, key: str | list[str], epoch_id: int) -> None:
+    """Write a new base from the table as it was before micro-batch ``epoch_id``."""
+    _add_base(read_keyed_table(spark, path, key, keep_order=True, before=epoch_id), path, epoch_id)
 
 
 def read_keyed_table(
@@ -78,19 +100,19 @@ def read_keyed_table(
     """The current rows of a keyed table.
 
     The ``seq`` of each row's latest change is dropped unless ``keep_order``
-    (base rows then carry the lowest ``seq``).  ``before`` leaves out changes
-    from that ``seq`` on.
+    (rows that never changed then carry the lowest ``seq``).  ``before`` leaves
+    out changes from that micro-batch on.
     """
-    base = read_base(spark, path)
+    base, first = _read_base(spark, path, before)
     changes = _read_if_present(spark, f"{path}/changes", merge_schema=True)
     if changes is None:
-        return base.withColumn(ORDER, F.lit(BASE_ORDER).cast("long")) if keep_order else base
+        return base if keep_order else base.drop(ORDER)
+    recent = F.col("epoch") >= first
     if before is not None:
-        changes = changes.where(F.col(ORDER) < before)
-    tagged = base.withColumn(ORDER, F.lit(BASE_ORDER).cast("long"))
-    merged = latest_per_key(evolve_table(tagged, changes), key, ORDER)
-    extra = [c for c in merged.columns if c not in base.columns and c != ORDER]
-    return merged.select(*base.columns, *extra, *([ORDER] if keep_order else []))
+        recent &= F.col("epoch") < before
+    merged = latest_per_key(evolve_table(base, changes.where(recent).drop("epoch")), key, ORDER)
+    columns = [c for c in [*base.columns, *merged.columns] if c != ORDER]
+    return merged.select(*dict.fromkeys(columns), *([ORDER] if keep_order else []))
 
 
 def read_messages(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -64,4 +64,9 @@ BATCH_JOBS = {
     "transaction_rejects": loads.transaction_rejects,
     "avro_round_trip": loads.avro_round_trip,
     "reward_outbox_job": loads.reward_outbox_job,
+    "reward_topic": loads.reward_topic,
+    "repeat_purchases": reports.repeat_purchases,
+    "revenue_by_customer_country": loads.revenue_by_customer_country,
+    "sales_activity": loads.sales_activity,
+    "sales_map_tiles": reports.sales_map_tiles,
 }

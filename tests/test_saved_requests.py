@@ -7,8 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.plans import searches
+from edge_rows import edge_rows
+from feed_files import deliver
+from salescope.plans import loads, searches
+from salescope.schemas import SEARCH_REQUEST
 from salescope.sources import read_table
+from salescope.streaming import jobs
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +54,28 @@ def test_text_hits_equal_top_hits(spark, folder, results):
     got = sorted((r["rank"], r["seq"], round(r["score"], 9)) for r in results if r["request_id"] == phone["request_id"] and r["rank"] > 0)
     want = sorted((r["rank"], r["seq"], round(r["score"], 9)) for r in searches.top_hits(spark, folder, text="phone", size=phone["size"]).collect())
     assert got == want
+
+
+def test_stored_index_gives_the_same_hits(spark, folder, results):
+    got = sorted((r["request_id"], r["rank"], r["seq"], round(r["score"], 9)) for r in loads.stored_index_search(spark, folder).collect())
+    want = sorted((r["request_id"], r["rank"], r["seq"], round(r["score"], 9)) for r in results if r["rank"] > 0 and r["seq"] is not None)
+    assert got and got == want
+
+
+def test_index_grows_without_repeats(spark, scratch):
+    rows = {r[0]: r for r in edge_rows()}
+    requests = spark.createDataFrame(
+        [(1, "match_all", 100), (2, "time_range", 100), (3, "match", 100)], "request_id long, kind string, size int"
+    )
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in SEARCH_REQUEST.fields if f.name not in requests.columns}
+    requests = requests.withColumns(empty)
+
+    def search():
+        jobs.wait(jobs.transaction_index_load(spark, f"{scratch}/feed", f"{scratch}/index", f"{scratch}/ck"))
+        found = searches.search_index(jobs.read_search_index(spark, f"{scratch}/index/documents"), requests).collect()
+        return sorted((r["request_id"], r["seq"]) for r in found)
+
+    deliver(f"{scratch}/feed", "b1", [rows[s] for s in (5, 6, 7)], 1)
+    assert search() == [(1, 5), (1, 6), (1, 7)]
+    deliver(f"{scratch}/feed", "b2", [rows[s] for s in (1, 2, 6)], 2)
+    assert search() == [(1, 1), (1, 2), (1, 5), (1, 6), (1, 7)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import compare
 from edge_rows import edge_rows
 from feed_files import deliver
+from salescope.operators.aggregates import sales_activity
 from salescope.plans import loads, reports
 from salescope.sources import read_table
 from salescope.streaming import jobs, sinks
@@ -305,3 +306,33 @@ def test_retried_micro_batch_changes_nothing(spark, scratch):
         assert sorted(r["seq"] for r in new.collect()) == [1, 2]
         sinks.mark_counted(new, log, 0)
     assert sinks.uncounted(batch, log, 1).count() == 0
+
+
+def test_folding_changes_keeps_the_table(spark, scratch, monkeypatch):
+    src = f"{scratch}/feed"
+    for i, seq in enumerate((8, 1, 2, 3, 4, 5, 6, 7, 2)):
+        deliver(src, f"b{i}", pick(seq), i)
+    tables = {}
+    for every in (1000, 2):
+        monkeypatch.setattr(sinks, "FOLD_EVERY", every)
+        out = f"{scratch}/fold{every}"
+        none = spark.createDataFrame([], "country string, count long")
+        people = spark.createDataFrame([("c9", "Chad")], "customer_id string, country string")
+        run(jobs.country_count_load(spark, src, f"{out}/counts", f"{out}/ck1", none, max_files_per_trigger=1))
+        run(jobs.customer_table_load(spark, src, f"{out}/people", f"{out}/ck2", people, max_files_per_trigger=1))
+        tables[every] = [
+            sorted(map(repr, sinks.read_keyed_table(spark, f"{out}/{name}", key).collect()))
+            for name, key in (("counts", "country"), ("people", "customer_id"))
+        ]
+        assert spark.read.parquet(f"{out}/counts/bases").count() == (1 if every == 1000 else 5)
+    assert tables[1000] == tables[2]
+
+
+def test_late_sales_correct_their_own_hour(spark, scratch, data_dir):
+    sales = read_table(spark, os.path.join(data_dir, "sf0.001"), "sale_events")
+    for part in (2, 0, 1, 2):
+        sales.where(F.col("seq") % 3 == part).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    run(jobs.sales_activity_load(spark, f"{scratch}/feed", f"{scratch}/activity", f"{scratch}/ck", max_files_per_trigger=1))
+    stored = sinks.read_keyed_table(spark, f"{scratch}/activity", ["hour", "country"])
+    want = sales_activity(sales.dropDuplicates(["seq"]))
+    assert compare.diff(compare.spark_rows(stored), compare.spark_rows(want)) is None
