@@ -310,8 +310,8 @@ def test_retried_micro_batch_changes_nothing(spark, scratch):
 
 def test_folding_changes_keeps_the_table(spark, scratch, monkeypatch):
     src = f"{scratch}/feed"
-    for i, seq in enumerate((8, 1, 2, 3, 4, 5, 6, 7, 2)):
-        deliver(src, f"b{i}", pick(seq), i)
+    for i, seqs in enumerate(((8, 7), (1, 2), (5, 6), (3, 4), (2, 8))):
+        deliver(src, f"b{i}", pick(*seqs), i)
     tables = {}
     for every in (1000, 2):
         monkeypatch.setattr(sinks, "FOLD_EVERY", every)
@@ -324,7 +324,7 @@ def test_folding_changes_keeps_the_table(spark, scratch, monkeypatch):
             sorted(map(repr, sinks.read_keyed_table(spark, f"{out}/{name}", key).collect()))
             for name, key in (("counts", "country"), ("people", "customer_id"))
         ]
-        assert spark.read.parquet(f"{out}/counts/bases").count() == (1 if every == 1000 else 5)
+        assert spark.read.parquet(f"{out}/counts/bases").count() == (1 if every == 1000 else 3)
     assert tables[1000] == tables[2]
 
 
