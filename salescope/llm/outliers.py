@@ -135,7 +135,7 @@ def robust_estimates(vectors: DataFrame, x: list[str], part: float = 0.75, steps
     return cut_lineage(estimate.join(middle, "group").withColumn("scale", F.greatest(F.col("middle") / F.lit(normal), F.lit(1.0))), "outliers")
 
 
-def judge_quality(docs: DataFrame, distance: float = 7.0, least_group: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, distance: float = 4.0, least_group: int = 100) -> DataFrame:
     """Keep or reject every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``).
 
     Returns the counts ``n_words``, ``word_chars``, ``n_symbols``,
@@ -143,7 +143,8 @@ def judge_quality(docs: DataFrame, distance: float = 7.0, least_group: int = 100
     words, or more than half of them repeated), ``kept`` and ``distance``, the
     Mahalanobis distance from the documents of the same language and source.
 
-    A document is rejected if ``base_failed`` or farther than ``distance``.
+    A document is rejected if ``base_failed`` or farther than ``distance``;
+    99.7 % of normally distributed documents lie within the default.
     Groups with fewer than ``least_group`` documents that pass the base rules
     are estimated together; if even these are fewer, none of theirs is
     rejected for its distance, which is then null.  A null language or source

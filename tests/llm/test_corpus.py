@@ -138,6 +138,15 @@ def test_quality_rejects_what_is_unlike_its_group(spark):
     assert {r.doc_id for r in outliers.judge_quality(docs).where("NOT kept").collect()} == set(range(300, 320))
 
 
+def test_quality_rejects_moderately_odd_texts(spark):
+    texts = [" ".join(prose(i, 100 + i)) for i in range(300)]
+    texts += [" ".join(f"{w} |" if k % 2 else w for k, w in enumerate(prose(i, 150))) for i in range(20)]  # like menus
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    judged = outliers.judge_quality(docs).cache()
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == set(range(300, 320))
+    assert judged.where("doc_id >= 300").agg(F.max("distance")).first()[0] < 7
+
+
 def test_url_verdicts(spark):
     urls = [f"https://A.shop.example/{part}/{i}" for part in ("bad", "good") for i in range(60)]
     urls += ["no scheme", None, "http://", "http://x.net", "http://x.net/a?b", "http://internet/a", "http://a.shop.example#x"]
