@@ -139,8 +139,13 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(each, "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, profiles: Profiles, least: float = 0.1) -> DataFrame:
-    """Rows of ``docs`` whose language is identified with a score of at least ``least``."""
+def with_known_language(docs: DataFrame, profiles: Profiles, least: float = 0.35) -> DataFrame:
+    """Rows of ``docs`` whose language is identified with a score of at least ``least``.
+
+    Texts in languages that weren't learned, and random letters, score up to
+    about 0.34 even if they share their alphabet with a learned one; texts like
+    those learned from score 0.36 or more, short ones included.
+    """
     unsure = identify_languages(docs, profiles).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
     rejected = cut_lineage(unsure.select("doc_id").distinct(), "languages")
     return docs.join(small_side(rejected), "doc_id", "left_anti")

@@ -178,6 +178,20 @@ def test_languages(spark, data_dir, docs):
     assert {r.lang_pred for r in languages.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_unlearned_languages_are_unknown(spark, data_dir):
+    labelled = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    texts = [
+        "The cat is on the table.", "Thank you", "Yes",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "xqz vkjw pzzt qhgf wxcv bnmk jjqp zxtr kqwv ghfd",  # random letters, made up for the test
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    profiles = languages.learn_profiles(labelled)
+    assert {r.doc_id for r in languages.with_known_language(docs, profiles).collect()} == {0, 1, 2}
+    assert languages.with_known_language(labelled, profiles).count() == labelled.count()
+
+
 TOKEN_TEXTS = ["a  b", "a \n b", " \n \n x", "it's  <|endoftext|> fine<|endoftext|>", "tab\tand space ", "  x  y", "aaaa" * 500, "日本語 テスト", "\x1c x \x85 y"]
 
 
