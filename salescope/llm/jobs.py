@@ -48,7 +48,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page's url is let through."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    return url_templates.judge_urls(pages, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+    labels = url_templates.labels_by_text(pages, documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+    return url_templates.judge_urls(pages, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"], labels=labels)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

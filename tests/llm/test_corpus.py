@@ -166,6 +166,28 @@ def test_url_templates_carry_labels_to_similar_pages(spark):
     assert {r.key[0]: r.template[0] for r in tree.collect()} == {"ads": "ads", "news": "news", "p0": "p0"}
 
 
+def test_similar_paths_without_labels_merge(spark):
+    rows = [("h", ["a"], 40, 40, 40), ("h", ["b"], 40, 40, 40), ("h", ["c"], 9, 0, 0), ("i", ["a"], 40, 40, 40), ("i", ["c"], 9, 0, 0)]
+    tree = url_templates.path_templates(spark.createDataFrame(rows, "host string, key array<string>, pages long, labelled long, blocked long"))
+    assert {(r.host, r.key[0]): r.template[0] for r in tree.collect()} == {
+        ("h", "a"): "*", ("h", "b"): "*", ("h", "c"): "*", ("i", "a"): "*", ("i", "c"): "c",
+    }
+
+
+def test_urls_are_judged_by_the_texts_of_their_pages(spark):
+    # Pages and labels are made up for the test.
+    texts = [" ".join(prose(i, 30)) for i in range(120)]
+    docs = spark.createDataFrame([(i, f"Title\n{t}") for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(120)], "doc_id long, quality int")
+    pages = [(i, f"http://h.example/{'junk' if i < 60 else 'news'}/{i}", f"<h1>Title</h1><p><b>{t[:9]}</b>{t[9:]}</p>") for i, t in enumerate(texts)]
+    pages += [(200, "http://h.example/junk/x1", "<p>new"), (201, "http://h.example/news/x1", None), (202, "http://other.example/a", "<p>new")]
+    pages += [(300 + i, f"http://ruled.example/{i}", None) for i in range(2000)]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    known = url_templates.labels_by_text(pages, docs, labels)
+    got = {r.page_id: r.verdict for r in url_templates.judge_urls(pages, ["ruled.example/"], labels=known).collect()}
+    assert (got[0], got[60], got[200], got[201], got[202]) == ("block", "allow", "block", "allow", "allow")
+
+
 def test_languages(spark, data_dir, docs):
     labelled = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     profiles = languages.learn_profiles(labelled.where(~languages.held_out()), sample=200)
