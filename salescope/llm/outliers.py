@@ -145,25 +145,25 @@ def judge_quality(docs: DataFrame, distance: float = 4.0, least_group: int = 100
 
     A document is rejected if ``base_failed`` or farther than ``distance``;
     99.7 % of normally distributed documents lie within the default.
-    Groups with fewer than ``least_group`` documents that pass the base rules
-    are estimated together; if even these are fewer, none of theirs is
-    rejected for its distance, which is then null.  A null language or source
+    Where fewer than ``least_group`` documents of a language and source pass
+    the base rules, all documents of the language are the measure, and where
+    these are too few as well, all documents.  A null language or source
     is a group of its own, a null text counts as empty, repeated rows are
     judged alike, and other columns are ignored.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = cut_lineage(text_statistics(docs).withColumn("base_failed", failed), "outliers")
     x = [f"x{i}" for i in range(len(_vector()))]
-    own = F.to_json(F.array("lang", "source"))
-    vectors = counted.select("*", own.alias("own"), *(c.alias(name) for name, c in zip(x, _vector())))
-    large = vectors.where(~F.col("base_failed")).groupBy("own").agg((F.count("*") >= least_group).alias("large"))
-    large = small_side(cut_lineage(large, "outliers"))
-    grouped = vectors.join(large, "own", "left").withColumn("group", F.when(F.col("large"), F.col("own")).otherwise("others"))
-    passed = cut_lineage(grouped.where(~F.col("base_failed")).select("group", *x), "outliers")
-    estimates = robust_estimates(passed, x)
-    enough = passed.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= least_group).select("group")
-    estimates = small_side(cut_lineage(estimates.join(enough, "group"), "outliers"))
-    measured = grouped.join(estimates, "group", "left").withColumn("distance", F.sqrt(_distance(x) / F.col("scale")))
+    levels = {"own": F.to_json(F.array("lang", "source")), "wide": F.to_json(F.array("lang")), "all": F.lit("all")}
+    vectors = counted.select("*", *(c.alias(name) for name, c in levels.items()), *(c.alias(name) for name, c in zip(x, _vector())))
+    sizes = cut_lineage(vectors.groupBy("own", "wide").agg(F.count_if(~F.col("base_failed")).alias("n")), "outliers")
+    totals = sizes.groupBy("wide").agg(F.sum("n").alias("total"))
+    group = F.when(F.col("n") >= least_group, F.col("own")).when(F.col("total") >= least_group, F.col("wide")).otherwise("all")
+    chosen = cut_lineage(sizes.join(totals, "wide").select("own", group.alias("group")), "outliers")
+    used = small_side(cut_lineage(chosen.select("group").distinct(), "outliers"))
+    passed = vectors.where(~F.col("base_failed")).select(F.explode(F.array(*levels)).alias("group"), *x).join(used, "group", "left_semi")
+    estimates = small_side(robust_estimates(cut_lineage(passed, "outliers"), x))
+    measured = vectors.join(small_side(chosen), "own").join(estimates, "group", "left").withColumn("distance", F.sqrt(_distance(x) / F.col("scale")))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= distance, F.lit(True))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance"

@@ -147,6 +147,19 @@ def test_quality_rejects_moderately_odd_texts(spark):
     assert judged.where("doc_id >= 300").agg(F.max("distance")).first()[0] < 7
 
 
+def test_quality_of_small_groups(spark):
+    plain = [" ".join(prose(i, 100 + i)) for i in range(300)]
+    long_words = [" ".join(w * 4 for w in prose(i, 100 + i)) for i in range(300)]
+    rows = [(t, "en", "s") for t in plain] + [(t, "de", "s") for t in long_words]
+    rows += [(plain[0], "en", "few"), (long_words[0], "en", "few"), (long_words[0], "de", "few"), (plain[0], "de", "few")]
+    rows += [(plain[0], "fr", "few"), (" ".join(f"{w}$$$" for w in prose(1, 150)), "fr", "few")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    judged = outliers.judge_quality(docs).cache()
+    assert judged.count() == len(rows) and judged.where("distance IS NULL").count() == 0
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == {601, 603, 605}
+    assert outliers.judge_quality(docs.where("doc_id < 50 OR doc_id = 605")).where("NOT kept").first().doc_id == 605
+
+
 def test_url_verdicts(spark):
     urls = [f"https://A.shop.example/{part}/{i}" for part in ("bad", "good") for i in range(60)]
     urls += ["no scheme", None, "http://", "http://x.net", "http://x.net/a?b", "http://internet/a", "http://a.shop.example#x"]
