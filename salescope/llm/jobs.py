@@ -12,11 +12,14 @@ from salescope.llm import (
     languages,
     mixing,
     outliers,
+    page_text,
     personal_data,
+    spelling,
     tiling,
     token_counts,
     token_files,
     url_templates,
+    whitening,
 )
 from salescope.session import run_dir
 
@@ -83,3 +86,18 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, and whether it exceeds 512."""
     return token_counts.count_tokens(documents(spark, folder), vocabulary("byte_bpe_50k.json"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual form of every word of seven letters or more that the documents hold twice or more."""
+    return spelling.spelling_forms(spelling.count_words(documents(spark, folder)))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 leading principal components, each with variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
