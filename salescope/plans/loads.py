@@ -288,7 +288,7 @@ def write_events(spark: SparkSession, folder: str) -> DataFrame:
     rewarded = _reward_run(spark, folder)
 
     def changes(table: str, schema: str) -> DataFrame:
-        return spark.readStream.schema(schema).parquet(f"{table}/changes")
+        return spark.readStream.schema(schema).parquet(table)
 
     rewards = "seq long, customer_id string, total_spent double, email string, discount_percentage double, coupon_code string, timestamp long"
     streams = {

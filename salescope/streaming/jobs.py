@@ -7,29 +7,30 @@ repeats.  Jobs return the started queries; a caller waits on them
 
 Messages may arrive in any order and more than once.  None is dropped for being
 late.  Tables of messages and tables that keep the latest message of a key hold
-copies harmlessly and are read without them; jobs that add up messages look up
-in a log which ones they have counted (see ``sinks``).
+copies harmlessly and are read without them.  Jobs that add up messages drop
+copies and keep their totals in Spark's state store, so a micro-batch touches only
+its own keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import contextmanager
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope import functions as fn
-from salescope.operators import projections, running
-from salescope.operators.aggregates import latest_non_null, sales_activity, spendable
+from salescope.operators import projections
+from salescope.operators.aggregates import customer_spend, sales_activity
 from salescope.operators.quality import point_reject_reason, reject_reason
-from salescope.operators.rewards import COUPON, DISCOUNT, THRESHOLD, reward_outbox, rewards
-from salescope.operators.upserts import latest_per_key
+from salescope.operators.rewards import COUPON, DISCOUNT, THRESHOLD, reward_outbox, reward_rows
+from salescope.operators.upserts import evolve_table, latest_per_key
 from salescope.schemas import REWARD_COLUMNS
 from salescope.sources import read_sales
-from salescope.streaming import sinks
+from salescope.streaming import ordered_spend, sinks
+from salescope.streaming.ordered_spend import REORDER
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -53,24 +54,28 @@ def sales_stream(
     return read_sales(spark, source, True, file_pattern, max_files_per_trigger)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
 def partitions_at_start(spark: SparkSession, n: int | None):
-    """Start queries with ``n`` shuffle (and state) partitions.
+    """Start queries with ``n`` shuffle (and state) partitions and state kept on disk.
 
     A streaming query copies the session settings when it starts and keeps
     its state partitioning in the checkpoint for good, so the number is
     chosen here, at the first start, and the session is left as it was.
     """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(n)))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    if n is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(int(n))
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, partitions: int | None = None) -> StreamingQuery:
@@ -235,6 +240,18 @@ def location_index_load(
 # Keyed tables
 
 
+def _upsert_latest(
+    existing: DataFrame, rows: DataFrame, key: str, table: str, checkpoint: str, trigger: dict, partitions: int | None
+) -> StreamingQuery:
+    """Keep the latest row of each key in ``table``; ``existing`` rows come before all others."""
+    opening = sinks.opening_stream(existing.withColumn("seq", F.lit(sinks.OPENING)), f"{checkpoint}/opening")
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        sinks.append_changes(latest_per_key(batch, key), table, epoch_id)
+
+    return _batch_sink(evolve_table(opening, rows), apply, f"{checkpoint}/query", trigger, partitions=partitions)
+
+
 def customer_table_load(
     spark: SparkSession, source: str, table: str, checkpoint: str, existing: DataFrame,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
@@ -242,17 +259,11 @@ def customer_table_load(
 ) -> list[StreamingQuery]:
     """Upsert customer profiles into the customers table at ``table``.
 
-    ``existing`` is the table before loading; it becomes the table's base
-    the first time the job runs.  Per micro-batch the latest profile of each
-    customer is appended as a change; the highest ``seq`` wins on read.
+    ``existing`` is the table before loading.  Per micro-batch the latest
+    profile of each customer is stored; the highest ``seq`` wins on read.
     """
-    sinks.create_keyed_table(existing, table)
     profiles = projections.customer_profiles(sales_stream(spark, source, file_pattern, max_files_per_trigger))
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        sinks.append_changes(latest_per_key(batch, "customer_id"), table, epoch_id, "customer_id")
-
-    return [_batch_sink(profiles, apply, checkpoint, trigger, partitions=state_partitions)]
+    return [_upsert_latest(existing, profiles, "customer_id", table, checkpoint, trigger, state_partitions)]
 
 
 def transaction_table_load(
@@ -265,27 +276,33 @@ def transaction_table_load(
     Lines of one order collapse into the highest-``seq`` line.  No output
     column holds a raw card number.
     """
-    sinks.create_keyed_table(existing, table)
     msgs = sales_stream(spark, source, file_pattern, max_files_per_trigger)
-    tx = projections.transactions(msgs, now)
     reason = reject_reason(projections.TRANSACTION_REQUIRED, finite_price=False)
     rejects = msgs.where(~projections.has_transaction_fields()).select(
         "seq", reason.alias("reason"), fn.mask_card("card_number").alias("card_masked")
     )
+    return [
+        _upsert_latest(existing, projections.transactions(msgs, now), "order_id", table, f"{checkpoint}/transactions", trigger, state_partitions),
+        _file_sink(rejects, f"{table}_rejects", f"{checkpoint}/rejects", trigger, partitions=state_partitions),
+    ]
+
+
+# ---------------------------------------------------------------------------
+# Running totals
+
+
+def _once(spark: SparkSession, source: str, file_pattern: str | None, max_files_per_trigger: int | None, *columns: str) -> DataFrame:
+    """Some columns of the feed as a stream, every message once, however late a copy of it comes."""
+    return sales_stream(spark, source, file_pattern, max_files_per_trigger).select("seq", *columns).dropDuplicates(["seq"])
+
+
+def _store_totals(totals: DataFrame, table: str, checkpoint: str, trigger: dict, partitions: int | None) -> StreamingQuery:
+    """Store the totals that a micro-batch changed; they replace those of earlier ones."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        sinks.append_changes(latest_per_key(batch, "order_id"), table, epoch_id, "order_id")
+        sinks.append_changes(batch.withColumn("seq", F.lit(epoch_id).cast("long")), table, epoch_id)
 
-    return [
-        _batch_sink(tx, apply, f"{checkpoint}/transactions", trigger, partitions=state_partitions),
-        _file_sink(
-            rejects,
-            f"{table}_rejects",
-            f"{checkpoint}/rejects",
-            trigger,
-            partitions=state_partitions,
-        ),
-    ]
+    return _batch_sink(totals, apply, checkpoint, trigger, "update", partitions)
 
 
 def country_count_load(
@@ -293,26 +310,11 @@ def country_count_load(
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Resume running counts per country and upsert them into ``table``.
-
-    Each micro-batch adds its new messages to the counts that the table held
-    before it and appends the new totals, which replace the old ones.
-    """
-    sinks.create_keyed_table(existing.select("country", "count"), table)
-    rows = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(F.col("country").isNotNull()).select("seq", "country")
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        new = sinks.uncounted(batch, f"{table}/counted", epoch_id).persist()
-        prior = sinks.read_keyed_table(spark, table, "country", before=epoch_id).withColumnRenamed("count", "prior")
-        added = new.groupBy("country").agg(F.count(F.lit(1)).alias("added"))
-        changes = added.join(prior, "country", "left").select(
-            "country", (F.col("added") + F.coalesce("prior", F.lit(0))).cast("long").alias("count"), F.lit(epoch_id).cast("long").alias("seq")
-        )
-        sinks.append_changes(changes, table, epoch_id, "country")
-        sinks.mark_counted(new, f"{table}/counted", epoch_id)
-        new.unpersist()
-
-    return [_batch_sink(rows, apply, checkpoint, trigger, partitions=state_partitions)]
+    """Resume running counts per country from ``existing`` and upsert them into ``table``."""
+    opening = sinks.opening_stream(existing.select("country", F.col("count").cast("long").alias("n")), f"{checkpoint}/opening")
+    rows = _once(spark, source, file_pattern, max_files_per_trigger, "country").select("country", F.lit(1).cast("long").alias("n"))
+    counts = rows.union(opening).where(F.col("country").isNotNull()).groupBy("country").agg(F.sum("n").alias("count"))
+    return [_store_totals(counts, table, f"{checkpoint}/query", trigger, state_partitions)]
 
 
 def sales_activity_load(
@@ -325,39 +327,8 @@ def sales_activity_load(
     The sale time decides the hour, so a message that arrives late corrects the
     stored row of its own hour, however long ago that was.
     """
-    sinks.create_keyed_table(spark.createDataFrame([], "hour timestamp, country string, sales long, revenue decimal(38,2)"), table)
-    rows = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(F.col("timestamp").isNotNull())
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        new = sinks.uncounted(batch, f"{table}/counted", epoch_id).persist()
-        added = sales_activity(new)
-        prior = sinks.read_keyed_table(spark, table, ["hour", "country"], before=epoch_id).select(
-            F.col("hour").alias("_hour"), F.col("country").alias("_country"), F.col("sales").alias("_sales"), F.col("revenue").alias("_revenue")
-        )
-        same = (F.col("hour") == F.col("_hour")) & F.col("country").eqNullSafe(F.col("_country"))
-        changes = added.join(prior, same, "left").select(
-            "hour", "country", (F.col("sales") + F.coalesce("_sales", F.lit(0))).alias("sales"),
-            (F.col("revenue") + F.coalesce("_revenue", F.lit(0))).cast("decimal(38,2)").alias("revenue"), F.lit(epoch_id).cast("long").alias("seq"),
-        )
-        sinks.append_changes(changes, table, epoch_id, ["hour", "country"])
-        sinks.mark_counted(new, f"{table}/counted", epoch_id)
-        new.unpersist()
-
-    columns = rows.select("seq", "timestamp", "country", "price", "quantity")
-    return [_batch_sink(columns, apply, checkpoint, trigger, partitions=state_partitions)]
-
-
-def _spend_rows(spark: SparkSession, source: str, file_pattern: str | None, max_files_per_trigger: int | None) -> DataFrame:
-    """What spend is added up from, as a stream."""
-    rows = sales_stream(spark, source, file_pattern, max_files_per_trigger).where(spendable())
-    return rows.select("seq", "customer_id", "price", "quantity", "email")
-
-
-def _with_current_email(new: DataFrame, state: DataFrame) -> DataFrame:
-    """``new`` without emails older than the one that the state keeps."""
-    known = state.where("email_seq IS NOT NULL").select("customer_id", "email_seq")
-    newer = F.col("email_seq").isNull() | (F.col("seq") > F.col("email_seq"))
-    return new.join(known, "customer_id", "left").withColumn("email", F.when(newer, F.col("email"))).drop("email_seq")
+    rows = _once(spark, source, file_pattern, max_files_per_trigger, "timestamp", "country", "price", "quantity")
+    return [_store_totals(sales_activity(rows), table, checkpoint, trigger, state_partitions)]
 
 
 def customer_spend_load(
@@ -366,26 +337,8 @@ def customer_spend_load(
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Upsert the running spend per customer, with the latest non-null email, into a keyed table."""
-    empty = spark.createDataFrame([], "customer_id string, total_spend double, email string, email_seq long")
-    sinks.create_keyed_table(empty, table)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        new = sinks.uncounted(batch, f"{table}/counted", epoch_id).persist()
-        prior = sinks.read_keyed_table(spark, table, "customer_id", before=epoch_id)
-        added = _with_current_email(new, prior).groupBy("customer_id").agg(
-            F.sum(fn.line_amount("price", "quantity")).alias("added"), latest_non_null("email").alias("new_email"),
-            F.max(F.when(F.col("email").isNotNull(), F.col("seq"))).alias("new_email_seq"),
-        )
-        total = F.col("added") + F.coalesce(fn.money("total_spend"), F.lit(0))
-        changes = added.join(prior, "customer_id", "left").select(
-            "customer_id", total.cast("double").alias("total_spend"), F.coalesce("new_email", "email", F.lit("")).alias("email"),
-            F.coalesce("new_email_seq", "email_seq").alias("email_seq"), F.lit(epoch_id).cast("long").alias("seq"),
-        )
-        sinks.append_changes(changes, table, epoch_id, "customer_id")
-        sinks.mark_counted(new, f"{table}/counted", epoch_id)
-        new.unpersist()
-
-    return [_batch_sink(_spend_rows(spark, source, file_pattern, max_files_per_trigger), apply, checkpoint, trigger, partitions=state_partitions)]
+    rows = _once(spark, source, file_pattern, max_files_per_trigger, "customer_id", "price", "quantity", "email")
+    return [_store_totals(customer_spend(rows), table, checkpoint, trigger, state_partitions)]
 
 
 # ---------------------------------------------------------------------------
@@ -397,60 +350,52 @@ def reward_job(
     threshold: float = THRESHOLD, discount: float = DISCOUNT, coupon: str = COUPON,
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
     state_partitions: int | None = None, now: Column | None = None, publish: Callable[[DataFrame], None] | None = None,
-    **message: str,
+    reorder: int = REORDER, **message: str,
 ) -> list[StreamingQuery]:
     """Resume customer spend and issue one coupon per customer, ever.
 
     Writes three keyed tables below ``target``: ``spend_state`` (customer,
     email, total, rewarded), ``rewards`` and ``outbox`` (one message per
     reward with a usable recipient; nothing is sent).  ``state`` is the
-    saved reward state to resume from.  All rewards of a run carry the time
-    ``now``, by default that of its start.  ``publish`` gets the rewards of every
-    micro-batch as they are issued; a retried micro-batch gives it the same ones.
-
-    Each micro-batch continues the running spend from the state before it, with
-    the batch operators, so no task holds all messages of one customer.
+    saved reward state to resume from.  Rewards carry the time ``now``, by
+    default that of their micro-batch, which a retry keeps.  ``publish`` gets the
+    rewards of every micro-batch as they are issued; a retried one gives the same.
+
+    Spend is added up in ``seq`` order: messages wait until the log is
+    ``reorder`` positions past them, so how they are cut into micro-batches, and
+    delays up to there, change nothing (see ``ordered_spend``).  With
+    ``availableNow`` the log counts as complete at the end, which settles those
+    still waiting; if files are limited per trigger, the job reads them all before
+    it returns the query that does so.
     """
-    if now is None:
-        now = F.lit(datetime.now(timezone.utc))
-    if state is None:
-        state = spark.createDataFrame([], "customer_id string, email string, total_spend double, rewarded boolean")
-    base = state.select("customer_id", "email", "total_spend", "rewarded", F.lit(None).cast("long").alias("email_seq"))
-    sinks.create_keyed_table(base, f"{target}/spend_state")
-    empty_rewards = spark.createDataFrame(
-        [], "customer_id string, total_spent double, email string, discount_percentage double, coupon_code string, timestamp long"
-    )
-    sinks.create_keyed_table(empty_rewards, f"{target}/rewards")
-    sinks.create_keyed_table(reward_outbox(empty_rewards, **message), f"{target}/outbox")
-    log = f"{target}/spend_state/counted"
+    opening = None if state is None else sinks.opening_stream(state.select("customer_id", "email", "total_spend", "rewarded"), f"{checkpoint}/opening")
+    closing = f"{checkpoint}/closing"
+    ordered_spend.close_log(spark, closing, 0)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        new = sinks.uncounted(batch, log, epoch_id).persist()
-        prior = sinks.read_keyed_table(spark, f"{target}/spend_state", "customer_id", before=epoch_id)
-        current = _with_current_email(new, prior)
-        touched = prior.join(new.select("customer_id").distinct(), "customer_id", "left_semi").persist()
-        updates = running.customer_spend_updates(current, initial=touched).persist()
-        issued = rewards(updates, threshold, discount, coupon, now, touched.where("rewarded")).persist()
-        sinks.append_changes(issued, f"{target}/rewards", epoch_id, "customer_id")
-        sinks.append_changes(reward_outbox(issued, **message), f"{target}/outbox", epoch_id, "customer_id")
+        batch.persist()
+        issued = reward_rows(batch.where("crossed").select("seq", "customer_id", F.col("total_spend").alias("total_spent"), "email", "time"), F.col("time"), discount, coupon)
+        sinks.append_changes(issued, f"{target}/rewards", epoch_id)
+        sinks.append_changes(reward_outbox(issued, **message), f"{target}/outbox", epoch_id)
         if publish is not None:
             publish(issued)
-        finals = updates.groupBy("customer_id").agg(
-            F.max_by("total_spend", "seq").alias("total_spend"), F.max_by("email", "seq").alias("email"),
-            (F.max("total_spend") >= threshold).alias("crossed"),
-        )
-        emails = current.where("email IS NOT NULL").groupBy("customer_id").agg(F.max("seq").alias("new_email_seq"))
-        before = touched.select("customer_id", "rewarded", "email_seq")
-        snapshot = finals.join(before, "customer_id", "left").join(emails, "customer_id", "left").select(
-            "customer_id", "email", "total_spend", (F.col("crossed") | F.coalesce("rewarded", F.lit(False))).alias("rewarded"),
-            F.coalesce("new_email_seq", "email_seq").alias("email_seq"), F.lit(epoch_id).cast("long").alias("seq"),
-        )
-        sinks.append_changes(snapshot, f"{target}/spend_state", epoch_id, "customer_id")
-        sinks.mark_counted(new, log, epoch_id)
-        for frame in (new, touched, updates, issued):
-            frame.unpersist()
-
-    return [_batch_sink(_spend_rows(spark, source, file_pattern, max_files_per_trigger), apply, checkpoint, trigger, partitions=state_partitions)]
+        spent = batch.where("NOT crossed").select("customer_id", "email", "total_spend", "rewarded", F.lit(epoch_id).cast("long").alias("seq"))
+        sinks.append_changes(spent, f"{target}/spend_state", epoch_id)
+        batch.unpersist()
+
+    def start() -> StreamingQuery:
+        rows = _once(spark, source, file_pattern, max_files_per_trigger, "customer_id", "price", "quantity", "email")
+        updates = ordered_spend.spend_in_order(rows, opening, spark.readStream.schema(ordered_spend.POSITION).parquet(closing), threshold, reorder)
+        timed = updates.withColumn("time", F.current_timestamp() if now is None else now)
+        return _batch_sink(timed, apply, f"{checkpoint}/query", trigger, partitions=state_partitions)
+
+    if "availableNow" in trigger:
+        if max_files_per_trigger:
+            start().awaitTermination()
+        # One micro-batch reads all that is left, so the log may be closed with it.
+        last = read_sales(spark, source, file_pattern=file_pattern).agg(F.max("seq")).first()[0]
+        ordered_spend.close_log(spark, closing, (last or 0) + 2)
+    return [start()]
 
 
 def read_rewards(spark: SparkSession, target: str) -> DataFrame:
@@ -474,53 +419,25 @@ def batch_metrics(
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Per delivered batch: rows read, messages, and rows each branch passes.
+    """Per delivered batch: rows read (``<table>/read``), messages, and rows each branch passes (``<table>/passed``).
 
     Counts only; no raw field is written or logged.
     """
-    rows = read_sales(spark, source, True, file_pattern, max_files_per_trigger)
-    empty = spark.createDataFrame(
-        [], "batch_id long, epoch_id long, rows_read long, messages long, with_country long, with_location long"
+    read = sales_stream(spark, source, file_pattern, max_files_per_trigger).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_read"))
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    passed = _once(spark, source, file_pattern, max_files_per_trigger, "batch_id", "country", "latitude", "longitude").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count("country").alias("with_country"), F.count_if(located).alias("with_location")
     )
-    sinks.create_keyed_table(empty, table)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        new = sinks.uncounted(batch, f"{table}/counted", epoch_id).persist()
-        located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-        read = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_read"))
-        passed = new.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count("country").alias("with_country"),
-            F.count_if(located).alias("with_location"),
-        )
-        epoch = F.lit(epoch_id).cast("long")
-        counts = read.join(passed, "batch_id", "left").fillna(0).select(
-            "batch_id", epoch.alias("epoch_id"), "rows_read", "messages", "with_country", "with_location", epoch.alias("seq")
-        )
-        sinks.append_changes(counts, table, epoch_id, ["batch_id", "epoch_id"])
-        sinks.mark_counted(new, f"{table}/counted", epoch_id)
-        new.unpersist()
-
     return [
-        _batch_sink(
-            rows.select("seq", "batch_id", "country", "latitude", "longitude"),
-            apply,
-            checkpoint,
-            trigger,
-            partitions=state_partitions,
-        ),
+        _store_totals(counts, f"{table}/{name}", f"{checkpoint}/{name}", trigger, state_partitions)
+        for name, counts in (("read", read), ("passed", passed))
     ]
 
 
 def read_batch_metrics(spark: SparkSession, table: str) -> DataFrame:
-    """Metrics per delivered batch, summed over every delivery of it."""
-    per_epoch = sinks.read_keyed_table(spark, table, ["batch_id", "epoch_id"])
-    return per_epoch.groupBy("batch_id").agg(
-        F.sum("rows_read").cast("long").alias("rows_read"),
-        F.sum("messages").cast("long").alias("messages"),
-        F.sum("with_country").cast("long").alias("with_country"),
-        F.sum("with_location").cast("long").alias("with_location"),
-    )
+    """Metrics per delivered batch, over every delivery of it."""
+    read, passed = (sinks.read_keyed_table(spark, f"{table}/{name}", "batch_id") for name in ("read", "passed"))
+    return read.join(passed, "batch_id")
 
 
 def sales_processor(
@@ -529,18 +446,25 @@ def sales_processor(
     file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """The whole sales topology: customer, transaction, country-count and
-    reward branches over one feed, each with its own sink and checkpoint."""
+    """The whole sales topology: customer, transaction, country-count and reward branches over one feed.
+
+    One query reads the feed and stores each of its micro-batches once, as
+    columns, in ``<target>/messages``.  The branches stream from there, each
+    with its own checkpoint, and read only the columns that they need.  The
+    first micro-batches are stored before the branches start.
+    """
+    stored = sales_table_load(spark, source, target, f"{checkpoint}/feed", file_pattern, trigger, max_files_per_trigger, state_partitions)
+    for query in stored:
+        if "availableNow" in trigger:
+            query.awaitTermination()
+        else:
+            query.processAllAvailable()
+    messages = f"{target}/messages"
+    common = {"trigger": trigger, "max_files_per_trigger": max_files_per_trigger, "state_partitions": state_partitions}
     return (
-        customer_table_load(spark, source, f"{target}/customers", f"{checkpoint}/customers", customers,
-                            file_pattern, trigger, max_files_per_trigger, state_partitions)
-        + transaction_table_load(spark, source, f"{target}/transactions", f"{checkpoint}/transactions", transactions,
-                                 file_pattern, trigger, max_files_per_trigger=max_files_per_trigger,
-                                 state_partitions=state_partitions)
-        + country_count_load(spark, source, f"{target}/country_counts", f"{checkpoint}/country_counts", country_counts,
-                             file_pattern, trigger, max_files_per_trigger, state_partitions)
-        + reward_job(spark, source, f"{target}/rewards", f"{checkpoint}/rewards", spend_state,
-                     file_pattern=file_pattern, trigger=trigger, max_files_per_trigger=max_files_per_trigger,
-                     state_partitions=state_partitions)
+        stored
+        + customer_table_load(spark, messages, f"{target}/customers", f"{checkpoint}/customers", customers, **common)
+        + transaction_table_load(spark, messages, f"{target}/transactions", f"{checkpoint}/transactions", transactions, **common)
+        + country_count_load(spark, messages, f"{target}/country_counts", f"{checkpoint}/country_counts", country_counts, **common)
+        + reward_job(spark, messages, f"{target}/rewards", f"{checkpoint}/rewards", spend_state, **common)
     )
-

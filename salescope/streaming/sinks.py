@@ -1,46 +1,30 @@
-"""Tables written by the jobs: message tables and keyed (upserted) tables.
+"""Tables written by the streaming jobs: plain Parquet folders.
 
 A message table comes straight from a stream through Spark's file sink, whose
 commit log makes every micro-batch land exactly once.  The feed itself may
 deliver a message again, any time later; :func:`read_messages` returns each
 ``seq`` once.
 
-A keyed table is a folder with a ``base`` snapshot (the table as it was when
-the job first started) and a ``changes`` folder of appended change rows, one
-part per micro-batch, each row carrying the ``seq`` of the message or the number
-of the micro-batch that it came from.  Reading the table takes, per key, the
-change with the highest ``seq`` or else the base row.  A retried micro-batch or a
-redelivered message appends rows identical to ones already there, which changes
-nothing, so no file is ever rewritten or removed.  Every ``FOLD_EVERY``
-micro-batches the changes so far are folded into a new base, so that a read
-costs the table and its latest changes however long the stream has run.  New nullable columns may appear in later
-changes; reading adds them to the table (additive schema evolution, nothing
-dropped or retyped).
-
-Jobs that add up messages keep a log of the ``seq`` values that they have
-counted, in ranges, so that a micro-batch is compared only with the ranges that
-it touches, however late its messages are.
+A keyed table has a folder per micro-batch with the rows that changed in it.
+Each row carries a ``seq``: that of its message or, for running totals, the
+number of the micro-batch.  The table is the row with the highest ``seq`` of each
+key, so a micro-batch that is tried again adds rows that are there already and
+changes nothing.  What jobs need to remember lies in Spark's state store.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salescope.operators.upserts import evolve_table, latest_per_key
+from salescope.operators.upserts import latest_per_key
 
-# Change-row column that orders updates of one key.
+# Column that orders the rows of one key.
 ORDER = "seq"
-# Order value of base rows: below every log position.
-BASE_ORDER = -(2**63)
-# Log positions per part of the log of counted messages.
-LOG_RANGE = 10_000_000
-# Micro-batches whose changes are folded into a new base together.
-FOLD_EVERY = 50
+# Order value of rows from before the stream: below every log position.
+OPENING = -(2**63)
 
 
 def _read_if_present(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
@@ -52,67 +36,27 @@ def _read_if_present(spark: SparkSession, path: str, merge_schema: bool = False)
         raise
 
 
-def create_keyed_table(base: DataFrame, path: str) -> None:
-    """Write the base snapshot of a keyed table unless it already exists.
-
-    Each attempt writes a folder of its own and names it in ``bases`` when it
-    is complete, so an attempt that was stopped halfway is never read.
-    """
-    if _read_if_present(base.sparkSession, f"{path}/bases") is None:
-        _add_base(base.withColumn(ORDER, F.lit(BASE_ORDER).cast("long")), path, 0)
-
-
-def _add_base(rows: DataFrame, path: str, epoch_id: int) -> None:
-    """Write a base that holds the changes of all micro-batches before ``epoch_id``."""
-    name = f"base/{uuid.uuid4().hex}"
-    rows.write.parquet(f"{path}/{name}")
-    entry = rows.sparkSession.createDataFrame([(name, int(epoch_id))], "name string, epoch long")
-    entry.coalesce(1).write.mode("append").parquet(f"{path}/bases")
+def opening_stream(existing: DataFrame, path: str) -> DataFrame:
+    """Rows that a table held before its stream, as a stream of their own.
 
-
-def _read_base(spark: SparkSession, path: str, before: int | None) -> tuple[DataFrame, int]:
-    """The latest base from before a micro-batch, and the first one that it lacks."""
-    bases = spark.read.schema("name string, epoch long").parquet(f"{path}/bases")
-    if before is not None:
-        bases = bases.where(F.col("epoch") <= before)
-    latest = bases.orderBy(F.desc("epoch"), "name").first()
-    return spark.read.parquet(f"{path}/{latest['name']}"), latest["epoch"]
-
-
-def append_changes(changes: DataFrame, path: str, epoch_id: int, key: str | list[str] | None = None) -> None:
-    """Append a micro-batch's change rows (with an ``seq`` column) to a keyed table.
-
-    With ``key`` given, earlier changes are folded into a new base when due.
+    They are stored below ``path`` at the first start; the query's checkpoint
+    makes them count once, however often it is started again.
     """
-    changes.write.mode("append").parquet(f"{path}/changes/epoch={int(epoch_id)}")
-    if key is not None and epoch_id and epoch_id % FOLD_EVERY == 0:
-        fold_changes(changes.sparkSession, path, key, epoch_id)
+    spark = existing.sparkSession
+    if _read_if_present(spark, path) is None:
+        existing.write.mode("append").parquet(path)
+    return spark.readStream.schema(existing.schema).parquet(path)
 
 
-def fold_changes(spark: SparkSession, path: str, key: str | list[str], epoch_id: int) -> None:
-    """Write a new base from the table as it was before micro-batch ``epoch_id``."""
-    _add_base(read_keyed_table(spark, path, key, keep_order=True, before=epoch_id), path, epoch_id)
+def append_changes(changes: DataFrame, path: str, epoch_id: int) -> None:
+    """Add the rows that changed in a micro-batch, each with its ``seq``, to a keyed table."""
+    changes.write.mode("append").parquet(f"{path}/epoch={int(epoch_id)}")
 
 
-def read_keyed_table(
-    spark: SparkSession, path: str, key: str | list[str], keep_order: bool = False, before: int | None = None
-) -> DataFrame:
-    """The current rows of a keyed table.
-
-    The ``seq`` of each row's latest change is dropped unless ``keep_order``
-    (rows that never changed then carry the lowest ``seq``).  ``before`` leaves
-    out changes from that micro-batch on.
-    """
-    base, first = _read_base(spark, path, before)
-    changes = _read_if_present(spark, f"{path}/changes", merge_schema=True)
-    if changes is None:
-        return base if keep_order else base.drop(ORDER)
-    recent = F.col("epoch") >= first
-    if before is not None:
-        recent &= F.col("epoch") < before
-    merged = latest_per_key(evolve_table(base, changes.where(recent).drop("epoch")), key, ORDER)
-    columns = [c for c in [*base.columns, *merged.columns] if c != ORDER]
-    return merged.select(*dict.fromkeys(columns), *([ORDER] if keep_order else []))
+def read_keyed_table(spark: SparkSession, path: str, key: str | list[str]) -> DataFrame:
+    """The latest row of each key, in the order of the stored columns."""
+    rows = spark.read.parquet(path).drop("epoch")
+    return latest_per_key(rows, key, ORDER).select(*(c for c in rows.columns if c != ORDER))
 
 
 def read_messages(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -121,32 +65,6 @@ def read_messages(spark: SparkSession, path: str, schema: StructType | None = No
     return reader.parquet(path).dropDuplicates([ORDER])
 
 
-def uncounted(batch: DataFrame, log: str, epoch_id: int) -> DataFrame:
-    """Messages of a micro-batch that no earlier one has counted, each once.
-
-    A retried micro-batch gets the same answer as at first, since only the
-    entries of earlier ones are looked at.
-    """
-    messages = batch.dropDuplicates([ORDER])
-    counted = _read_if_present(batch.sparkSession, log)
-    if counted is None:
-        return messages
-    # One value per LOG_RANGE log positions of the micro-batch.
-    touched = [r[0] for r in batch.select(_log_range()).distinct().collect()]
-    earlier = counted.where(F.col("part").isin(touched) & (F.col("epoch") < epoch_id))
-    return messages.join(earlier.select(ORDER), ORDER, "left_anti")
-
-
-def mark_counted(messages: DataFrame, log: str, epoch_id: int) -> None:
-    """Log the messages of a micro-batch once its results are written."""
-    entries = messages.select(ORDER, F.lit(epoch_id).cast("long").alias("epoch"), _log_range())
-    entries.repartition("part").write.mode("append").partitionBy("part").parquet(log)
-
-
-def _log_range() -> Column:
-    return F.floor(F.col(ORDER) / F.lit(LOG_RANGE)).cast("long").alias("part")
-
-
 def append_evolving(batch: DataFrame, path: str) -> StructType:
     """Append ``batch`` to the Parquet table at ``path``, widening its schema.
 

@@ -291,41 +291,69 @@ def test_one_batch_in_two_files_is_measured_whole(spark, scratch):
     assert [(r["rows_read"], r["messages"]) for r in jobs.read_batch_metrics(spark, f"{scratch}/metrics").collect()] == [(8, 8)]
 
 
-def test_an_unfinished_base_is_written_again(spark, scratch):
-    table, rows = f"{scratch}/table", spark.createDataFrame([("a", 1)], "k string, v long")
-    os.makedirs(f"{table}/base/stopped/_temporary")
-    sinks.create_keyed_table(rows, table)
-    sinks.create_keyed_table(rows.limit(0), table)
-    assert [tuple(r) for r in sinks.read_keyed_table(spark, table, "k").collect()] == [("a", 1)]
+def test_an_unfinished_opening_table_is_written_again(spark, scratch):
+    path, rows = f"{scratch}/opening", spark.createDataFrame([("a", 1)], "k string, v long")
+    os.makedirs(f"{path}/_temporary/0")
+    for start in (rows, rows.limit(0)):
+        assert sinks.opening_stream(start, path).isStreaming
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("a", 1)]
 
 
 def test_retried_micro_batch_changes_nothing(spark, scratch):
-    log, batch = f"{scratch}/log", spark.createDataFrame([(1,), (2,), (2,)], "seq long")
+    """A micro-batch that is stored again, whole or in part, gives the same table."""
+    table = f"{scratch}/totals"
+    for epoch, rows in ((0, [("a", 1, 0), ("b", 1, 0)]), (1, [("a", 2, 1)]), (1, [("a", 2, 1)]), (0, [("a", 1, 0)])):
+        sinks.append_changes(spark.createDataFrame(rows, "k string, total long, seq long"), table, epoch)
+    assert sorted(map(tuple, sinks.read_keyed_table(spark, table, "k").collect())) == [("a", 2), ("b", 1)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_rewards_follow_the_log_whatever_order_messages_arrive_in(spark, scratch, data_dir, seed):
+    """The feed cut at random, in random order and with copies gives the batch result, the spend state included."""
+    folder = os.path.join(data_dir, "odd" if seed == 1 else "sf0.001")
+    sales = read_table(spark, folder, "sale_events")
+    parts = sales.withColumn("part", F.pmod(F.xxhash64("seq", F.lit(seed)), F.lit(4)))
+    for part in (3, 0, 3, 2, 1):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    out, published = f"{scratch}/out", []
+    state = read_table(spark, folder, "spend_state")
+    run(jobs.reward_job(spark, f"{scratch}/feed", out, f"{scratch}/ck", state, max_files_per_trigger=1, state_partitions=4, publish=lambda rows: published.extend(rows.collect())))
+    columns = ["customer_id", "total_spent", "email"]
+    want = reports.resumed_rewards(spark, folder).select(*columns)
+    assert compare.diff(compare.spark_rows(jobs.read_rewards(spark, out).select(*columns)), compare.spark_rows(want)) is None
+    assert sorted(r["customer_id"] for r in published) == sorted(r["customer_id"] for r in want.collect())
+    spent = jobs.read_spend_state(spark, out).select("customer_id", "email", "total_spend", "rewarded")
+    assert compare.diff(compare.spark_rows(spent), compare.spark_rows(reports.spend_state_update(spark, folder))) is None
+
+
+def test_rewards_appear_while_the_log_goes_on(spark, scratch):
+    """Messages further back than the reordering range are settled before the log is closed."""
+    src, seen = f"{scratch}/feed", []
+    for order, seq in enumerate((2, 1, 3, 4, 5, 6, 7, 8)):
+        deliver(src, f"b{order}", pick(seq), order)
+    run(jobs.reward_job(spark, src, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1, reorder=3,
+                        publish=lambda rows: seen.append([r["customer_id"] for r in rows.collect()])))
+    rewarded = [i for i, customers in enumerate(seen) if customers]
+    assert sum(map(len, seen)) == 2 and rewarded[0] < 8
+    got = {r["customer_id"]: r["total_spent"] for r in jobs.read_rewards(spark, f"{scratch}/out").collect()}
+    assert got == {"c1": 5000.0, "c3": 6000.0}
+
+
+def test_topology_reads_the_feed_once(spark, scratch, data_dir):
+    """The branches give the tables of the single jobs; a second start adds nothing."""
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = [read_table(spark, folder, name) for name in ("customer_rows", "transaction_rows", "country_count_rows", "spend_state")]
+    out = f"{scratch}/out"
     for _ in range(2):
-        new = sinks.uncounted(batch, log, 0)
-        assert sorted(r["seq"] for r in new.collect()) == [1, 2]
-        sinks.mark_counted(new, log, 0)
-    assert sinks.uncounted(batch, log, 1).count() == 0
-
-
-def test_folding_changes_keeps_the_table(spark, scratch, monkeypatch):
-    src = f"{scratch}/feed"
-    for i, seqs in enumerate(((8, 7), (1, 2), (5, 6), (3, 4), (2, 8))):
-        deliver(src, f"b{i}", pick(*seqs), i)
-    tables = {}
-    for every in (1000, 2):
-        monkeypatch.setattr(sinks, "FOLD_EVERY", every)
-        out = f"{scratch}/fold{every}"
-        none = spark.createDataFrame([], "country string, count long")
-        people = spark.createDataFrame([("c9", "Chad")], "customer_id string, country string")
-        run(jobs.country_count_load(spark, src, f"{out}/counts", f"{out}/ck1", none, max_files_per_trigger=1))
-        run(jobs.customer_table_load(spark, src, f"{out}/people", f"{out}/ck2", people, max_files_per_trigger=1))
-        tables[every] = [
-            sorted(map(repr, sinks.read_keyed_table(spark, f"{out}/{name}", key).collect()))
-            for name, key in (("counts", "country"), ("people", "customer_id"))
-        ]
-        assert spark.read.parquet(f"{out}/counts/bases").count() == (1 if every == 1000 else 3)
-    assert tables[1000] == tables[2]
+        run(jobs.sales_processor(spark, folder, out, f"{scratch}/ck", *tables, file_pattern="sale_events.parquet", state_partitions=4))
+        for name, key, want in (
+            ("customers", "customer_id", loads.customer_table_load), ("transactions", "order_id", loads.transaction_table_load),
+            ("country_counts", "country", loads.country_count_load), ("rewards/spend_state", "customer_id", reports.spend_state_update),
+        ):
+            want = want(spark, folder)
+            got = sinks.read_keyed_table(spark, f"{out}/{name}", key).select(*want.columns)
+            assert compare.diff(compare.spark_rows(got), compare.spark_rows(want)) is None
+    assert spark.read.parquet(f"{out}/messages").count() == read_table(spark, folder, "sale_events").count()
 
 
 def test_late_sales_correct_their_own_hour(spark, scratch, data_dir):
