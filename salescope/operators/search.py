@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions import days_ago, distance_km, is_finite, tokens, usable_point, utc_date
+from salescope.functions import days_ago, distance_km, is_finite, money, tokens, usable_point, utc_date
 from salescope.functions.columns import EARTH_RADIUS_KM, MONEY_SCALE, line_amount
 
 # BM25 parameters of the scorer (k1 and b).
@@ -295,7 +295,7 @@ def terms_sum(docs: DataFrame, field: str, metric: Column, scale: int = MONEY_SC
 
 def price_metric(scale: int = MONEY_SCALE) -> Column:
     """Unit price as an exact decimal, null when unusable (quantity ignored)."""
-    return F.when(is_finite("price"), F.col("price").cast(f"decimal(18,{scale})"))
+    return F.when(is_finite("price"), money("price", scale))
 
 
 def line_amount_metric(scale: int = MONEY_SCALE) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope import functions as fn
-from salescope.operators import search
+from salescope.operators import saved_requests, search
 from salescope.operators.aggregates import document_count as _document_count
 from salescope.operators.messages import documents
 from salescope.operators.ranking import global_rank
@@ -194,8 +194,6 @@ NEEDED_VALUES = {
     "match": ["text"], "term": ["field", "term_value"], "bool": ["text", "term_value"], "time_range": ["days_back"],
     "geo_distance": ["lat", "lon", "distance_km"], "phrase_prefix": ["text"],
 }
-# Requests folded into one aggregate pass; more are split across passes.
-REQUESTS_PER_PASS = 200
 
 
 def request_predicate(req, name_tokens: Column | None = None) -> Column:
@@ -253,22 +251,8 @@ def _search_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def saved_request_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Matching documents per saved search request, from one scan per pass."""
-    reqs = _requests(spark, folder, HIT_KINDS)
-    docs = _search_docs(spark, folder).withColumn("name_tokens", fn.tokens("product_name"))
-    name_tokens = F.col("name_tokens")
-    parts = []
-    for start in range(0, len(reqs), REQUESTS_PER_PASS):
-        chunk = reqs[start : start + REQUESTS_PER_PASS]
-        counts = docs.agg(*[F.count_if(request_predicate(r, name_tokens)).alias(f"r{i}") for i, r in enumerate(chunk)])
-        pairs = ", ".join(f"{int(r['request_id'])}L, r{i}" for i, r in enumerate(chunk))
-        parts.append(counts.selectExpr(f"stack({len(chunk)}, {pairs}) AS (request_id, hits)"))
-    if not parts:
-        return spark.createDataFrame([], "request_id long, hits long")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("request_id").cast("long"), F.col("hits").cast("long"))
+    """Matching documents per saved search request; requests and documents meet by joins."""
+    return saved_requests.hit_counts(_search_docs(spark, folder), read_table(spark, folder, "search_requests"))
 
 
 RESULT_SCHEMA = (
