@@ -58,6 +58,9 @@ class Encoder:
         self.tokenizer.no_padding()
         self.by_word = byte_level(json.loads(self.spec))
         self.words: dict[str, bytes | None] = {}
+        self.tails: dict[str, bytes] = {}
+        self.marks = "".join(c for c in ".," if all(c not in t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
+        self.once: set[str] = set()  # words that one text only has used so far
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(token)  # a byte-level token has one character per byte
@@ -70,10 +73,17 @@ class Encoder:
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many at a time; tokens are dealt to them by their bytes."""
         if len(self.words) > KEPT_WORDS:
-            self.words.clear()
+            # Most words never come again.  The others stay, unless they alone are too many.
+            for word in self.once if len(self.once) > KEPT_WORDS // 4 else list(self.words):
+                del self.words[word]
+            self.once.clear()
         # White space at a word's start joins what came before: such texts are encoded whole.
         self.words.update((w, None) for w in words if not w or w[0].isspace())
         words = [w for w in words if w and not w[0].isspace()]
+        # Full stops and commas behind a letter are tokens of their own: the word before them is learned alone.
+        marked = {w: stem for w in words if (stem := w.rstrip(self.marks)) != w and stem[-1:].isalpha()}
+        self.once.update(words, marked.values())
+        words = list({marked.get(w, w) for w in words}.difference(self.words))
         for start in range(0, len(words), 2000):
             part = words[start : start + 2000]
             ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, np.int32)
@@ -83,6 +93,11 @@ class Encoder:
             for word, cut in zip(part, cuts):
                 self.words[word] = data[4 * begin : 4 * cut]
                 begin = cut
+        for word, stem in marked.items():
+            mark = word[len(stem) :]
+            if mark not in self.tails:
+                self.tails[mark] = self._whole(mark)
+            self.words[word] = self.words[stem] + self.tails[mark]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text as little-endian 32-bit integers."""
@@ -98,9 +113,11 @@ class Encoder:
                 out.append(self._whole(text))
                 continue
             words = rest.split(" ")
-            if new := set(words).difference(self.words):
+            distinct = set(words)
+            self.once -= distinct
+            if new := distinct.difference(self.words):
                 self._learn(list(new))
-            ids = [self.words[w] if w in self.words else None for w in words]
+            ids = list(map(self.words.get, words))
             out.append(self._whole(text) if None in ids else self._whole(first) + b"".join(ids))
         return out
 
