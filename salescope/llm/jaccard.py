@@ -34,8 +34,8 @@ from salescope.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BAND = 1.25  # ratio of a band's largest to its smallest set size
-SPARE = 0.25  # tiles beyond those that may differ, as a share of these
+BAND = 1.6  # ratio of a band's largest to its smallest set size
+SPARE = 0.1  # tiles beyond those that may differ, as a share of these
 COMMON_DOCS, SAMPLE = 3, 5000  # n-grams in so many of so many sampled documents don't count for tiles
 COMMON_BITS = 24
 BITS = 2048
@@ -226,7 +226,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             F.when(own == other, 2).when(own < other, 0).otherwise(1).alias("side"),
         ),
     )
-    found = docs.select(F.col("doc_id").alias("node"), "text").join(dealt, "node").dropDuplicates(["node"])
+    found = docs.select(F.col("doc_id").alias("node"), "text").join(dealt, "node")
+    # Only ids with several rows need their texts brought together to keep one.
+    repeated = cut_lineage(sets.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("node")), "jaccard")
+    if not repeated.isEmpty():
+        repeated = small_side(repeated)
+        found = found.join(repeated, "node", "left_anti").unionByName(found.join(repeated, "node", "left_semi").dropDuplicates(["node"]))
     cells = found.select("root", F.col("node").alias("id"), "text", F.explode(cells).alias("cell")).select("root", "cell.x", "cell.y", "id", "text", "cell.side")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
