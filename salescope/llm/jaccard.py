@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salescope.llm.shared import share, shared
@@ -38,6 +38,7 @@ BAND = 1.25  # ratio of a band's largest to its smallest set size
 SPARE = 0.25  # tiles beyond those that may differ, as a share of these
 COMMON_DOCS, SAMPLE = 3, 5000  # n-grams in so many of so many sampled documents don't count for tiles
 COMMON_BITS = 24
+PART_GRAMS = 2_000_000
 BITS = 2048
 BLOCK_ROWS, BLOCK_ITEMS = 1000, 2_000_000
 
@@ -128,36 +129,66 @@ def gram_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, n long, set1 long, set2 long")
 
 
-def tile_neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def tied(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The smallest id of every key, the keys, and pairs of that id with each other one."""
+    order = np.lexsort((ids, keys))
+    ids, keys = ids[order], keys[order]
+    first = np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)]
+    least = ids[first][np.cumsum(first) - 1]
+    return ids[first], keys[first], np.unique(np.stack((least, ids))[:, least != ids], axis=1)
+
+
+def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> DataFrame:
     """Pairs ``a``, ``b`` that tie together all documents that share a tile.
 
     Documents of one batch that share a tile are tied to the smallest id among
     them before the shuffle.  Only that id travels on with the tile, so a tile
-    that a third of all documents share has one row per batch.
+    that a third of all documents share is there once per batch.  Tiles travel
+    packed, by parts of the hash range; ``grams``, the number of n-grams in all,
+    says how many parts keep each of them small.
     """
     sent = share(docs.sparkSession, common_grams(docs, width))
+    parts = 1 + grams // PART_GRAMS
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             common = np.unpackbits(shared(sent).view(np.uint8), bitorder="little").view(bool)
             keys = [tile_keys(np.unique(window_hashes(word_hashes(text), width)), percent, common) for text in texts(batch.column(1))]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), list(map(len, keys)))
-            keys = np.concatenate(keys) if keys else np.empty(0, np.uint64)
-            order = np.lexsort((ids, keys))
-            ids, keys = ids[order], keys[order]
-            first = np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)]
-            least = ids[first][np.cumsum(first) - 1]
-            ties = np.unique(np.stack((least, ids))[:, least != ids], axis=1)
-            own = mix(mix(ties[0].astype(np.uint64), 6) + ties[1].astype(np.uint64), 6)
-            # Rows of one document follow each other and say how far the id is from the least: both compress well.
-            by_id = np.argsort(ids[first], kind="stable")
-            least, keys = ids[first][by_id], keys[first][by_id]
-            columns = [np.concatenate((keys, own)).view(np.int64), np.concatenate((least, ties[0])), np.concatenate((0 * least, ties[1] - ties[0]))]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["tile", "least", "above"])
-
-    tiles = docs.select("doc_id", "text").mapInArrow(each, "tile long, least long, above long")
-    hub = F.min("least").over(W.partitionBy("tile"))
-    return tiles.select((F.col("least") + F.col("above")).alias("a"), hub.alias("b")).where("a != b").distinct()
+            least, keys, ties = tied(ids, np.concatenate(keys) if keys else np.empty(0, np.uint64))
+            part = (keys % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((least, part))
+            least, keys, part = least[order], keys[order], part[order]
+            found, starts = np.unique(part, return_index=True)
+            rows = []
+            for at, begin, end in zip(found, starts, [*starts[1:], len(part)]):
+                # Tiles of one document follow each other: its id is sent once, with their number.
+                owners, counts = np.unique(least[begin:end], return_counts=True)
+                rows.append((at, keys[begin:end].tobytes(), owners.tobytes(), counts.tobytes()))
+            if ties.size:
+                rows.append((int(ties[0, 0]) % parts, b"", ties[0].tobytes(), ties[1].tobytes()))
+            columns = zip(*rows) if rows else [()] * 4
+            types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "tiles", "ids", "others"])
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, part in groupby(rows, key=lambda row: row[0]):
+            ids, keys, pairs = [], [], []
+            for _, tiles, owners, others in part:
+                owners, others = np.frombuffer(owners, np.int64), np.frombuffer(others, np.int64)
+                if tiles:
+                    keys.append(np.frombuffer(tiles, np.uint64))
+                    ids.append(np.repeat(owners, others))
+                else:
+                    pairs.append(np.stack((owners, others)))
+            if keys:
+                pairs.append(tied(np.concatenate(ids), np.concatenate(keys))[2])
+            b, a = np.concatenate(pairs, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    packed = docs.select("doc_id", "text").mapInArrow(pack, "part long, tiles binary, ids binary, others binary")
+    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(tie, "a long, b long").distinct()
 
 
 def linked_in_cell(frame: pd.DataFrame, width: int, percent: int) -> np.ndarray:
@@ -211,7 +242,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     same = ["n", "set1", "set2"]
     classes = cut_lineage(sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "jaccard")
 
-    clusters = linked_groups(tile_neighbours(docs, width, percent))
+    grams = sets.agg(F.sum("n")).first()[0] or 0
+    clusters = linked_groups(tile_neighbours(docs, width, percent, grams))
     members = clusters.select("node", "root").union(clusters.select("root", "root").distinct())
     # Of documents with the same set, the first stands for all.
     members = cut_lineage(members.join(classes.select(F.col("first").alias("node"), "n"), "node"), "jaccard")
