@@ -38,7 +38,8 @@ BAND = 1.25  # ratio of a band's largest to its smallest set size
 SPARE = 0.25  # tiles beyond those that may differ, as a share of these
 COMMON_DOCS, SAMPLE = 3, 5000  # n-grams in so many of so many sampled documents don't count for tiles
 COMMON_BITS = 24
-PART_GRAMS = 2_000_000
+PART_GRAMS = 1_000_000  # n-grams to a part of the tiles, on average
+PACKED_ROWS = 2000  # documents whose tiles are packed together
 BITS = 2048
 BLOCK_ROWS, BLOCK_ITEMS = 1000, 2_000_000
 
@@ -151,7 +152,7 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
     parts = 1 + grams // PART_GRAMS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, PACKED_ROWS) for whole in batches for at in range(0, whole.num_rows, PACKED_ROWS)):
             common = np.unpackbits(shared(sent).view(np.uint8), bitorder="little").view(bool)
             keys = [tile_keys(np.unique(window_hashes(word_hashes(text), width)), percent, common) for text in texts(batch.column(1))]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), list(map(len, keys)))
