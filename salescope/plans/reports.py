@@ -288,13 +288,6 @@ def spend_state_update(
     return rw.spend_state_update(state, finals, threshold)
 
 
-def legacy_upgrade(spark: SparkSession, folder: str) -> DataFrame:
-    """Old-version messages resolved to the current schema, plus current ones."""
-    legacy = read_table(spark, folder, "legacy_sale_events")
-    current = messages(sales_rows(spark, folder), exact=True)
-    return upgrade_legacy(legacy).unionByName(current)
-
-
 def upgrade_legacy(legacy: DataFrame) -> DataFrame:
     """Resolve first-version rows to the current schema; new fields read null."""
     have = set(legacy.columns)
@@ -304,10 +297,3 @@ def upgrade_legacy(legacy: DataFrame) -> DataFrame:
             for f in SALES_MESSAGE.fields
         ]
     )
-
-
-def evolve_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current messages appended to a table created under the old schema."""
-    legacy = read_table(spark, folder, "legacy_sale_events")
-    return upserts.evolve_table(legacy, messages(sales_rows(spark, folder), exact=True))
-

@@ -142,3 +142,20 @@ def test_small_values_that_were_once_wrong(spark):
     assert one.select(fn.line_amount(F.lit(1e17), F.lit(3)).cast("double")).first()[0] == 3e17
     buyers = spark.createDataFrame([("", "Kenya"), ("a", "Kenya")], "customer_id string, country string")
     assert distinct_customers_by_country(buyers).first()["customers"] == 2
+
+
+def test_missing_sale_time_reads_as_now(spark, scratch):
+    """A message without a time gets the given moment; one with a time keeps it, before 1970 too."""
+    from salescope.functions import epoch_millis, utc_timestamp
+
+    rows = spark.createDataFrame([(1, "2024-01-01 00:00:00.123"), (2, None), (3, "1969-12-31 23:59:59")], "seq long, t string")
+    got = rows.select("seq", epoch_millis(F.to_timestamp("t"), utc_timestamp("2024-03-30 12:00:00")).alias("ms")).collect()
+    assert {r["seq"]: r["ms"] for r in got} == {1: 1704067200123, 2: 1711800000000, 3: -1000}
+
+
+def test_huge_prices_add_up(spark):
+    from salescope.operators import search
+
+    docs = spark.createDataFrame([("a", 1e17), ("a", 0.5), ("a", float("inf")), ("b", None)], "name string, price double")
+    got = search.terms_sum(docs, "name", search.price_metric()).collect()
+    assert {r["key"]: (r["doc_count"], r["total_revenue"]) for r in got} == {"a": (3, 1e17), "b": (1, 0.0)}
