@@ -17,14 +17,14 @@ Documents already known to be in one group aren't compared again.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.shared import share, shared
@@ -42,6 +42,7 @@ PART_GRAMS = 1_000_000  # n-grams to a part of the tiles, on average
 PACKED_ROWS = 2000  # documents whose tiles are packed together
 BITS = 2048
 BLOCK_ROWS, BLOCK_ITEMS = 1000, 2_000_000
+HASHED = 1 << 62  # keys from here on are hashes, not ids
 
 
 def most_apart(total: int, percent: int) -> int:
@@ -98,7 +99,7 @@ def common_grams(docs: DataFrame, width: int) -> np.ndarray:
 
     This only steers which documents are compared, never the result.
     """
-    chosen = cut_lineage(docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE).distinct(), "jaccard")
+    chosen = cut_lineage(docs.select("key").orderBy(F.xxhash64("key")).limit(SAMPLE).distinct(), "jaccard")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +107,7 @@ def common_grams(docs: DataFrame, width: int) -> np.ndarray:
                 grams = window_hashes(word_hashes(text), width)
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(grams >> np.uint64(64 - COMMON_BITS)).astype(np.int64))], ["bits"])
 
-    counts = docs.join(small_side(chosen), "doc_id", "left_semi").select("text").mapInArrow(each, "bits long").groupBy("bits").count()
+    counts = docs.join(small_side(chosen), "key", "left_semi").select("text").mapInArrow(each, "bits long").groupBy("bits").count()
     # 64 answers to a row: at most 2**COMMON_BITS / 64 rows reach the driver.
     packed = counts.where(F.col("count") >= COMMON_DOCS).groupBy(F.floor(F.col("bits") / 64).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(bits % 64))")).alias("bits")
@@ -117,17 +118,53 @@ def common_grams(docs: DataFrame, width: int) -> np.ndarray:
     return words
 
 
+def row_hash() -> Column:
+    """Hash of a row's id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def gram_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n`` (distinct n-grams), ``set1`` and ``set2`` (hashes of the set)."""
+    """``doc_id``, ``row`` (hash of id and text), ``n`` (distinct n-grams), ``set1`` and ``set2`` (hashes of the set)."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(window_hashes(word_hashes(text), width)) for text in texts(batch.column(1))]
+            sets = [np.unique(window_hashes(word_hashes(text), width)) for text in texts(batch.column(2))]
             sums = [np.array([mix(grams, salt).sum(dtype=np.uint64) for grams in sets], np.uint64).view(np.int64) for salt in (4, 5)]
-            columns = [batch.column(0), pa.array([len(g) for g in sets], pa.int64()), *map(pa.array, sums)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "set1", "set2"])
+            columns = [batch.column(0), batch.column(1), pa.array([len(g) for g in sets], pa.int64()), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n", "set1", "set2"])
+
+    return docs.select("doc_id", row_hash().alias("row"), "text").mapInArrow(each, "doc_id long, row long, n long, set1 long, set2 long")
+
+
+def row_keys(sets: DataFrame) -> Callable[[DataFrame, Column], DataFrame]:
+    """How to add ``key``, which tells rows with different ids or texts apart.
+
+    It is the id, except for rows without one and for ids that stand for
+    several texts.  These take a hash of id and text, beyond all ids.  The
+    result is called with rows that have ``doc_id``, and with that hash.
+    """
+    several = sets.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("row").alias("a"), F.max("row").alias("b"))
+    several = cut_lineage(several.where("a != b").select("doc_id", F.lit(True).alias("several")), "jaccard")
+    none = several.isEmpty()
+
+    def add(rows: DataFrame, row: Column) -> DataFrame:
+        hashed = row.bitwiseAND(F.lit(HASHED - 1)).bitwiseOR(F.lit(HASHED))
+        if none:
+            return rows.withColumn("key", F.coalesce("doc_id", hashed))
+        marked = rows.join(small_side(several), "doc_id", "left")
+        return marked.withColumn("key", F.when(F.col("doc_id").isNull() | F.col("several"), hashed).otherwise(F.col("doc_id"))).drop("several")
+
+    return add
 
-    return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, n long, set1 long, set2 long")
+
+def packed(ids: np.ndarray) -> bytes:
+    """Integers as bytes, all lowest bytes first: ids near each other compress well so."""
+    return np.ascontiguousarray(ids.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that :func:`packed` was given."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def tied(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,7 +183,9 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
     them before the shuffle.  Only that id travels on with the tile, so a tile
     that a third of all documents share is there once per batch.  Tiles travel
     packed, by parts of the hash range; ``grams``, the number of n-grams in all,
-    says how many parts keep each of them small.
+    says how many parts keep each of them small.  Within a part, half of a
+    tile's hash is enough: the few documents that it ties by chance are told
+    apart when texts are compared.
     """
     sent = share(docs.sparkSession, common_grams(docs, width))
     parts = 1 + grams // PART_GRAMS
@@ -165,9 +204,10 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
             for at, begin, end in zip(found, starts, [*starts[1:], len(part)]):
                 # Tiles of one document follow each other: its id is sent once, with their number.
                 owners, counts = np.unique(least[begin:end], return_counts=True)
-                rows.append((at, keys[begin:end].tobytes(), owners.tobytes(), counts.tobytes()))
+                tiles = (keys[begin:end] >> np.uint64(32)).astype(np.uint32)
+                rows.append((at, tiles.tobytes(), packed(owners), packed(counts)))
             if ties.size:
-                rows.append((int(ties[0, 0]) % parts, b"", ties[0].tobytes(), ties[1].tobytes()))
+                rows.append((int(ties[0, 0]) % parts, b"", packed(ties[0]), packed(ties[1])))
             columns = zip(*rows) if rows else [()] * 4
             types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "tiles", "ids", "others"])
@@ -177,9 +217,9 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
         for _, part in groupby(rows, key=lambda row: row[0]):
             ids, keys, pairs = [], [], []
             for _, tiles, owners, others in part:
-                owners, others = np.frombuffer(owners, np.int64), np.frombuffer(others, np.int64)
+                owners, others = unpacked(owners), unpacked(others)
                 if tiles:
-                    keys.append(np.frombuffer(tiles, np.uint64))
+                    keys.append(np.frombuffer(tiles, np.uint32))
                     ids.append(np.repeat(owners, others))
                 else:
                     pairs.append(np.stack((owners, others)))
@@ -188,8 +228,8 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
             b, a = np.concatenate(pairs, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    packed = docs.select("doc_id", "text").mapInArrow(pack, "part long, tiles binary, ids binary, others binary")
-    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(tie, "a long, b long").distinct()
+    sent_tiles = docs.select("key", "text").mapInArrow(pack, "part long, tiles binary, ids binary, others binary")
+    return sent_tiles.repartition("part").sortWithinPartitions("part").mapInArrow(tie, "a long, b long").distinct()
 
 
 def linked_in_cell(frame: pd.DataFrame, width: int, percent: int) -> np.ndarray:
@@ -225,23 +265,17 @@ def linked_in_cell(frame: pd.DataFrame, width: int, percent: int) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents reachable by links, for all rows of ``docs`` (``doc_id``, ``text``).
-
-    A document's set holds the distinct windows of ``width`` words, A to Z in
-    lower case; with fewer words, all of them as one.  Two documents are linked
-    if the overlap of their sets is at least ``percent`` of the union.
+def grouped_rows(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``key`` (see :func:`row_keys`), and the group of every row.
 
-    Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id`` (the
-    smallest id in the group) and ``copies`` (documents with the same set).
-    Null texts and texts without a word have an empty set and are linked with
-    nothing.  Rows with the same id are returned each; rows without an id are
-    left out.  Other columns are ignored.
+    Groups have ``doc_id``, ``key``, ``n`` (size of the set), ``root`` (smallest
+    key of the group) and ``copies`` (rows with the same set).
     """
-    docs = docs.where("doc_id IS NOT NULL")
     sets = cut_lineage(gram_sets(docs, width), "jaccard")
+    keyed = row_keys(sets)
+    docs, sets = keyed(docs, row_hash()), keyed(sets, F.col("row"))
     same = ["n", "set1", "set2"]
-    classes = cut_lineage(sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "jaccard")
+    classes = cut_lineage(sets.where("n > 0").groupBy(*same).agg(F.min("key").alias("first"), F.count("*").alias("copies")), "jaccard")
 
     grams = sets.agg(F.sum("n")).first()[0] or 0
     clusters = linked_groups(tile_neighbours(docs, width, percent, grams))
@@ -259,9 +293,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             F.when(own == other, 2).when(own < other, 0).otherwise(1).alias("side"),
         ),
     )
-    found = docs.select(F.col("doc_id").alias("node"), "text").join(dealt, "node")
-    # Only ids with several rows need their texts brought together to keep one.
-    repeated = cut_lineage(sets.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("node")), "jaccard")
+    found = docs.select(F.col("key").alias("node"), "text").join(dealt, "node")
+    # Repeated rows have the same key and text; only theirs need bringing together to keep one.
+    repeated = cut_lineage(sets.groupBy("key").count().where("count > 1").select(F.col("key").alias("node")), "jaccard")
     if not repeated.isEmpty():
         repeated = small_side(repeated)
         found = found.join(repeated, "node", "left_anti").unionByName(found.join(repeated, "node", "left_semi").dropDuplicates(["node"]))
@@ -272,19 +306,47 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     links = cells.groupBy("root", "x", "y").applyInPandas(compare, "a long, b long")
     groups = linked_groups(links)
-    rooted = classes.join(groups, F.col("node") == F.col("first"), "left").select(*same, F.coalesce("root", "first").alias("component"), "copies")
-    return sets.select("doc_id", *same).join(rooted, same, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("copies", F.lit(1)).alias("copies")
-    )
+    rooted = classes.join(groups, F.col("node") == F.col("first"), "left").select(*same, F.coalesce("root", "first").alias("root"), "copies")
+    rows = sets.select("doc_id", "key", *same).join(rooted, same, "left")
+    return docs, rows.select("doc_id", "key", "n", F.coalesce("root", "key").alias("root"), F.coalesce("copies", F.lit(1)).alias("copies"))
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents reachable by links, for all rows of ``docs`` (``doc_id``, ``text``).
+
+    A document's set holds the distinct windows of ``width`` words, A to Z in
+    lower case; with fewer words, all of them as one.  Two documents are linked
+    if the overlap of their sets is at least ``percent`` of the union.
+
+    Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id`` (the
+    smallest id in the group) and ``copies`` (documents with the same set).
+    Null texts and texts without a word have an empty set and are linked with
+    nothing.  Every row is returned.  Rows that share an id but not the text
+    are documents of their own, and so are rows without an id; a group where no
+    row has one has a null ``component_id``.  An empty table gives an empty
+    result.  Other columns are ignored.
+    """
+    _, rows = grouped_rows(docs.select("doc_id", "text"), width, percent)
+    # A hashed key says nothing about the id behind it.
+    hashed = rows.where(F.col("key") >= HASHED)
+    least = cut_lineage(hashed.groupBy("root").agg(F.min("doc_id").alias("least")), "jaccard")
+    component = F.when(F.col("root") < HASHED, F.col("root"))
+    if not least.isEmpty():
+        rows = rows.join(small_side(least), "root", "left")
+        component = F.least(component, F.col("least"))
+    return rows.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), "copies")
 
 
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without near copies: the smallest id of each group stays.
+    """``docs`` without near copies: one document of each group stays, that with the smallest id.
 
-    Repeated rows of an id stay once; rows without an id are left out.
+    Rows that repeat id and text stay once.  Documents without an id, and those
+    that share one with other texts, are compared like all others; one of them
+    stays if its group has no other.
     """
-    docs = docs.where("doc_id IS NOT NULL")
-    groups = similar_groups(docs, width, percent).groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
-    groups = cut_lineage(groups.where("doc_id != first OR rows > 1"), "jaccard")
-    repeated = docs.join(small_side(groups.where("doc_id = first").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(small_side(groups.select("doc_id")), "doc_id", "left_anti").unionByName(repeated)
+    whole = docs.select("doc_id", "text", F.struct("*").alias("whole"))
+    keyed, rows = grouped_rows(whole, width, percent)
+    groups = rows.groupBy("key").agg(F.min("root").alias("root"), F.count("*").alias("rows"))
+    groups = cut_lineage(groups.where("key != root OR rows > 1"), "jaccard")
+    repeated = keyed.join(small_side(groups.where("key = root").select("key")), "key", "left_semi").dropDuplicates(["key"])
+    return keyed.join(small_side(groups.select("key")), "key", "left_anti").unionByName(repeated).select("whole.*")

@@ -17,6 +17,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A side of a join is copied to every executor up to this many rows.
 BROADCAST_ROWS = 100_000
 
+# A node with more edges than this, and than one in MOST_HUBS of all, is a hub.
+HUB_EDGES, MOST_HUBS = 1000, 50_000
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A to Z in lower case and every other character as it is."""
@@ -47,8 +50,10 @@ def linked_groups(links: DataFrame, left: str = "a", right: str = "b") -> DataFr
 
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to the smallest node that it knows.
-    Both are a ``min`` aggregate and a join, so no task gathers the neighbours
-    of one node, and the rounds grow with the logarithm of the longest chain.
+    Both are a ``min`` aggregate and a join, and the rounds grow with the
+    logarithm of the longest chain.  Nodes with very many neighbours, of which
+    there can be only few, are joined by broadcast, so that no task gathers
+    the neighbours of one.
     Rows with a null end and links of a node to itself are ignored; a node
     without any other link isn't in the result.
     """
@@ -61,9 +66,12 @@ def linked_groups(links: DataFrame, left: str = "a", right: str = "b") -> DataFr
     known = None
     while True:
         both = edges.union(edges.select("lo", "hi")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
-        larger = both.where("other > node").join(least, "node").select(F.col("other").alias("hi"), F.col("root").alias("lo"))
-        edges = larger.where("hi != lo").distinct()
+        least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"), F.count("*").alias("degree"))
+        # Every edge counts for two nodes: at most 2 * MOST_HUBS of them lie above this.
+        hub = F.col("degree") > HUB_EDGES + edges.count() // MOST_HUBS
+        larger = edges.select(F.col("lo").alias("node"), "hi").join(F.broadcast(least.where(hub).select("node", F.col("root").alias("lo"))), "node", "left")
+        others = larger.where("lo IS NULL").drop("lo").join(least.where(~hub).select("node", F.col("root").alias("lo")), "node")
+        edges = larger.where("lo IS NOT NULL").unionByName(others).select("hi", "lo").where("hi != lo").distinct()
         least = edges.groupBy("hi").agg(F.min("lo").alias("root"))
         smaller = edges.join(least, "hi").select(
             F.explode(F.array(F.struct("hi", F.col("root").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("root").alias("lo")))).alias("e")

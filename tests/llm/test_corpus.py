@@ -100,6 +100,21 @@ def test_near_copies_leave_one(docs, rows):
     assert kept.columns == docs.columns
 
 
+def test_near_copies_with_missing_and_shared_ids(spark):
+    a, b, c, d = (" ".join(prose(seed, 80, 10**6)) for seed in range(4))
+    rows = [(7, a), (5, a + " end"), (5, b), (5, b), (None, b + " end"), (None, c), (None, c), (None, d), (9, d), (None, None), (3, ""), (4, "")]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, key int, root string").repartition(3)
+    groups = collections.Counter((r.doc_id, r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs).collect())
+    assert groups == collections.Counter([
+        (7, 76, 5), (5, 77, 5), (5, 76, 5), (5, 76, 5), (None, 77, 5), (None, 76, None), (None, 76, None), (None, 76, 9), (9, 76, 9),
+        (None, 0, None), (3, 0, 3), (4, 0, 4),
+    ])
+    kept = jaccard.one_per_group(docs)
+    assert kept.columns == docs.columns
+    texts = collections.Counter((r.text or "").removesuffix(" end") for r in kept.collect())
+    assert texts == {a: 1, b: 1, c: 1, d: 1, "": 3}
+
+
 def test_benchmark_leaks(spark):
     item = prose(1, 40, 10**6)
     other = prose(2, 300, 10**6)
