@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 
 from salescope import functions as fn
 from salescope.functions.columns import REWARD_BODY, REWARD_SENDER, REWARD_SUBJECT
-from salescope.operators import aggregates, projections
+from salescope.operators import aggregates, baskets, projections
 from salescope.operators.messages import messages
 from salescope.operators.rewards import COUPON, DISCOUNT, THRESHOLD
 from salescope.plans import searches
@@ -220,6 +220,22 @@ def topic_decode(spark: SparkSession, folder: str) -> DataFrame:
     return topic.decode_messages(read_table(spark, folder, "raw_sale_messages"), topic.SALES_SCHEMAS)
 
 
+def autocomplete_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into the table of suggestions per typed prefix; return the table."""
+    out = run_dir(spark, "autocomplete_table")
+    _run(jobs.autocomplete_load(spark, folder, f"{out}/names", f"{out}/_checkpoint", FEED, state_partitions=_state_partitions(spark)))
+    return jobs.suggest(spark, f"{out}/names")
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of buyers over stored transactions, first-version sales, the feed and raw topic messages."""
+    fields = ["customer_id", "timestamp", "price", "quantity"]
+    stored = read_table(spark, folder, "transaction_rows").withColumn("timestamp", F.timestamp_millis("timestamp"))
+    sales = stored.select(*fields).unionByName(read_table(spark, folder, "legacy_sale_events").select(*fields))
+    sales = sales.unionByName(messages(sales_rows(spark, folder).select("seq", *fields)).select(*fields))
+    return baskets.retention(sales.unionByName(topic_decode(spark, folder).select(*fields)))
+
+
 def reward_outbox_job(
     spark: SparkSession, folder: str, sender: str = REWARD_SENDER, subject: str = REWARD_SUBJECT, body_template: str = REWARD_BODY
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope import functions as fn
-from salescope.operators import aggregates, projections, rewards as rw, running, upserts
+from salescope.operators import aggregates, baskets, projections, rewards as rw, running, upserts
 from salescope.operators.messages import drop_null_records as _drop_null_records
 from salescope.operators.messages import messages
 from salescope.operators.quality import split_rejects as _split_rejects
@@ -180,6 +180,12 @@ def repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return rw.repeat_purchases(rw.rewards(updates), msgs)
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that share orders more often than chance, to choose what a coupon should offer next."""
+    lines = sales_rows(spark, folder).where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    return baskets.bought_together(cut_lineage(lines.select("order_id", "product_id").distinct()))
+
+
 def sales_map_tiles(spark: SparkSession, folder: str, max_zoom: int = 12) -> DataFrame:
     """Sales per map tile at every zoom level, for the live sales map."""
     return aggregates.sales_map_tiles(locations(spark, folder), max_zoom)

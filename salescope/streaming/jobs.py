@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope import functions as fn
-from salescope.operators import projections
+from salescope.operators import autocomplete, projections
 from salescope.operators.aggregates import customer_spend, sales_activity
 from salescope.operators.quality import point_reject_reason, reject_reason
 from salescope.operators.rewards import COUPON, DISCOUNT, THRESHOLD, reward_outbox, reward_rows
@@ -341,6 +341,33 @@ def customer_spend_load(
     return [_store_totals(customer_spend(rows), table, checkpoint, trigger, state_partitions)]
 
 
+def autocomplete_load(
+    spark: SparkSession, source: str, table: str, checkpoint: str,
+    file_pattern: str | None = None, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Keep the best product names per typed prefix in ``table`` as sales arrive.
+
+    A micro-batch adds the best of the names that it sold, with their new
+    counts, and never reads the table (see ``operators.autocomplete``).
+    """
+    names = _once(spark, source, file_pattern, max_files_per_trigger, "product_name").where("product_name IS NOT NULL")
+    counts = names.groupBy("product_name").agg(F.count("*").alias("doc_count"))
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        sinks.append_changes(autocomplete.suggestions(batch).drop("rank"), table, epoch_id)
+
+    return [_batch_sink(counts, apply, checkpoint, trigger, "update", state_partitions)]
+
+
+def suggest(spark: SparkSession, table: str, typed: str | None = None) -> DataFrame:
+    """Names to suggest for the beginning of a word, or for every one, from the stored table alone."""
+    stored = spark.read.parquet(table)
+    if typed is not None:
+        stored = stored.where(F.col("prefix") == F.lower(F.lit(typed)))
+    return autocomplete.latest_suggestions(stored).select("prefix", "rank", "suggestion", "doc_count")
+
+
 # ---------------------------------------------------------------------------
 # Rewards
 

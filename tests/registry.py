@@ -69,4 +69,6 @@ BATCH_JOBS = {
     "revenue_by_customer_country": loads.revenue_by_customer_country,
     "sales_activity": loads.sales_activity,
     "sales_map_tiles": reports.sales_map_tiles,
+    "bought_together": reports.bought_together,
+    "autocomplete_table": loads.autocomplete_table,
 }
