@@ -39,6 +39,7 @@ SPARE = 0.25  # tiles beyond those that may differ, as a share of these
 COMMON_DOCS, SAMPLE = 3, 5000  # n-grams in so many of so many sampled documents don't count for tiles
 COMMON_BITS = 24
 PART_GRAMS = 1_000_000  # n-grams to a part of the tiles, on average
+TILE_BYTES = 5
 PACKED_ROWS = 2000  # documents whose tiles are packed together
 BITS = 2048
 BLOCK_ROWS, BLOCK_ITEMS = 1000, 2_000_000
@@ -157,14 +158,16 @@ def row_keys(sets: DataFrame) -> Callable[[DataFrame, Column], DataFrame]:
     return add
 
 
-def packed(ids: np.ndarray) -> bytes:
-    """Integers as bytes, all lowest bytes first: ids near each other compress well so."""
-    return np.ascontiguousarray(ids.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+def packed(values: np.ndarray, width: int = 8) -> bytes:
+    """The lowest ``width`` bytes of 64-bit integers, all lowest bytes first: ids near each other compress well so."""
+    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    """The integers that :func:`packed` was given."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+def unpacked(data: bytes, width: int = 8) -> np.ndarray:
+    """The integers that :func:`packed` was given, without their higher bytes."""
+    values = np.zeros((len(data) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return values.view(np.int64).ravel()
 
 
 def tied(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,9 +186,9 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
     them before the shuffle.  Only that id travels on with the tile, so a tile
     that a third of all documents share is there once per batch.  Tiles travel
     packed, by parts of the hash range; ``grams``, the number of n-grams in all,
-    says how many parts keep each of them small.  Within a part, half of a
-    tile's hash is enough: the few documents that it ties by chance are told
-    apart when texts are compared.
+    says how many parts keep each of them small.  Within a part, ``TILE_BYTES``
+    of a tile's hash are enough: the few documents that they tie by chance are
+    told apart when texts are compared.
     """
     sent = share(docs.sparkSession, common_grams(docs, width))
     parts = 1 + grams // PART_GRAMS
@@ -204,8 +207,8 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
             for at, begin, end in zip(found, starts, [*starts[1:], len(part)]):
                 # Tiles of one document follow each other: its id is sent once, with their number.
                 owners, counts = np.unique(least[begin:end], return_counts=True)
-                tiles = (keys[begin:end] >> np.uint64(32)).astype(np.uint32)
-                rows.append((at, tiles.tobytes(), packed(owners), packed(counts)))
+                tiles = keys[begin:end] >> np.uint64(64 - 8 * TILE_BYTES)
+                rows.append((at, packed(tiles, TILE_BYTES), packed(owners), packed(counts)))
             if ties.size:
                 rows.append((int(ties[0, 0]) % parts, b"", packed(ties[0]), packed(ties[1])))
             columns = zip(*rows) if rows else [()] * 4
@@ -213,13 +216,14 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "tiles", "ids", "others"])
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        # Rows are large: one at a time leaves the batch.
+        rows = ([column[i].as_py() for column in batch.columns] for batch in batches for i in range(batch.num_rows))
         for _, part in groupby(rows, key=lambda row: row[0]):
             ids, keys, pairs = [], [], []
             for _, tiles, owners, others in part:
                 owners, others = unpacked(owners), unpacked(others)
                 if tiles:
-                    keys.append(np.frombuffer(tiles, np.uint32))
+                    keys.append(unpacked(tiles, TILE_BYTES))
                     ids.append(np.repeat(owners, others))
                 else:
                     pairs.append(np.stack((owners, others)))
