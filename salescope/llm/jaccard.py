@@ -21,7 +21,6 @@ from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -236,15 +235,15 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
     return sent_tiles.repartition("part").sortWithinPartitions("part").mapInArrow(tie, "a long, b long").distinct()
 
 
-def linked_in_cell(frame: pd.DataFrame, width: int, percent: int) -> np.ndarray:
+def linked_in_cell(cell: pa.Table, width: int, percent: int) -> np.ndarray:
     """Links that join all linked documents of a cell into groups, as rows of two ids.
 
-    ``frame`` has ``id``, ``text`` and ``side``: 0 and 1 for the two blocks of
+    ``cell`` has ``id``, ``text`` and ``side``: 0 and 1 for the two blocks of
     a pair, of which only documents on different sides are compared, or 2
     throughout for a block compared with itself.
     """
-    ids, side = frame["id"].to_numpy(), frame["side"].to_numpy()
-    grams = [np.unique(window_hashes(word_hashes(t), width)) for t in texts(pa.array(frame["text"], pa.large_string()))]
+    ids, side = cell["id"].to_numpy(), cell["side"].to_numpy()
+    grams = [np.unique(window_hashes(word_hashes(t), width)) for chunk in cell["text"].chunks for t in texts(chunk)]
     size = np.array([len(g) for g in grams])
     order = np.argsort(size, kind="stable")
     ids, side, size, grams = ids[order], side[order], size[order], [grams[i] for i in order]
@@ -305,10 +304,10 @@ def grouped_rows(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
         found = found.join(repeated, "node", "left_anti").unionByName(found.join(repeated, "node", "left_semi").dropDuplicates(["node"]))
     cells = found.select("root", F.col("node").alias("id"), "text", F.explode(cells).alias("cell")).select("root", "cell.x", "cell.y", "id", "text", "cell.side")
 
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(linked_in_cell(frame, width, percent), columns=["a", "b"])
+    def compare(cell: pa.Table) -> pa.Table:
+        return pa.table(list(linked_in_cell(cell, width, percent).T), names=["a", "b"])
 
-    links = cells.groupBy("root", "x", "y").applyInPandas(compare, "a long, b long")
+    links = cells.groupBy("root", "x", "y").applyInArrow(compare, "a long, b long")
     groups = linked_groups(links)
     rooted = classes.join(groups, F.col("node") == F.col("first"), "left").select(*same, F.coalesce("root", "first").alias("root"), "copies")
     rows = sets.select("doc_id", "key", *same).join(rooted, same, "left")
