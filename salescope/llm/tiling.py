@@ -91,9 +91,17 @@ class Items:
         self.windows, self.of = windows[order], of[order]
         self.bits = np.zeros(1 << 22, bool)
         self.bits[windows >> np.uint64(42)] = True
+        # Items too short for a window count as one themselves: their hashes and numbers, by length.
+        self.short = {}
+        for length in sorted({len(w) for w in self.words if 0 < len(w) < seed}):
+            of = np.array([i for i, w in enumerate(self.words) if len(w) == length])
+            self.short[length] = np.concatenate([window_hashes(self.words[i], length) for i in of]), of
 
     def leaks(self, words: np.ndarray, coverage: float) -> Iterator[tuple[int, int]]:
         """Items covered to at least ``coverage`` by a document's words, and how many of their words are."""
+        for length, (hashes, of) in self.short.items():
+            if len(words) >= length:
+                yield from ((int(i), length) for i in of[np.isin(hashes, window_hashes(words, length))])
         if len(words) < self.seed or not len(self.windows):
             return
         windows = window_hashes(words, self.seed)
@@ -125,7 +133,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5
     or more: ``doc_id``, ``item_id``, ``item_words``, ``covered_words``.
 
     Case and punctuation don't count.  Items with fewer than ``seed`` words
-    can't be told from common phrases and match nothing, as do null texts.
+    have to be there as a whole.  Null texts, and those without a word, match
+    nothing.
     Repeated documents and items are reported each.  Other columns are ignored.
     The benchmark is sent to the executors in blocks of bounded size, and every
     block is held against all documents.

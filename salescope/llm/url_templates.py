@@ -12,6 +12,7 @@ smoothed towards the share of all pages, is high enough.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from salescope.llm.tables import ascii_lower, let, small_side
 from salescope.session import cut_lineage
 
 WILD = "*"
-DEPTH = 4  # levels of the tree; what lies deeper belongs to the last one's branch
 VARIABLE = r"[0-9]|^.{32}"
 UNSEEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 BLOCK_TAG = r"(?i)</?(?:p|br|div|h[1-6]|li|[uo]l|t[dhr]|table|title|body|article|section|main|nav|header|footer|blockquote)\b[^>]*>"
@@ -82,11 +82,22 @@ def path_templates(branches: DataFrame, most_siblings: int = 50, apart: float =
     and so do labelled children less than ``apart`` standard errors away from
     all labelled pages of the parent.  Children without labels join them if
     there are at least two labelled ones and all of them are that close.
+
+    A path that is the only one below its node keeps the rest of its segments
+    as they are, so that there are only as many levels as paths branch off.
     """
     tree = branches.withColumn("template", F.array().cast("array<string>"))
-    for level in range(DEPTH):
+    done, level = [], 0
+    while True:
+        paths = tree.groupBy("host", "template").agg(F.count("*").alias("paths"))
+        tree = tree.join(paths, ["host", "template"]).withColumn("open", (F.size("key") > level) & (F.col("paths") > 1)).drop("paths")
         tree = cut_lineage(tree.withColumn("segment", F.get("key", F.lit(level))), "urls")
-        children = _rated(tree.where("segment IS NOT NULL"), ["host", "template", "segment"])
+        rest = F.slice("key", level + 1, F.greatest(F.size("key") - level, F.lit(0)))
+        done.append(tree.where("NOT open").select(*branches.columns, F.concat("template", rest).alias("template")))
+        tree = tree.where("open").drop("open")
+        if tree.isEmpty():
+            return reduce(DataFrame.union, done)
+        children = _rated(tree, ["host", "template", "segment"])
         parents = _rated(children, ["host", "template"]).join(
             children.groupBy("host", "template").agg(F.count("*").alias("siblings")), ["host", "template"]
         )
@@ -99,10 +110,8 @@ def path_templates(branches: DataFrame, most_siblings: int = 50, apart: float =
         merged = compared.join(uniform, ["host", "template"], "left").select(
             "host", "template", "segment", F.when(general, WILD).otherwise(F.col("segment")).alias("general")
         )
-        tree = tree.join(merged, ["host", "template", "segment"], "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.array("general")))
-        ).drop("segment", "general")
-    return tree
+        tree = tree.join(merged, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.array("general")))
+        tree, level = tree.drop("segment", "general"), level + 1
 
 
 def judge_urls(
@@ -130,7 +139,7 @@ def judge_urls(
     """
     ruled = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = ruled.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), [*block, *allow]))
-    segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, DEPTH)
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     keyed = ruled.withColumn("key", F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), WILD).otherwise(s)))
     blocks = F.col("rule").isin(list(block))
     keyed = keyed.withColumn("ruled", F.when(blocks, "block").when(F.col("rule").isNotNull(), "allow"))

@@ -132,6 +132,14 @@ def test_benchmark_leaks(spark):
     assert tiling.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    texts = ["Why, Three Words?", "so why three words here and why three words there", "why three other words", "three", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "why three words"), (2, "Why three words?"), (3, "three"), (4, "?!"), (5, "")], "item_id long, text string")
+    found = [(r.doc_id, r.item_id, r.item_words, r.covered_words) for r in tiling.benchmark_leaks(docs, items).collect()]
+    assert sorted(found) == [(0, 1, 3, 3), (0, 2, 3, 3), (0, 3, 1, 1), (1, 1, 3, 3), (1, 2, 3, 3), (1, 3, 1, 1), (2, 3, 1, 1), (3, 3, 1, 1)]
+
+
 def test_quality_counts(docs, rows):
     got = {r.doc_id: r for r in outliers.judge_quality(docs).collect()}
     for i, t, *_ in rows:
@@ -202,6 +210,19 @@ def test_similar_paths_without_labels_merge(spark):
     }
 
 
+def test_url_templates_reach_deep_branches(spark):
+    # Labels are made up for the test.
+    deep = "http://h.example/a/b/c/d/e"
+    urls = [f"{deep}/{'bad' if i < 60 else 'good'}/{i}" for i in range(120)]
+    urls += [f"{deep}/bad/x9", f"{deep}/good/x9", f"{deep}/bad/x9/more/below", "http://h.example/" + "x/" * 300, "http://h.example/a"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, i < 60) for i in range(120)], "page_id long, bad boolean")
+    got = {r.page_id: r for r in url_templates.judge_urls(pages, labels=labels).collect()}
+    assert len(got) == len(urls)
+    assert {got[i].verdict for i in range(60)} == {"block"} and {got[i].verdict for i in range(60, 120)} == {"allow"}
+    assert (got[120].verdict, got[121].verdict) == ("block", "allow") and got[123].template == "/" + "/".join("x" * 300)
+
+
 def test_urls_are_judged_by_the_texts_of_their_pages(spark):
     # Pages and labels are made up for the test.
     texts = [" ".join(prose(i, 30)) for i in range(120)]
