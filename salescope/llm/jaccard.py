@@ -42,6 +42,7 @@ TILE_BYTES = 5
 PACKED_ROWS = 2000  # documents whose tiles are packed together
 BITS = 2048
 BLOCK_ROWS, BLOCK_ITEMS = 1000, 2_000_000
+MOST_COPIES = 2_000_000  # keys of copies that are sent to every executor, 16 MB
 HASHED = 1 << 62  # keys from here on are hashes, not ids
 
 
@@ -281,7 +282,11 @@ def grouped_rows(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     classes = cut_lineage(sets.where("n > 0").groupBy(*same).agg(F.min("key").alias("first"), F.count("*").alias("copies")), "jaccard")
 
     grams = sets.agg(F.sum("n")).first()[0] or 0
-    clusters = linked_groups(tile_neighbours(docs, width, percent, grams))
+    # Copies of a set have the tiles of the first.  Beyond the bound they are tiled as well, which ties nothing more.
+    copies = sets.join(classes.where("copies > 1"), same).where("key != first").select("key")
+    copies = cut_lineage(copies.distinct(), "jaccard")
+    tiled = docs if copies.count() > MOST_COPIES else docs.join(F.broadcast(copies), "key", "left_anti")
+    clusters = linked_groups(tile_neighbours(tiled, width, percent, grams))
     members = clusters.select("node", "root").union(clusters.select("root", "root").distinct())
     # Of documents with the same set, the first stands for all.
     members = cut_lineage(members.join(classes.select(F.col("first").alias("node"), "n"), "node"), "jaccard")
