@@ -42,6 +42,7 @@ TILE_BYTES = 5
 PACKED_ROWS = 2000  # documents whose tiles are packed together
 BITS = 2048
 BLOCK_ROWS, BLOCK_ITEMS = 1000, 2_000_000
+HELD_TIES = 500_000  # pairs that a task gathers before it passes them on
 MOST_COPIES = 2_000_000  # keys of copies that are sent to every executor, 16 MB
 HASHED = 1 << 62  # keys from here on are hashes, not ids
 
@@ -216,6 +217,7 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "tiles", "ids", "others"])
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((2, 0), np.int64)  # near copies meet in many parts, and are passed on once
         # Rows are large: one at a time leaves the batch.
         rows = ([column[i].as_py() for column in batch.columns] for batch in batches for i in range(batch.num_rows))
         for _, part in groupby(rows, key=lambda row: row[0]):
@@ -229,8 +231,11 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
                     pairs.append(np.stack((owners, others)))
             if keys:
                 pairs.append(tied(np.concatenate(ids), np.concatenate(keys))[2])
-            b, a = np.concatenate(pairs, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            held = np.unique(np.concatenate((held, *pairs), axis=1), axis=1)
+            if held.shape[1] > HELD_TIES:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, held)), ["a", "b"])
+                held = held[:, :0]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, held)), ["a", "b"])
 
     sent_tiles = docs.select("key", "text").mapInArrow(pack, "part long, tiles binary, ids binary, others binary")
     return sent_tiles.repartition("part").sortWithinPartitions("part").mapInArrow(tie, "a long, b long").distinct()
