@@ -12,6 +12,7 @@ from salescope.sources.sales import TABLE_SCHEMAS
 # Query: which of its rows to look at, their columns and the values expected.
 EXPECTED = {
     "autocomplete_table": ("prefix = 'iphone'", ["rank", "suggestion", "doc_count"], [(1, "Apple iPhone 15", 2), (2, "iPhone Case", 1)]),
+    "batch_metrics": ("true", ["rows_read", "messages", "with_country", "with_location"], [(9, 9, 7, 6)]),
 }
 
 
