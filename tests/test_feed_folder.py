@@ -14,6 +14,7 @@ EXPECTED = {
     "autocomplete_table": ("prefix = 'iphone'", ["rank", "suggestion", "doc_count"], [(1, "Apple iPhone 15", 2), (2, "iPhone Case", 1)]),
     "batch_metrics": ("true", ["rows_read", "messages", "with_country", "with_location"], [(9, 9, 7, 6)]),
     "customer_spend_load": ("customer_id < 'c4'", ["customer_id", "total_spend"], [("c1", 5100.0), ("c2", 4999.99), ("c3", 6000.0)]),
+    "location_index_load": ("true", ["seq"], [(1,), (2,), (3,), (5,), (7,), (8,)]),
 }
 
 
