@@ -15,6 +15,7 @@ EXPECTED = {
     "batch_metrics": ("true", ["rows_read", "messages", "with_country", "with_location"], [(9, 9, 7, 6)]),
     "customer_spend_load": ("customer_id < 'c4'", ["customer_id", "total_spend"], [("c1", 5100.0), ("c2", 4999.99), ("c3", 6000.0)]),
     "location_index_load": ("true", ["seq"], [(1,), (2,), (3,), (5,), (7,), (8,)]),
+    "location_rejects": ("true", ["seq"], [(4,), (6,), (9,)]),
 }
 
 
