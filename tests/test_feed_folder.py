@@ -16,6 +16,7 @@ EXPECTED = {
     "customer_spend_load": ("customer_id < 'c4'", ["customer_id", "total_spend"], [("c1", 5100.0), ("c2", 4999.99), ("c3", 6000.0)]),
     "location_index_load": ("true", ["seq"], [(1,), (2,), (3,), (5,), (7,), (8,)]),
     "location_rejects": ("true", ["seq"], [(4,), (6,), (9,)]),
+    "sales_activity": ("country = 'Kenya'", ["sales", "revenue"], [(1, 1000.02), (1, 2000.0), (1, 3000.0)]),
 }
 
 
