@@ -17,6 +17,7 @@ EXPECTED = {
     "location_index_load": ("true", ["seq"], [(1,), (2,), (3,), (5,), (7,), (8,)]),
     "location_rejects": ("true", ["seq"], [(4,), (6,), (9,)]),
     "sales_activity": ("country = 'Kenya'", ["sales", "revenue"], [(1, 1000.02), (1, 2000.0), (1, 3000.0)]),
+    "stored_index_search": ("rank > 0", ["request_id", "seq"], [(1, 2), (1, 4)]),
 }
 
 
