@@ -19,6 +19,7 @@ EXPECTED = {
     "sales_activity": ("country = 'Kenya'", ["sales", "revenue"], [(1, 1000.02), (1, 2000.0), (1, 3000.0)]),
     "stored_index_search": ("rank > 0", ["request_id", "seq"], [(1, 2), (1, 4)]),
     "sales_processor": ("table IN ('customers', 'rewards', 'transactions')", ["table", "rows"], [("customers", 5), ("rewards", 2), ("transactions", 7)]),
+    "transaction_index_load": ("true", ["seq"], [(i,) for i in range(1, 10)]),
 }
 
 
