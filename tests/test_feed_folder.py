@@ -20,6 +20,7 @@ EXPECTED = {
     "stored_index_search": ("rank > 0", ["request_id", "seq"], [(1, 2), (1, 4)]),
     "sales_processor": ("table IN ('customers', 'rewards', 'transactions')", ["table", "rows"], [("customers", 5), ("rewards", 2), ("transactions", 7)]),
     "transaction_index_load": ("true", ["seq"], [(i,) for i in range(1, 10)]),
+    "transaction_rejects": ("true", ["seq", "card_masked"], [(9, "****-****-****-1234")]),
 }
 
 
