@@ -6,8 +6,9 @@ The join is exact.  It narrows down in three steps:
    into more tiles than two linked documents can have differing n-grams, so
    linked documents agree in whole tiles.  Documents that share a tile's
    content become neighbours of one of them, never of all.
-2. Linked neighbours are gathered into clusters, and large clusters are dealt
-   out as pairs of blocks.  Within a block pair, the differing bits of hashed
+2. Linked neighbours are gathered into clusters.  Large ones, which passages
+   shared by unrelated documents hold together, lose documents with too many
+   n-grams of their own and are split by the rarest n-grams of the others.  What stays large is dealt out as pairs of blocks.  Within a block pair, the differing bits of hashed
    bitmaps bound the overlap from above and rule out most pairs.
 3. The rest is settled by intersecting sorted arrays of n-gram hashes.
 
@@ -96,6 +97,20 @@ def tile_keys(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray
     return np.concatenate(keys)
 
 
+def rare_keys(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The n-grams of a set of which any linked set has one among its own.
+
+    A linked set lacks at most ``100 - percent`` % of these n-grams.  With all
+    n-grams in one order, whatever it is, the first ones of both sets, one more
+    than either may lack, have an n-gram in common.  Those that ``common`` names
+    come last, so a passage that many documents share ties only those that hold
+    little else.
+    """
+    often = common[(grams >> np.uint64(64 - COMMON_BITS)).astype(np.int64)]
+    keys = mix(grams, 6)
+    return keys[np.lexsort((keys, often))[: len(grams) * (100 - percent) // 100 + 1]]
+
+
 def common_grams(docs: DataFrame, width: int) -> np.ndarray:
     """Which first bits of n-gram hashes several of at most ``SAMPLE`` documents share, one bit each.
 
@@ -180,8 +195,8 @@ def tied(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return ids[first], keys[first], np.unique(np.stack((least, ids))[:, least != ids], axis=1)
 
 
-def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that tie together all documents that share a tile.
+def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int, keys_of: Callable[..., np.ndarray] = tile_keys) -> DataFrame:
+    """Pairs ``a``, ``b`` that tie together all documents that share a tile, or another key that ``keys_of`` gives.
 
     Documents of one batch that share a tile are tied to the smallest id among
     them before the shuffle.  Only that id travels on with the tile, so a tile
@@ -197,7 +212,7 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int) -> Da
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, PACKED_ROWS) for whole in batches for at in range(0, whole.num_rows, PACKED_ROWS)):
             common = np.unpackbits(shared(sent).view(np.uint8), bitorder="little").view(bool)
-            keys = [tile_keys(np.unique(window_hashes(word_hashes(text), width)), percent, common) for text in texts(batch.column(1))]
+            keys = [keys_of(np.unique(window_hashes(word_hashes(text), width)), percent, common) for text in texts(batch.column(1))]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), list(map(len, keys)))
             least, keys, ties = tied(ids, np.concatenate(keys) if keys else np.empty(0, np.uint64))
             part = (keys % np.uint64(parts)).astype(np.int64)
@@ -274,6 +289,48 @@ def linked_in_cell(cell: pa.Table, width: int, percent: int) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
+def cluster_members(ties: DataFrame, first: DataFrame) -> DataFrame:
+    """``node``, ``root`` and ``n`` of the documents in ``first`` that ``ties`` join into clusters."""
+    clusters = linked_groups(ties)
+    members = clusters.select("node", "root").union(clusters.select("root", "root").distinct())
+    return cut_lineage(members.join(first, "node"), "jaccard")
+
+
+def own_grams(docs: DataFrame, width: int) -> DataFrame:
+    """``key`` and ``own``, the number of n-grams that no other row has, where there are any."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(texts(batch.column(1))):
+                grams = np.unique(window_hashes(word_hashes(text), width)).view(np.int64)
+                keys = np.full(len(grams), batch.column(0)[i].as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(keys)], ["gram", "key"])
+
+    grams = docs.select("key", "text").mapInArrow(each, "gram long, key long")
+    once = grams.groupBy("gram").agg(F.count("*").alias("rows"), F.min("key").alias("key")).where("rows = 1")
+    return once.groupBy("key").agg(F.count("*").alias("own"))
+
+
+def split_clusters(members: DataFrame, docs: DataFrame, first: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``members`` with large clusters split where no link can be, and the number of ``blocks`` of every ``root``."""
+    sent = None
+    while True:
+        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_ITEMS)).cast("int")
+        blocks = cut_lineage(members.groupBy("root").agg(blocks.alias("blocks"), F.count("*").alias("sets"), F.sum("n").alias("n")).where("sets > 1"), "jaccard")
+        # Each block of a cluster meets all others: what is sent grows with the square of its size.
+        large = blocks.where("blocks > 1")
+        before, sent = sent, large.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0]
+        if not sent or before and 2 * sent > before:
+            return members, blocks.select("root", "blocks")
+        nodes = cut_lineage(members.join(large.select("root"), "root", "left_semi").select(F.col("node").alias("key"), "n"), "jaccard")
+        own = own_grams(docs.join(small_side(nodes), "key", "left_semi"), width)
+        # A linked set has at least ``percent`` % of its n-grams in common with another one.
+        near = cut_lineage(nodes.join(own, "key", "left").where(F.coalesce("own", F.lit(0)) * 100 <= F.col("n") * (100 - percent)), "jaccard")
+        near_docs = docs.join(small_side(near.select("key")), "key", "left_semi")
+        split = cluster_members(tile_neighbours(near_docs, width, percent, near.agg(F.sum("n")).first()[0] or 0, rare_keys), first)
+        members = cut_lineage(members.join(large.select("root"), "root", "left_anti").unionByName(split), "jaccard")
+
+
 def grouped_rows(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """``docs`` with ``key`` (see :func:`row_keys`), and the group of every row.
 
@@ -291,12 +348,10 @@ def grouped_rows(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     copies = sets.join(classes.where("copies > 1"), same).where("key != first").select("key")
     copies = cut_lineage(copies.distinct(), "jaccard")
     tiled = docs if copies.count() > MOST_COPIES else docs.join(F.broadcast(copies), "key", "left_anti")
-    clusters = linked_groups(tile_neighbours(tiled, width, percent, grams))
-    members = clusters.select("node", "root").union(clusters.select("root", "root").distinct())
     # Of documents with the same set, the first stands for all.
-    members = cut_lineage(members.join(classes.select(F.col("first").alias("node"), "n"), "node"), "jaccard")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_ITEMS)).cast("int")
-    blocks = members.groupBy("root").agg(blocks.alias("blocks"), F.count("*").alias("sets")).where("sets > 1").select("root", "blocks")
+    first = classes.select(F.col("first").alias("node"), "n")
+    members = cluster_members(tile_neighbours(tiled, width, percent, grams), first)
+    members, blocks = split_clusters(members, docs, first, width, percent)
     dealt = small_side(cut_lineage(members.select("root", "node").join(blocks, "root"), "jaccard"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = F.transform(
