@@ -57,13 +57,25 @@ def _ascii_tokens(text: str | None) -> list[str] | None:
     return [t.lower() for t in re.findall(r"[A-Za-z0-9]+", text)]
 
 
+def _asked(text: Column | str | None, words: list[str] | None) -> Column:
+    """Tokens of a query text: a constant where ``words`` gives them or the text is plain ASCII.
+
+    Otherwise the text is tokenized again for every document.
+    """
+    if words is None and isinstance(text, str):
+        words = _ascii_tokens(text)
+    return tokens(_text(text)) if words is None else F.array(*map(F.lit, words)).cast("array<string>")
+
+
 def _contains_any(field: Column, words: list[str]) -> Column:
     """Cheap necessary condition: the lower-cased text contains a word."""
     low = F.lower(field)
     return reduce(lambda a, b: a | b, [low.contains(w) for w in words])
 
 
-def match_text(field: Column | str, text: Column | str | None, field_tokens: Column | None = None) -> Column:
+def match_text(
+    field: Column | str, text: Column | str | None, field_tokens: Column | None = None, text_tokens: list[str] | None = None
+) -> Column:
     """Documents whose field shares a whole token with ``text``.
 
     Case-insensitive; a null field never matches and a text without tokens
@@ -72,7 +84,7 @@ def match_text(field: Column | str, text: Column | str | None, field_tokens: Col
     """
     f = _col(field)
     toks = tokens(f) if field_tokens is None else field_tokens
-    exact = F.coalesce(F.arrays_overlap(toks, tokens(_text(text))), F.lit(False))
+    exact = F.coalesce(F.arrays_overlap(toks, _asked(text, text_tokens)), F.lit(False))
     words = _ascii_tokens(text) if isinstance(text, str) else None
     if words == []:
         return F.lit(False)
@@ -153,7 +165,9 @@ def geo_distance(
     return cond
 
 
-def phrase_prefix(field: Column | str, text: Column | str | None, field_tokens: Column | None = None) -> Column:
+def phrase_prefix(
+    field: Column | str, text: Column | str | None, field_tokens: Column | None = None, text_tokens: list[str] | None = None
+) -> Column:
     """Autocomplete: the query tokens occur consecutively, the last as a prefix.
 
     Both token lists are joined with single spaces behind a leading space;
@@ -161,7 +175,7 @@ def phrase_prefix(field: Column | str, text: Column | str | None, field_tokens:
     boundaries, whole for all but the last query token.
     """
     f = _col(field)
-    q = tokens(_text(text))
+    q = _asked(text, text_tokens)
     doc = F.concat(F.lit(" "), F.array_join(tokens(f) if field_tokens is None else field_tokens, " "))
     needle = F.concat(F.lit(" "), F.array_join(q, " "))
     exact = F.coalesce((F.size(q) > 0) & doc.contains(needle), F.lit(False))
@@ -181,11 +195,11 @@ def phrase_prefix(field: Column | str, text: Column | str | None, field_tokens:
 
 def query_tokens(spark, text: str | None) -> list[str]:
     """Distinct tokens of a query text, tokenized by the same expression."""
-    return many_query_tokens(spark, [text])[text] if text is not None else []
+    return list(dict.fromkeys(many_query_tokens(spark, [text])[text])) if text is not None else []
 
 
 def many_query_tokens(spark, texts: list[str | None]) -> dict:
-    """Distinct tokens of several query texts, from one small job.
+    """Tokens of several query texts, in their order, from one small job.
 
     Query texts are request parameters, not data: a handful of strings.
     """
@@ -193,7 +207,7 @@ def many_query_tokens(spark, texts: list[str | None]) -> dict:
     if not wanted:
         return {}
     rows = spark.createDataFrame([(t,) for t in wanted], "text string").select(
-        "text", F.array_distinct(tokens("text")).alias("t")
+        "text", tokens("text").alias("t")
     ).collect()
     return {r["text"]: list(r["t"] or []) for r in rows}
 

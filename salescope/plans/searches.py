@@ -7,6 +7,10 @@ the columns it needs so the Parquet scan reads no others.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -196,11 +200,12 @@ NEEDED_VALUES = {
 }
 
 
-def request_predicate(req, name_tokens: Column | None = None) -> Column:
+def request_predicate(req, name_tokens: Column | None = None, text_tokens: dict[str, list[str]] | None = None) -> Column:
     """The document predicate of one saved request (a Row).
 
     ``name_tokens`` is an already computed token column of ``product_name``,
-    so that many requests share one tokenization per document.
+    so that many requests share one tokenization per document; ``text_tokens``
+    has the tokens of request texts, so that none is tokenized per document.
     """
     kind = req["kind"]
     field = req["field"]
@@ -214,12 +219,13 @@ def request_predicate(req, name_tokens: Column | None = None) -> Column:
         return F.lit(False)
     if kind in ("match", "bool", "phrase_prefix"):
         field = field or "product_name"
+    words = (text_tokens or {}).get(req["text"])
     if kind == "match":
-        return search.match_text(field, req["text"], toks(field))
+        return search.match_text(field, req["text"], toks(field), words)
     if kind == "term":
         return search.term(field, req["term_value"])
     if kind == "bool":
-        return search.match_text(field, req["text"], toks(field)) & search.term("country", req["term_value"])
+        return search.match_text(field, req["text"], toks(field), words) & search.term("country", req["term_value"])
     if kind == "range":
         return search.numeric_range(field or "price", req["gte"], req["lte"])
     if kind == "time_range":
@@ -229,7 +235,7 @@ def request_predicate(req, name_tokens: Column | None = None) -> Column:
             "latitude", "longitude", req["lat"], req["lon"], req["distance_km"]
         )
     if kind == "phrase_prefix":
-        return search.phrase_prefix(field, req["text"], toks(field))
+        return search.phrase_prefix(field, req["text"], toks(field), words)
     raise ValueError(f"unknown request kind {kind!r}")
 
 
@@ -281,12 +287,12 @@ def _result_columns(df: DataFrame, rid, kind) -> DataFrame:
     return df.select(*cols)
 
 
-def _bm25_parts(spark: SparkSession, docs: DataFrame, texts: list[str]):
+def _bm25_parts(docs: DataFrame, text_tokens: dict[str, list[str]]):
     """Score builders for many text queries from one statistics aggregate.
 
     Documents may appear more than once in ``docs``; each counts once.
     """
-    per_text = search.many_query_tokens(spark, texts)
+    per_text = {text: list(dict.fromkeys(words)) for text, words in text_tokens.items()}
     terms = sorted({w for ws in per_text.values() for w in ws})
     name_tokens = F.col("name_tokens")
     # Only the length and the query terms of a name are shuffled, not the name.
@@ -333,30 +339,65 @@ def _top_per_request(pairs: DataFrame, sizes: dict[int, int]) -> DataFrame:
     return ranked.where(F.col("rank") <= size_of[F.col("request_id")]).select("request_id", "rank", "seq", "score")
 
 
+def _best_per_task(scored: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The best ``(request_id, seq, score)`` of every task: for each request as many documents as its size.
+
+    ``scored`` has ``seq`` and then a column of scores per request, in the order
+    of ``sizes``, null where the request does not match.  No task sorts or
+    passes on all its matches.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def best(seqs: list[np.ndarray], scores: list[np.ndarray], size: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+            seq, score = np.concatenate(seqs), np.concatenate(scores)
+            order = np.lexsort((seq, -score))
+            seq, score = seq[order], score[order]
+            # Copies of a document have the same score, so they follow each other.
+            first = np.concatenate(([True], seq[1:] != seq[:-1]))
+            return [seq[first][:size]], [score[first][:size]]
+
+        held = {request: ([], []) for request in sizes}
+        for batch in batches:
+            seq = batch.column(0).to_numpy(zero_copy_only=False)
+            for (request, size), column in zip(sizes.items(), batch.columns[1:]):
+                at = np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False))
+                if len(at):
+                    seqs, scores = held[request]
+                    seqs.append(seq[at])
+                    scores.append(column.to_numpy(zero_copy_only=False)[at])
+                    if sum(map(len, seqs)) > 2 * size:
+                        held[request] = best(seqs, scores, size)
+        for request, (seqs, scores) in held.items():
+            if seqs:
+                (seq,), (score,) = best(seqs, scores, sizes[request])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seq), request, np.int64)), pa.array(seq), pa.array(score)], ["request_id", "seq", "score"])
+
+    return scored.mapInArrow(each, "request_id long, seq long, score double")
+
+
+def _request_tokens(spark: SparkSession, requests: list) -> dict[str, list[str]]:
+    return search.many_query_tokens(spark, [r["text"] for r in requests])
+
+
 def _ranked_hits(docs: DataFrame, shown: list) -> DataFrame:
     """The best hits of every request: ``(request_id, rank, seq, score)``.
 
-    One scan tags each document with the requests that it matches; only those
-    tags are shuffled.  Documents may appear more than once in ``docs``.
+    One scan scores each document for the requests that it matches; only the
+    best of each task are shuffled.  Documents may appear more than once in
+    ``docs``.
     """
     name_tokens = F.col("name_tokens")
-    texts = sorted({r["text"] for r in shown if r["kind"] in ("match", "bool") and r["text"] is not None})
-    score = _bm25_parts(docs.sparkSession, docs, texts) if texts else None
+    text_tokens = _request_tokens(docs.sparkSession, shown)
+    texts = {r["text"]: text_tokens[r["text"]] for r in shown if r["kind"] in ("match", "bool") and r["text"] is not None}
+    score = _bm25_parts(docs, texts) if texts else None
 
     def score_of(r) -> Column:
         scored = r["kind"] in ("match", "bool") and r["text"] is not None
-        return F.when(request_predicate(r, name_tokens), score(r["text"]) if scored else F.lit(1.0))
+        return F.when(request_predicate(r, name_tokens, text_tokens), score(r["text"]) if scored else F.lit(1.0))
 
-    # One score column per request (null where it does not match), then
-    # one (request, score) entry per matching request.
+    sizes = {int(r["request_id"]): int(r["size"]) for r in shown}
     scored = docs.select("seq", *[score_of(r).alias(f"_s{i}") for i, r in enumerate(shown)])
-    tags = F.array(*[
-        F.struct(F.lit(int(r["request_id"])).cast("long").alias("request_id"), F.col(f"_s{i}").alias("score"))
-        for i, r in enumerate(shown)
-    ])
-    matching = scored.select("seq", F.filter(tags, lambda t: t["score"].isNotNull()).alias("tags")).where(F.size("tags") > 0)
-    pairs = matching.distinct().select("seq", F.explode("tags").alias("t")).select("t.request_id", "seq", "t.score")
-    return _top_per_request(pairs, {int(r["request_id"]): int(r["size"]) for r in shown})
+    return _top_per_request(_best_per_task(scored, sizes).distinct(), sizes)
 
 
 def search_index(index: DataFrame, requests: DataFrame) -> DataFrame:
@@ -381,7 +422,7 @@ def saved_request_results(spark: SparkSession, folder: str) -> DataFrame:
     request of size 0 returns the default ten buckets.
 
     The documents are materialised once; all searches then share one scan
-    that tags each document with the requests it matches, and each bucket
+    that scores each document for the requests it matches, and each bucket
     field is aggregated once.
     """
     from salescope.session import cut_lineage
@@ -395,8 +436,9 @@ def saved_request_results(spark: SparkSession, folder: str) -> DataFrame:
     shown = [r for r in searches_ if int(r["size"]) > 0 and r["kind"] != "count"]
 
     # Totals of searches (count_if per request) and of bucket requests.
+    text_tokens = _request_tokens(spark, searches_)
     totals = docs.agg(
-        *[F.count_if(request_predicate(r, name_tokens)).alias(f"h{i}") for i, r in enumerate(searches_)],
+        *[F.count_if(request_predicate(r, name_tokens, text_tokens)).alias(f"h{i}") for i, r in enumerate(searches_)],
         *[F.count(F.col(r["field"])).alias(f"b{i}") for i, r in enumerate(reqs) if r["kind"] in BUCKET_KINDS],
     )
     pairs_sql = [f"{int(r['request_id'])}L, h{i}" for i, r in enumerate(searches_)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edge_rows import edge_rows
 from feed_files import deliver
+from salescope.operators import search
 from salescope.plans import loads, searches
 from salescope.schemas import SEARCH_REQUEST
 from salescope.sources import read_table
@@ -79,3 +80,23 @@ def test_index_grows_without_repeats(spark, scratch):
     assert search() == [(1, 5), (1, 6), (1, 7)]
     deliver(f"{scratch}/feed", "b2", [rows[s] for s in (1, 2, 6)], 2)
     assert search() == [(1, 1), (1, 2), (1, 5), (1, 6), (1, 7)]
+
+
+def test_hits_are_cut_before_the_shuffle(spark):
+    # Documents, some of them twice, and scores are made up for this test.
+    docs = spark.range(0, 20000, 1, 4).union(spark.range(0, 50, 1, 1)).select(
+        F.col("id").alias("seq"), F.lit(1.0).alias("all"), F.when(F.col("id") % 7 == 0, F.col("id") % 5 + 0.5).alias("some"), F.lit(None).cast("double").alias("none")
+    )
+    best = searches._best_per_task(docs, {1: 3, 2: 4, 3: 5})
+    assert best.count() <= 5 * (3 + 4)
+    got = sorted(map(tuple, searches._top_per_request(best.distinct(), {1: 3, 2: 4, 3: 5}).collect()))
+    assert got == [(1, 1, 0, 1.0), (1, 2, 1, 1.0), (1, 3, 2, 1.0), (2, 1, 14, 4.5), (2, 2, 49, 4.5), (2, 3, 84, 4.5), (2, 4, 119, 4.5)]
+
+
+def test_request_texts_are_not_tokenized_per_document(spark):
+    docs = spark.createDataFrame([(1, "Café Noir"), (2, "noir")], "seq long, name string")
+    for text in ("CAFÉ", "Cafe noir"):
+        words = search.many_query_tokens(spark, [text])[text]
+        found = docs.where(search.match_text("name", text, F.split(F.lower("name"), " "), words))
+        assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert found.collect() == docs.where(search.match_text("name", text)).collect() != []
