@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from salescope.llm.shared import share, shared
 from salescope.llm.tables import small_side
-from salescope.session import cut_lineage
+from salescope.session import cut_lineage, small_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-KEPT_WORDS = 1_000_000
+KEPT_BYTES = 32_000_000  # of words and their ids that a worker remembers
+TEXT_BYTES = 8_000_000  # encoded at a time
 
 
 def byte_level(spec: dict) -> bool:
@@ -40,8 +42,14 @@ def byte_level(spec: dict) -> bool:
     return bool(plain and not spec.get("normalizer") and all(" " not in t["content"] and not t["lstrip"] and not t["rstrip"] and not t["single_word"] for t in spec["added_tokens"]))
 
 
+def lists(parts: list[np.ndarray]) -> pa.ListArray:
+    """One list of token ids for each array."""
+    ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *parts])))
+
+
 class Encoder:
-    """The tokenizers library with a memory of words that it has encoded."""
+    """The tokenizers library with a memory of words that it has encoded, bounded in bytes."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -57,69 +65,81 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = byte_level(json.loads(self.spec))
-        self.words: dict[str, bytes | None] = {}
-        self.tails: dict[str, bytes] = {}
-        self.marks = "".join(c for c in ".," if all(c not in t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
-        self.once: set[str] = set()  # words that one text only has used so far
+        self.words, self.ids = pa.array([], pa.string()), lists([])
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.marks = [c for c in ".," if all(c not in t.content for t in added.values())]
+        self.tails = lists([self._whole(c) for c in ["", *self.marks]])
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(token)  # a byte-level token has one character per byte
-        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+        for i, token in added.items():
             self.lengths[i] = len(token.content.encode())
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: pa.StringArray) -> pa.ListArray:
         """Encode new words, many at a time; tokens are dealt to them by their bytes."""
-        if len(self.words) > KEPT_WORDS:
-            # Most words never come again.  The others stay, unless they alone are too many.
-            for word in self.once if len(self.once) > KEPT_WORDS // 4 else list(self.words):
-                del self.words[word]
-            self.once.clear()
-        # White space at a word's start joins what came before: such texts are encoded whole.
-        self.words.update((w, None) for w in words if not w or w[0].isspace())
-        words = [w for w in words if w and not w[0].isspace()]
+        held = words.to_pylist()
+        parts = [" " + " ".join(held[i : i + 2000]) for i in range(0, len(held), 2000)]
+        ids = np.concatenate([np.empty(0, np.int32), *(np.array(self.tokenizer.encode_batch_fast([p], add_special_tokens=False)[0].ids, np.int32) for p in parts)])
+        ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1)
+        cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right")
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], cuts)).astype(np.int32)), pa.array(ids))
+
+    def _look_up(self, words: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
+        """Token ids of different words that follow a space, and which words can't be encoded by themselves."""
         # Full stops and commas behind a letter are tokens of their own: the word before them is learned alone.
-        marked = {w: stem for w in words if (stem := w.rstrip(self.marks)) != w and stem[-1:].isalpha()}
-        self.once.update(words, marked.values())
-        words = list({marked.get(w, w) for w in words}.difference(self.words))
-        for start in range(0, len(words), 2000):
-            part = words[start : start + 2000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, np.int32)
-            ends = np.cumsum([len(w.encode()) + 1 for w in part])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right")
-            data, begin = ids.tobytes(), 0
-            for word, cut in zip(part, cuts):
-                self.words[word] = data[4 * begin : 4 * cut]
-                begin = cut
-        for word, stem in marked.items():
-            mark = word[len(stem) :]
-            if mark not in self.tails:
-                self.tails[mark] = self._whole(mark)
-            self.words[word] = self.words[stem] + self.tails[mark]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of every text as little-endian 32-bit integers."""
+        tail = np.zeros(len(words), np.int64)
+        for i, mark in enumerate(self.marks, 1):
+            tail[pc.match_substring_regex(words, rf"\pL\{mark}$").to_numpy(zero_copy_only=False)] = i
+        stems = pc.if_else(pa.array(tail > 0), pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
+        stem, stems = stems.indices.to_numpy(), stems.dictionary
+        at = pc.index_in(stems, self.words)
+        unknown = at.is_null().to_numpy(zero_copy_only=False)
+        # White space at a word's start joins what came before.
+        joins = np.zeros(len(stems), bool)
+        joins[unknown] = [not w or w[0].isspace() for w in stems.filter(pa.array(unknown)).to_pylist()]
+        new = stems.filter(pa.array(unknown & ~joins))
+        known, ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self._learn(new)])
+        place = at.fill_null(len(known)).to_numpy().astype(np.int64)  # what is behind the known words has no ids
+        place[unknown & ~joins] = len(self.words) + np.arange(len(new))
+        both = pa.concat_arrays([ids, self.tails]).take(pa.array(np.column_stack((place[stem], len(known) + tail)).ravel()))
+        if known.nbytes + ids.nbytes > KEPT_BYTES:  # only the words just used stay
+            known, ids = (x.take(pa.array(place[~joins])) for x in (known, ids))
+        self.words, self.ids = known, ids
+        return pa.ListArray.from_arrays(pa.array(both.offsets.to_numpy()[::2]), both.values), joins[stem]
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """Token ids of every text; there are no nulls among ``texts``."""
         if self.tokenizer is None:
             self._load()
         if not self.by_word:
-            return [self._whole(text) for text in texts]
-        out = []
-        for text in texts:
-            # The first word has no space before it, so it is encoded by itself.
-            first, space, rest = text.partition(" ")
-            if first and first[-1].isspace() or not space:
-                out.append(self._whole(text))
-                continue
-            words = rest.split(" ")
-            distinct = set(words)
-            self.once -= distinct
-            if new := distinct.difference(self.words):
-                self._learn(list(new))
-            ids = list(map(self.words.get, words))
-            out.append(self._whole(text) if None in ids else self._whole(first) + b"".join(ids))
-        return out
+            return lists([self._whole(text) for text in texts.to_pylist()])
+        split = pc.split_pattern(texts, " ")
+        ends, words = split.offsets.to_numpy(), split.values.dictionary_encode()
+        ids, joins = self._look_up(words.dictionary)
+        place, begin = words.indices.to_numpy().astype(np.int64), ends[:-1]
+        # The first word has no space before it, so it is encoded by itself.
+        first = words.dictionary.take(pa.array(place[begin])).to_pylist()
+        joined = joins[place]
+        joined[begin] = [word[-1:].isspace() for word in first]
+        whole = np.logical_or.reduceat(joined, begin)
+        own = lists([*(self._whole(texts[i].as_py() if whole[i] else word) for i, word in enumerate(first)), np.empty(0, np.int32)])
+        place[np.repeat(whole, np.diff(ends))] = len(ids) + len(first)
+        place[begin] = len(ids) + np.arange(len(first))
+        found = pa.concat_arrays([ids, own]).take(pa.array(place))
+        return pa.ListArray.from_arrays(pa.array(found.offsets.to_numpy()[ends]), found.values)
+
+
+def slices(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of consecutive pieces of about ``size`` bytes of text, one row at least."""
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+        yield start, stop - start
+        start = stop
 
 
 def write_token_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
@@ -131,19 +151,23 @@ def write_token_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0)
     Rows with the same id lie next to each other; rows without one come first.
     """
     encoder = share(docs.sparkSession, Encoder(tokenizer))
-    end = np.array([end_id], np.int32).tobytes()
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [x + end for x in shared(encoder).encode([t or "" for t in batch.column(1).to_pylist()])]
-            ends = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32))
-            tokens = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["doc_id", "tokens"])
+            for start, rows in slices(batch.column(1), TEXT_BYTES):
+                part = batch.slice(start, rows)
+                ids = shared(encoder).encode(part.column(1).cast(pa.string()).fill_null(""))
+                ends = ids.offsets.to_numpy()
+                values = np.insert(ids.values.to_numpy(), ends[1:], end_id)
+                tokens = pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends), dtype=np.int32)), pa.array(values))
+                yield pa.RecordBatch.from_arrays([part.column(0), tokens], ["doc_id", "tokens"])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.crc32(F.col("text").cast("binary")))
-    ordered.mapInArrow(each, "doc_id long, tokens array<int>").write.option("compression", "zstd").option("orc.bloom.filter.columns", "doc_id").option(
-        "orc.bloom.filter.fpp", "0.01"
-    ).option("orc.row.index.stride", "1000").orc(path)
+    encoded = ordered.mapInArrow(each, "doc_id long, tokens array<int>")
+    with small_batches(docs.sparkSession):
+        encoded.write.option("compression", "zstd").option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01").option(
+            "orc.row.index.stride", "1000"
+        ).orc(path)
 
 
 def read_token_ids(spark: SparkSession, path: str) -> DataFrame:

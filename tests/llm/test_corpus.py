@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -289,6 +290,18 @@ def test_tokens_equal_the_library(spark, docs, rows):
         start += r.n_tokens
 
 
+def test_encoder_forgets_words_beyond_its_bound(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(path), token_files.Encoder(path)
+    monkeypatch.setattr(token_files, "KEPT_BYTES", 20_000)
+    for start in range(0, 20_000, 500):
+        texts = [" ".join(f"made{i}up, w{i % 7}." for i in range(start, start + 500)), *TOKEN_TEXTS, ""]  # made up for the test
+        assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert encoder.words.nbytes + encoder.ids.nbytes < 50_000
+
+
 def test_personal_data(spark):
     texts = {
         1: "é write to a.b+c@mail.example.com_d@x.org or call +1 (017) 555-7713.",
