@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.llm import hash_tree, jaccard, languages, mixing, outliers, personal_data, tiling, token_counts, token_files, url_templates
-from salescope.session import run_dir
+from salescope.session import cut_lineage, run_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, size string, tokens string"
@@ -302,6 +302,18 @@ def test_encoder_forgets_words_beyond_its_bound(monkeypatch):
         assert encoder.words.nbytes + encoder.ids.nbytes < 50_000
 
 
+def test_documents_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    got = cut_lineage(spark.range(0, 9000, 1, 1).mapInArrow(sizes, "n long"), "test_batches").collect()
+    assert sum(r.n for r in got) == 9000 and max(r.n for r in got) <= 2000
+    assert spark.conf.get(name) == before
+
+
 def test_personal_data(spark):
     texts = {
         1: "é write to a.b+c@mail.example.com_d@x.org or call +1 (017) 555-7713.",
