@@ -41,6 +41,7 @@ COMMON_BITS = 24
 PART_GRAMS = 1_000_000  # n-grams to a part of the tiles, on average
 TILE_BYTES = 5
 PACKED_ROWS = 2000  # documents whose tiles are packed together
+SORTED_TILES = 100_000  # tiles of these that are sorted at a time, on average
 BITS = 2048
 BLOCK_ROWS, BLOCK_ITEMS = 1000, 2_000_000
 HELD_TIES = 500_000  # pairs that a task gathers before it passes them on
@@ -195,6 +196,34 @@ def tied(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return ids[first], keys[first], np.unique(np.stack((least, ids))[:, least != ids], axis=1)
 
 
+def packed_tiles(ids: np.ndarray, keys: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes, bytes]]:
+    """Rows that :func:`tile_neighbours` sends for some documents: ``keys`` are their tiles, ``ids`` says whose.
+
+    Only the tiles of a few parts are sorted at a time.  Sorting takes ten
+    times the memory of what is sorted, in every Python worker.
+    """
+    part = (keys % np.uint64(parts)).astype(np.int32)
+    step = max(1, parts * SORTED_TILES // max(1, len(keys)))
+    rows, ties = [], np.empty((2, 0), np.int64)
+    for first in range(0, parts, step):
+        chosen = (part >= first) & (part < first + step)
+        if not chosen.any():
+            continue
+        least, tiles, pairs = tied(ids[chosen], keys[chosen])
+        ties = np.unique(np.concatenate((ties, pairs), axis=1), axis=1)
+        of = (tiles % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((least, of))
+        least, tiles, of = least[order], tiles[order] >> np.uint64(64 - 8 * TILE_BYTES), of[order]
+        found, starts = np.unique(of, return_index=True)
+        for at, begin, end in zip(found, starts, [*starts[1:], len(of)]):
+            # Tiles of one document follow each other: its id is sent once, with their number.
+            owners, counts = np.unique(least[begin:end], return_counts=True)
+            rows.append((at, packed(tiles[begin:end], TILE_BYTES), packed(owners), packed(counts)))
+    if ties.size:
+        rows.append((int(ties[0, 0]) % parts, b"", packed(ties[0]), packed(ties[1])))
+    return rows
+
+
 def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int, keys_of: Callable[..., np.ndarray] = tile_keys) -> DataFrame:
     """Pairs ``a``, ``b`` that tie together all documents that share a tile, or another key that ``keys_of`` gives.
 
@@ -210,23 +239,12 @@ def tile_neighbours(docs: DataFrame, width: int, percent: int, grams: int, keys_
     parts = 1 + grams // PART_GRAMS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.unpackbits(shared(sent).view(np.uint8), bitorder="little").view(bool)
         for batch in (whole.slice(at, PACKED_ROWS) for whole in batches for at in range(0, whole.num_rows, PACKED_ROWS)):
-            common = np.unpackbits(shared(sent).view(np.uint8), bitorder="little").view(bool)
             keys = [keys_of(np.unique(window_hashes(word_hashes(text), width)), percent, common) for text in texts(batch.column(1))]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), list(map(len, keys)))
-            least, keys, ties = tied(ids, np.concatenate(keys) if keys else np.empty(0, np.uint64))
-            part = (keys % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((least, part))
-            least, keys, part = least[order], keys[order], part[order]
-            found, starts = np.unique(part, return_index=True)
-            rows = []
-            for at, begin, end in zip(found, starts, [*starts[1:], len(part)]):
-                # Tiles of one document follow each other: its id is sent once, with their number.
-                owners, counts = np.unique(least[begin:end], return_counts=True)
-                tiles = keys[begin:end] >> np.uint64(64 - 8 * TILE_BYTES)
-                rows.append((at, packed(tiles, TILE_BYTES), packed(owners), packed(counts)))
-            if ties.size:
-                rows.append((int(ties[0, 0]) % parts, b"", packed(ties[0]), packed(ties[1])))
+            keys = np.concatenate(keys) if keys else np.empty(0, np.uint64)
+            rows = packed_tiles(ids, keys, parts)
             columns = zip(*rows) if rows else [()] * 4
             types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "tiles", "ids", "others"])

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.session import cut_lineage
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -20,6 +26,8 @@ BROADCAST_ROWS = 100_000
 # A node with more edges than this, and than one in MOST_HUBS of all, is a hub.
 HUB_EDGES, MOST_HUBS = 1000, 50_000
 
+HELD_EDGES = 200_000  # edges that a task gathers before it joins them
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A to Z in lower case and every other character as it is."""
@@ -45,39 +53,69 @@ def small_side(stored: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(stored) if stored.limit(most_rows + 1).count() <= most_rows else stored
 
 
+def stars(edges: np.ndarray) -> np.ndarray:
+    """Every node of ``edges`` (two rows of ids) over the smallest one that it is connected to, except these."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return np.stack((nodes, nodes[root]))[:, root != np.arange(len(nodes))]
+
+
+def joined_in_tasks(edges: DataFrame) -> DataFrame:
+    """Edges ``hi``, ``lo`` that connect the same nodes as ``edges``, with what meets in a task made into stars.
+
+    Before the shuffle this leaves one edge to a node and task, so a node with
+    very many neighbours doesn't fill the task that it goes to.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, new = np.empty((2, 0), np.int64), []
+        for batch in batches:
+            new.append(np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+            if sum(part.shape[1] for part in new) >= HELD_EDGES:
+                new = np.concatenate((held, *new), axis=1)
+                held, last, new = stars(new), new[0, -1], []
+                if held.shape[1] >= HELD_EDGES:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, held)), ["hi", "lo"])
+                    held = held[:, held[0] == last]  # more edges of this node may follow
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, stars(np.concatenate((held, *new), axis=1)))), ["hi", "lo"])
+
+    types = "hi long, lo long"
+    return edges.select("hi", "lo").mapInArrow(each, types).repartition("hi").sortWithinPartitions("hi").mapInArrow(each, types)
+
+
 def linked_groups(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Smallest node reachable from every linked node: columns ``node`` and ``root``.
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours, then its smaller ones, to the smallest node that it knows.
-    Both are a ``min`` aggregate and a join, and the rounds grow with the
-    logarithm of the longest chain.  Nodes with very many neighbours, of which
-    there can be only few, are joined by broadcast, so that no task gathers
-    the neighbours of one.
+    Nodes are long ids.  Tasks join the edges that they hold, first as they
+    come and then by larger end.  While a node still has both a smaller
+    neighbour and another one, its larger neighbours are handed to the smallest
+    that it knows, and tasks join edges again.  Few links are done at once, and
+    the rounds grow with the logarithm of the longest chain at most, so Spark's
+    driver has few plans to keep.  Nodes with very many neighbours, of which
+    there can be only few, are joined by broadcast, so that no task gathers the
+    neighbours of one.
     Rows with a null end and links of a node to itself are ignored; a node
     without any other link isn't in the result.
     """
-    edges = cut_lineage(
-        links.select(F.greatest(left, right).alias("hi"), F.least(left, right).alias("lo"))
-        .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right)))
-        .distinct(),
-        "links",
-    )
-    known = None
+    edges = links.where(F.col(left) != F.col(right)).select(F.greatest(left, right).alias("hi"), F.least(left, right).alias("lo"))
+    edges = cut_lineage(edges, "links")  # else tasks that find links in Python would run a second worker each
     while True:
+        edges = cut_lineage(joined_in_tasks(edges), "links")
         both = edges.union(edges.select("lo", "hi")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"), F.count("*").alias("degree"))
+        least = both.groupBy("node").agg(F.least(F.min("other"), "node").alias("root"), F.max("other").alias("last"), F.count("*").alias("degree"))
+        least = cut_lineage(least, "links")
+        between = least.where("root < node AND last > root").select(F.col("node").alias("lo"), "root", "degree")
+        left_over = between.count()
+        if not left_over:
+            return least.where("root < node").select("node", "root")
         # Every edge counts for two nodes: at most 2 * MOST_HUBS of them lie above this.
-        hub = F.col("degree") > HUB_EDGES + edges.count() // MOST_HUBS
-        larger = edges.select(F.col("lo").alias("node"), "hi").join(F.broadcast(least.where(hub).select("node", F.col("root").alias("lo"))), "node", "left")
-        others = larger.where("lo IS NULL").drop("lo").join(least.where(~hub).select("node", F.col("root").alias("lo")), "node")
-        edges = larger.where("lo IS NOT NULL").unionByName(others).select("hi", "lo").where("hi != lo").distinct()
-        least = edges.groupBy("hi").agg(F.min("lo").alias("root"))
-        smaller = edges.join(least, "hi").select(
-            F.explode(F.array(F.struct("hi", F.col("root").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("root").alias("lo")))).alias("e")
-        )
-        edges = cut_lineage(smaller.select("e.hi", "e.lo").where("hi != lo").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == known:
-            return edges.toDF("node", "root")
-        known = now
+        hub = F.lit(True) if left_over <= BROADCAST_ROWS else F.col("degree") > HUB_EDGES + edges.count() // MOST_HUBS
+        edges = edges.join(F.broadcast(between.where(hub)), "lo", "left").select("hi", F.coalesce("root", "lo").alias("lo"))
+        if left_over > BROADCAST_ROWS:
+            edges = edges.join(between.where(~hub), "lo", "left").select("hi", F.coalesce("root", "lo").alias("lo"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,3 +31,11 @@ def test_unrelated_documents_leave_a_large_cluster(spark, documents):
 def test_links_survive_the_split(documents):
     groups = {r["doc_id"]: r["component_id"] for r in jaccard.similar_groups(documents).collect()}
     assert groups == {i: min(i, 29) for i in range(33)}
+
+
+def test_tiles_sorted_in_slices_give_the_same_rows(monkeypatch):
+    pick = np.random.default_rng(3)
+    ids, keys = np.repeat(np.arange(50), 40), pick.integers(0, 300, 2000).astype(np.uint64) << np.uint64(30)
+    whole = jaccard.packed_tiles(ids, keys + np.uint64(7), 9)
+    monkeypatch.setattr(jaccard, "SORTED_TILES", 100)
+    assert jaccard.packed_tiles(ids, keys + np.uint64(7), 9) == whole
