reward_outbox_job: add up a complete log in one pass

Symptom: reward_outbox_job took 1636 CPU seconds per GB of input, most of them in Python.
Evidence: On a first start every message was stored in its customer's state, and a timer visited each customer again to add the messages up. Two stages of 145 and 72 task seconds did this; a profile showed calls to the state store and the unpacking of values, one by one, as the main costs.
Fix: When the first start reads the whole log in one micro-batch, its messages are added up at once, without buffers or timers. The position is stored, so a retried first micro-batch gives the same rewards. Python no longer gets the empty watermark column.
Effect: at 1 GB of input CPU 3748 -> 1873 s, shuffle 1.61 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.69 GB, longest task 292 -> 173 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 18097 -> 9772 s, shuffle 9.65 -> 9.62 GB, spill 1.89 -> 1.98 GB, read 4.52 -> 4.16 GB, longest task 1493 -> 1015 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3689 -> 1804 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.66 GB, longest task 504 -> 210 s, peak JVM execution memory of a task 839 -> 805 MB.

@@ -393,10 +393,12 @@ def reward_job(
     delays up to there, change nothing (see ``ordered_spend``).  With
     ``availableNow`` the log counts as complete at the end, which settles those
     still waiting; if files are limited per trigger, the job reads them all before
-    it returns the query that does so.
+    it returns the query that does so.  If they are not, the first start reads the
+    whole log at once, and none of its messages waits.
     """
     opening = None if state is None else sinks.opening_stream(state.select("customer_id", "email", "total_spend", "rewarded"), f"{checkpoint}/opening")
     closing = f"{checkpoint}/closing"
+    first_start = sinks.read_if_present(spark, closing) is None
     ordered_spend.close_log(spark, closing, 0)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -410,19 +412,21 @@ def reward_job(
         sinks.append_changes(spent, f"{target}/spend_state", epoch_id)
         batch.unpersist()
 
-    def start() -> StreamingQuery:
+    def start(history: int = 0) -> StreamingQuery:
         rows = _once(spark, source, file_pattern, max_files_per_trigger, "customer_id", "price", "quantity", "email")
-        updates = ordered_spend.spend_in_order(rows, opening, spark.readStream.schema(ordered_spend.POSITION).parquet(closing), threshold, reorder)
+        updates = ordered_spend.spend_in_order(rows, opening, spark.readStream.schema(ordered_spend.POSITION).parquet(closing), threshold, reorder, history)
         timed = updates.withColumn("time", F.current_timestamp() if now is None else now)
         return _batch_sink(timed, apply, f"{checkpoint}/query", trigger, partitions=state_partitions)
 
-    if "availableNow" in trigger:
-        if max_files_per_trigger:
-            start().awaitTermination()
-        # One micro-batch reads all that is left, so the log may be closed with it.
-        last = read_sales(spark, source, file_pattern=file_pattern).agg(F.max("seq")).first()[0]
-        ordered_spend.close_log(spark, closing, (last or 0) + 2)
-    return [start()]
+    if "availableNow" not in trigger:
+        return [start()]
+    if max_files_per_trigger:
+        start().awaitTermination()
+    # One micro-batch reads all that is left, so the log may be closed with it.
+    end = (read_sales(spark, source, file_pattern=file_pattern).agg(F.max("seq")).first()[0] or 0) + 2
+    history = 0 if max_files_per_trigger else ordered_spend.history_end(spark, f"{checkpoint}/history", end if first_start else None)
+    ordered_spend.close_log(spark, closing, end)
+    return [start(history)]
 
 
 def read_rewards(spark: SparkSession, target: str) -> DataFrame:

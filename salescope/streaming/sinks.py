@@ -27,7 +27,8 @@ ORDER = "seq"
 OPENING = -(2**63)
 
 
-def _read_if_present(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was stored yet."""
     try:
         return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     except AnalysisException as exc:
@@ -43,7 +44,7 @@ def opening_stream(existing: DataFrame, path: str) -> DataFrame:
     makes them count once, however often it is started again.
     """
     spark = existing.sparkSession
-    if _read_if_present(spark, path) is None:
+    if read_if_present(spark, path) is None:
         existing.write.mode("append").parquet(path)
     return spark.readStream.schema(existing.schema).parquet(path)
 
@@ -73,7 +74,7 @@ def append_evolving(batch: DataFrame, path: str) -> StructType:
     column order is the existing order followed by the new columns.
     """
     spark = batch.sparkSession
-    existing = _read_if_present(spark, path, merge_schema=True)
+    existing = read_if_present(spark, path, merge_schema=True)
     if existing is not None:
         have = {f.name: f for f in existing.schema.fields}
         aligned = batch.select(

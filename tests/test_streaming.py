@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import compare
@@ -339,6 +340,27 @@ def test_rewards_appear_while_the_log_goes_on(spark, scratch):
     assert got == {"c1": 5000.0, "c3": 6000.0}
 
 
+def test_a_complete_log_is_settled_in_its_first_micro_batch(spark, scratch):
+    """No message waits; a first micro-batch that is tried again, with new files there, issues the same rewards."""
+    src, out, ck, seen = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck", []
+
+    def publish(rows):
+        seen.append({r["customer_id"]: (r["seq"], r["total_spent"]) for r in rows.collect()})
+        if len(seen) == 1:
+            raise RuntimeError("made up for the test: the topic can't be reached")
+
+    deliver(src, "b1", pick(3, 1), 1)
+    deliver(src, "b2", pick(2), 2)
+    with pytest.raises(StreamingQueryException):
+        run(jobs.reward_job(spark, src, out, ck, publish=publish))
+    deliver(src, "b3", pick(4, 5, 6, 7, 8), 3)
+    run(jobs.reward_job(spark, src, out, ck, publish=publish))
+    assert seen[0] == seen[1] == {"c1": (2, 5000.0)}
+    assert {c: total for batch in seen for c, (_, total) in batch.items()} == {"c1": 5000.0, "c3": 6000.0}
+    state = {r["customer_id"]: (r["total_spend"], r["email"]) for r in jobs.read_spend_state(spark, out).collect()}
+    assert state["c1"] == (5100.0, "a@example.com") and state["c4"] == (1100.01, "")
+
+
 def test_topology_reads_the_feed_once(spark, scratch, data_dir):
     """The branches give the tables of the single jobs; a second start adds nothing."""
     folder = os.path.join(data_dir, "sf0.001")
