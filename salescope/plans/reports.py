repeat_purchases: store messages once and share the totals of spans

Symptom: repeat_purchases read 6.8 million rows to work through a feed of 1.15 million.
Evidence: The messages were stored, read and stored once more for the running spend. The totals per customer and span were then computed twice, because the plan put a different filter on each of their two uses.
Fix: The running spend reads messages that are stored already as they are. Both uses of the span totals now have the same filter, so Spark shares one scan and one shuffle between them, also in the other jobs with running totals.
Effect: at 1 GB of input CPU 767 -> 727 s, shuffle 6.45 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.66 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 372 -> 372 MB; at 6 GB of input CPU 3169 -> 2720 s, shuffle 40.18 -> 35.55 GB, spill 0.11 -> 0.10 GB, read 23.93 -> 16.06 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 1008 -> 841 MB; with hot keys, at 1 GB of input CPU 812 -> 678 s, shuffle 5.83 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.47 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -176,7 +176,7 @@ def repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = sales_rows(spark, folder).where(aggregates.spendable())
     msgs = cut_lineage(messages(rows.select("seq", "customer_id", "order_id", "price", "quantity", "email")))
-    updates = running.customer_spend_updates(msgs.drop("order_id"))
+    updates = running.customer_spend_updates(msgs.drop("order_id"), stored=True)
     return rw.repeat_purchases(rw.rewards(updates), msgs)
 
 

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from registry import BATCH_JOBS
+from salescope.operators import running
 from salescope.plans import reports, searches
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -89,3 +90,22 @@ def test_saved_requests_cut_hits_before_the_shuffle(spark):
     pairs = spark.range(10_000).selectExpr("id % 3 AS request_id", "id AS seq", "1.0D AS score")
     plan = _top_per_request(pairs, {0: 5, 1: 10, 2: 0})._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange hashpartitioning")
+
+
+def test_running_spend_reads_a_stored_table_as_it_is(spark, scratch):
+    """Both levels of span totals share one shuffle; null customers, prices and emails are treated as ever."""
+    rows = [(1, "a", 2.5, 2, "a@example.com"), (2, None, 1.0, 1, "x@example.com"), (3, "a", None, 1, None), (40, "a", 1.0, 1, None), (41, "b", -1.0, 1, "")]
+    spark.createDataFrame(rows, "seq long, customer_id string, price double, quantity int, email string").write.parquet(f"{scratch}/msgs")
+    msgs = spark.read.parquet(f"{scratch}/msgs")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        updates = running.customer_spend_updates(msgs, span=4, fanout=2, stored=True)
+        plan = plan_text(updates)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert updates.inputFiles() and set(updates.inputFiles()) == set(msgs.inputFiles())
+    assert "ReusedExchange" in plan
+    want = [(1, "a", 5.0, "a@example.com"), (40, "a", 6.0, "a@example.com"), (41, "b", -1.0, "")]
+    assert sorted(map(tuple, updates.collect())) == want
+    assert sorted(map(tuple, running.customer_spend_updates(msgs, span=4, fanout=2).collect())) == want
